@@ -106,9 +106,36 @@ def booking_requests(t) -> DataFrame:
     return route(t.api_requests, "POST", BOOKINGS_PATH)
 
 
+def parsed_booking_requests(t) -> DataFrame:
+    """New-booking requests with every body field parsed once into typed columns.
+
+    ``failures`` lists the failed field rules; ``service_ids`` holds the
+    listed items that read as ids (JSON integers or digit strings), null
+    when service_ids is not an array.
+    """
+    v = F.col("_v")
+    items = array_items(v, "service_ids")
+    sid_given = has_key(v, "stylist_id") & (field_type(v, "stylist_id") != "VOID")
+    sid = int_or_digits(v, "stylist_id")
+    rules = [F.when(fail, F.struct(F.lit(name).alias("field"), F.lit(msg).alias("message")))
+             for name, fail, msg in booking_rules(v)]
+    failures = F.when(~is_object(v), F.array(F.struct(F.lit("body").alias("field"),
+                                                      F.lit(MSG_JSON).alias("message")))) \
+        .otherwise(F.filter(F.array(*rules), lambda x: x.isNotNull()))
+    return booking_requests(t).withColumn("_v", body_variant("body")).select(
+        "request_id", "user_id", "ts", "body",
+        failures.alias("failures"),
+        booking_date_of(v).alias("booking_date"), booking_time_of(v).alias("start"),
+        F.coalesce(sid_given & ~F.coalesce(sid == 0, F.lit(False)), F.lit(False)).alias("_has_stylist"),
+        sid.alias("sid"),
+        F.when(is_object(v), F.transform(items, item_id)).alias("service_ids"),
+        string_field(v, "notes").alias("notes"))
+
+
 def booking_request_failures(t) -> DataFrame:
-    reqs = booking_requests(t)
-    return _failures(reqs, booking_rules(F.col("_v")))
+    reqs = parsed_booking_requests(t)
+    return reqs.select("request_id", F.explode("failures").alias("_f")).select(
+        "request_id", "_f.field", "_f.message")
 
 
 def validate_booking_requests(spark: SparkSession, source) -> DataFrame:
@@ -188,12 +215,13 @@ def validate_service_requests(spark: SparkSession, source) -> DataFrame:
 
 # ------------------------------------------------------------------- quotes
 def _quote(t, reqs: DataFrame) -> DataFrame:
-    """request_id -> matched active services, price, minutes; only requests with
-    a service_ids array.  Repeated ids count once; unknown or inactive drop."""
-    v = body_variant("body")
-    items = reqs.select("request_id", F.explode(array_items(v, "service_ids")).alias("_item"))
-    ids = items.select("request_id", item_id(F.col("_item")).alias("service_id")).filter(
-        F.col("service_id").isNotNull()).distinct()
+    """request_id -> matched active services, price, minutes, from parsed requests.
+
+    Repeated ids count once; unknown or inactive ids drop.  The basket is
+    exploded and joined to the broadcast service catalog.
+    """
+    ids = (reqs.select("request_id", F.explode("service_ids").alias("service_id"))
+           .filter(F.col("service_id").isNotNull()).distinct())
     active = t.catalog("services").filter(truthy("is_active")).select(
         F.col("id").alias("service_id"), "price", "duration")
     return ids.join(active, "service_id").groupBy("request_id").agg(
@@ -205,12 +233,10 @@ def _quote(t, reqs: DataFrame) -> DataFrame:
 def quote_bookings(spark: SparkSession, source) -> DataFrame:
     """Price, length and end time of each requested service basket."""
     t = tables(spark, source)
-    v = body_variant("body")
-    reqs = booking_requests(t).filter(is_object(v) & array_items(v, "service_ids").isNotNull())
-    base = reqs.select("request_id", booking_time_of(v).alias("_start"))
-    q = base.join(_quote(t, reqs), "request_id", "left")
+    reqs = parsed_booking_requests(t).filter(F.col("service_ids").isNotNull())
+    q = reqs.select("request_id", "start").join(_quote(t, reqs), "request_id", "left")
     quoted = F.coalesce(F.col("matched"), F.lit(0)) > 0
-    end = (F.col("_start") + 60 * F.col("total_minutes")) % SECONDS_PER_DAY
+    end = (F.col("start") + 60 * F.col("total_minutes")) % SECONDS_PER_DAY
     return q.select("request_id", F.coalesce("matched", F.lit(0)).cast("int").alias("matched"),
                     F.when(quoted, F.col("total_price")).alias("total_price"),
                     F.when(quoted, F.col("total_minutes")).alias("total_minutes"),
@@ -233,20 +259,11 @@ def admission_verdicts(t) -> DataFrame:
     3. The survivors of each (stylist, date) are folded in arrival order;
        a request is accepted unless it overlaps one accepted before it.
     """
-    v = body_variant("body")
-    reqs = booking_requests(t).filter(F.col("user_id").isNotNull())
-    failures = booking_request_failures(t).select("request_id").distinct().withColumn(
-        "_invalid", F.lit(True))
-    sid_given = has_key(v, "stylist_id") & (field_type(v, "stylist_id") != "VOID")
-    sid = int_or_digits(v, "stylist_id")
-    base = reqs.select(
-        "request_id", "user_id", "ts",
-        booking_date_of(v).alias("booking_date"), booking_time_of(v).alias("start"),
-        F.when(sid_given & ~F.coalesce(sid == 0, F.lit(False)), F.lit(True))
-        .otherwise(F.lit(False)).alias("_has_stylist"),
-        sid.alias("sid"))
+    reqs = parsed_booking_requests(t).filter(F.col("user_id").isNotNull())
+    base = reqs.select("request_id", "user_id", "ts", "booking_date", "start", "_has_stylist", "sid",
+                       (F.size("failures") > 0).alias("_invalid"))
     quotes = _quote(t, reqs)
-    x = (base.join(failures, "request_id", "left").join(quotes, "request_id", "left")
+    x = (base.join(quotes, "request_id", "left")
          .join(_bookable_stylists(t), "sid", "left")
          .join(first_profiles(t), "user_id", "left"))
     x = x.withColumn("end", F.col("start") + 60 * F.col("total_minutes"))
@@ -648,13 +665,17 @@ def services_after_changes(t) -> tuple[DataFrame, DataFrame]:
     toggles after it flip is_active by parity.  All of this is per-id
     aggregates over the request batch.
     """
-    ch = service_changes(t)
+    from chairside.sources.store import work_root
+    work_root(t.spark)
+    # The typed requests feed a dozen branches below; a reliable checkpoint
+    # parses them once and cuts the lineage every branch would replay.
+    ch = service_changes(t).checkpoint()
     order = [F.col("ts").asc(), F.col("request_id").asc()]
     creates = ch.filter((F.col("action") == "create") & F.col("_body_ok"))
     from chairside.operators.paging import positions_within
     top = t.clean("services").agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     creates = positions_within(creates, [], order, position="_n").crossJoin(top).withColumn(
-        "target", F.col("_top") + F.col("_n")).drop("_n", "_top")
+        "target", F.col("_top") + F.col("_n")).drop("_n", "_top").checkpoint()
     stored = t.clean("services").select(F.col("id").alias("target"), F.lit(True).alias("_stored"))
     born = creates.select("target", F.struct("ts", "request_id").alias("_born"))
     others = ch.filter(F.col("action") != "create")

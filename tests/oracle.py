@@ -59,7 +59,8 @@ def assert_same(df, con, sql, columns=None):
         assert df.columns == columns, (df.columns, columns)
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
+    got_set, want_set = set(got), set(want)
+    missing = [r for r in want if r not in got_set]
+    extra = [r for r in got if r not in want_set]
     assert not missing and not extra and len(got) == len(want), (
         f"{len(got)} vs {len(want)} rows; missing {missing[:5]}; extra {extra[:5]}")

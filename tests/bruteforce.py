@@ -291,7 +291,10 @@ def first_hit_windows(sf_dir, window=900, limit=100):
     rows = distinct_by(table(sf_dir, "api_requests"), lambda r: r["request_id"])
     by_client = defaultdict(list)
     for r in rows:
-        by_client[r["client"]].append((r["ts"], r["request_id"]))
+        ts = r["ts"]
+        if ts.tzinfo is not None:
+            ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        by_client[r["client"]].append((ts, r["request_id"]))
     out = {}
     span = dt.timedelta(seconds=window)
     for client, hits in by_client.items():

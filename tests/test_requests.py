@@ -7,6 +7,13 @@ import pytest
 
 from chairside.plans import requests as R
 from tests import bruteforce as bf
+from tests.conftest import data_root
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request):
+    import os
+    return os.path.join(data_root(), request.param)
 
 
 def _dec(x):

@@ -189,3 +189,49 @@ def test_cascade_sets_stylist_null(spark):
            for r in quality.delete_cascade(spark, t).collect()}
     assert got["users"] == (1, 0, 1) and got["stylists"] == (1, 0, 0)
     assert got["bookings"] == (0, 1, 1) and got["reviews"] == (0, 1, 1)
+
+
+def test_shifts_stock_and_media(spark):
+    from chairside.plans import inventory, schedule
+    from chairside.sources.media import media_manifest
+    t = make_tables(
+        spark,
+        stylists=[dict(id=1, user_id=1, is_available=True, created_at=T0, updated_at=T0),
+                  dict(id=2, user_id=2, is_available=False, created_at=T0, updated_at=T0)],
+        products=[dict(id=1, name="Serum", price=Decimal("10.00"), stock=5, min_stock=3, is_active=True),
+                  dict(id=2, name="Oil", price=Decimal("10.00"), stock=1, min_stock=None, is_active=True),
+                  dict(id=3, name="Wax", price=Decimal("10.00"), stock=4, min_stock=4, is_active=False)])
+    shifts = spark.createDataFrame(
+        [(11, 1, "monday", hm(9), hm(17), True), (12, 1, "monday", hm(18), hm(20), False),
+         (21, 2, "monday", hm(9), hm(17), True)],
+        "id bigint, stylist_id bigint, day_of_week string, start_time int, end_time int, is_available boolean")
+    monday = dt.date(2025, 3, 3)
+    reqs = spark.createDataFrame([(1, monday, hm(17)), (2, monday, hm(18)), (3, monday, hm(8, 59))],
+                                 "request_id bigint, date date, time int")
+    on = {(r.request_id, r.stylist_id) for r in schedule.stylists_on_shift(spark, t, shifts, reqs).collect()}
+    assert on == {(1, 1)}
+    laid = schedule.stylist_schedule(spark, t, shifts, monday, monday + dt.timedelta(days=7)).collect()
+    assert sorted((r.date, r.shift_id) for r in laid) == [
+        (monday, 11), (monday, 12), (monday, 21), (monday + dt.timedelta(days=7), 11),
+        (monday + dt.timedelta(days=7), 12), (monday + dt.timedelta(days=7), 21)]
+    sales = spark.createDataFrame([(1, 1, None, 2, Decimal("10.00"), Decimal("20.00"), T0),
+                                   (2, 2, 5, 3, Decimal("10.00"), Decimal("30.00"), T0)],
+                                  "id bigint, product_id bigint, transaction_id bigint, quantity int, "
+                                  "price decimal(10,2), total decimal(10,2), sold_at timestamp")
+    adj = spark.createDataFrame([(3, 1, "add"), (1, 1, "remove")], "id bigint, amount bigint, operation string")
+    got = {r.product_id: (r.stock, r.low_stock) for r in inventory.stock_levels(spark, t, sales, adj).collect()}
+    assert got == {1: (2, True), 2: (-2, False), 3: (5, False)}
+    # Upload names below are made up for the test.
+    uploads = spark.createDataFrame(
+        [("a", "service_image", "/x", "cut photo.JPG", "image/jpeg", 5 * 1024 * 1024),
+         ("b", None, "/api/profile", "me.png", "image/png", 5 * 1024 * 1024 + 1),
+         ("c", "review_image", "/api/reviews", "doc.pdf", "application/pdf", 10),
+         ("d", None, "/elsewhere", "x.gif", "IMAGE/GIF", 10),
+         ("e", None, "/elsewhere", ".webp", "image/webp", 10)],
+        "path string, field_name string, request_path string, original_name string, mime_type string, size bigint")
+    m = {r.path: (r.verdict, r.folder, r.clean_name) for r in media_manifest(uploads).collect()}
+    assert m["a"] == ("accepted", "uploads/services", "cut_photo.JPG")
+    assert m["b"] == ("too_large", "uploads/profiles", "me.png")
+    assert m["c"][0] == "wrong_type" and m["c"][1] == "uploads/reviews"
+    assert m["d"][0] == "wrong_type" and m["d"][1] == "uploads"
+    assert m["e"][0] == "wrong_type"

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.sources.store import fresh_folder, path_exists, rename
+from chairside.sources.store import fresh_folder, publish
 from chairside.sources.tables import tables
 
 
@@ -68,22 +66,16 @@ def nightly_refresh(spark: SparkSession, source, dest: str | None = None) -> Dat
     """Rebuild the payment snapshot, loyalty ledger and balances, tiers, stylist
     ratings and voucher counts from one input and publish them together.
 
-    All five tables are written under a staging folder that is then moved
-    to ``<dest>/current`` in one rename, so readers see either the previous
-    set or the new one.  Each run recomputes from the inputs, so a rerun
+    All five tables are written under a staging folder that is then renamed
+    to a new immutable set folder (``store.publish``), so readers see either
+    the previous set or the new one.  Each run recomputes from the inputs, so a rerun
     after a stop publishes the same tables and never repeats ledger entries.
     Returns per table the rows written and the rows that changed.
     """
     t = tables(spark, source)
     dest = (dest or fresh_folder(spark, "nightly")).rstrip("/")
-    stage = f"{dest}/_stage-{uuid.uuid4().hex[:12]}"
     state = derived_state(spark, t)
-    for name, df in state.items():
-        df.write.mode("overwrite").parquet(f"{stage}/{name}")
-    final = f"{dest}/current"
-    if path_exists(spark, final):
-        rename(spark, final, f"{dest}/previous-{uuid.uuid4().hex[:12]}")
-    rename(spark, stage, final)
+    final = publish(spark, dest, state)
     parts = []
     for name in state:
         written = spark.read.parquet(f"{final}/{name}")

@@ -192,3 +192,44 @@ def stored_tables(spark: SparkSession, dest: str) -> Tables:
 def export_json_lines(docs: DataFrame, dest: str) -> None:
     """Write one JSON document per line from a ``document`` column of JSON text."""
     docs.select("document").write.mode("overwrite").text(dest)
+
+
+# ------------------------------------------------------------- publishing
+def publish(spark: SparkSession, dest: str, frames: dict) -> str:
+    """Write a set of tables together and make them visible at once.
+
+    Every table is written under a staging folder, which is then renamed to
+    a new, never-reused ``<dest>/set-<UTC time>-<token>`` folder.  Sets are
+    immutable: readers of an older set keep working, and ``latest_set``
+    finds the newest one.  A stop before the rename leaves only a staging
+    folder that no reader looks at.  Returns the published folder.
+    """
+    import datetime as dt
+    dest = dest.rstrip("/")
+    token = uuid.uuid4().hex[:12]
+    stage = f"{dest}/_stage-{token}"
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{stage}/{name}")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    final = f"{dest}/set-{stamp}-{token}"
+    rename(spark, stage, final)
+    return final
+
+
+def latest_set(spark: SparkSession, dest: str) -> str | None:
+    """The newest published set under ``dest``, or None."""
+    if not path_exists(spark, dest):
+        return None
+    fs, p = _fs(spark, dest)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
+                   if st.getPath().getName().startswith("set-"))
+    return f"{dest.rstrip('/')}/{names[-1]}" if names else None
+
+
+def published_counts(spark: SparkSession, folder: str, names) -> DataFrame:
+    parts = [spark.read.parquet(f"{folder}/{n}").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(n).alias("table"), "rows") for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -114,7 +114,7 @@ def test_nightly_refresh_is_repeatable(spark, tiny_dir):
     got = dict((r[0], r[1]) for r in first)
     ledger = loyalty.payment_loyalty_ledger(spark, tiny_dir).count()
     assert got["loyalty_ledger"] == ledger
-    written = spark.read.parquet(os.path.join(dest, "current", "loyalty_ledger"))
+    written = spark.read.parquet(os.path.join(store.latest_set(spark, dest), "loyalty_ledger"))
     assert written.dropDuplicates(["transaction_id", "updated_at"]).count() == ledger
 
 

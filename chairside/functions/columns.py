@@ -65,10 +65,19 @@ def decimal_mean(total, count, scale: int, precision: int) -> Column:
     return round_half_up(q, scale, precision)
 
 
-def contains_ci(term: str, *cols) -> Column:
-    """Case-insensitive substring match of a search term against any column."""
-    needle = F.lower(F.lit(term))
-    conds = [F.coalesce(F.lower(col_or(c)).contains(needle), F.lit(False)) for c in cols]
+def contains_ci(term: str, *cols, fold_accents: bool = False) -> Column:
+    """Case-insensitive substring match of a search term against any column.
+
+    With ``fold_accents`` the match also ignores accents ('keratin' finds
+    'Kerátin'), through Spark's accent-insensitive collation.
+    """
+    if fold_accents:
+        needle = F.collate(F.lit(term), "UNICODE_CI_AI")
+        conds = [F.coalesce(F.collate(col_or(c), "UNICODE_CI_AI").contains(needle), F.lit(False))
+                 for c in cols]
+    else:
+        needle = F.lower(F.lit(term))
+        conds = [F.coalesce(F.lower(col_or(c)).contains(needle), F.lit(False)) for c in cols]
     out = conds[0]
     for c in conds[1:]:
         out = out | c

@@ -113,11 +113,11 @@ WHERE contains(lower(u.name), 'example.net') OR contains(lower(u.phone), 'exampl
 """
 
 
-def customer_statistics(spark: SparkSession, source, customers=None) -> DataFrame:
+def customer_statistics(spark: SparkSession, source, customers=None, fanout: bool = True) -> DataFrame:
     """Per customer: booking pairings, spend and mean rating given, with the
     payment x review fan-out kept as weights."""
     t = tables(spark, source)
-    per_booking = fanout_per_booking(t.bookings, t, paid_only=False)
+    per_booking = fanout_per_booking(t.bookings, t, paid_only=False, fanout=fanout)
     agg = per_booking.groupBy("customer_id").agg(
         F.sum("pairings").alias("n"), F.sum("w_pay").alias("pay"),
         F.sum("w_rating_sum").alias("rs"), F.sum("w_rating_n").alias("rn"))

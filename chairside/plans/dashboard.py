@@ -83,17 +83,19 @@ SELECT
 """
 
 
-def booking_stats(spark: SparkSession, source, as_of=REPORT_DAY) -> DataFrame:
+def booking_stats(spark: SparkSession, source, as_of=REPORT_DAY, same_year: bool = False) -> DataFrame:
     """Admin booking statistics in one pass over bookings.
 
     ``this_week`` and ``this_month`` compare the week number (Sundays since
     January 1) and month number only, ignoring the year, as the admin page
-    does.  Over an empty table every figure but the total is null.
+    does; ``same_year=True`` also requires the year of as_of.  Over an empty
+    table every figure but the total is null.
     """
     t = tables(spark, source)
     day = as_date(as_of)
     week = int(day.strftime("%U"))
     b = t.bookings.select("status", "booking_date", "total_price")
+    year_ok = (F.year("booking_date") == F.lit(day.year)) if same_year else F.lit(True)
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -107,8 +109,8 @@ def booking_stats(spark: SparkSession, source, as_of=REPORT_DAY) -> DataFrame:
         F.sum(F.when(is_status("status", "completed"), F.col("total_price")).otherwise(0))
         .cast(MONEY_SUM).alias("total_revenue"),
         n(F.col("booking_date") == F.lit(day)).alias("today"),
-        n(sunday_week("booking_date") == F.lit(week)).alias("this_week"),
-        n(F.month("booking_date") == F.lit(day.month)).alias("this_month"),
+        n((sunday_week("booking_date") == F.lit(week)) & year_ok).alias("this_week"),
+        n((F.month("booking_date") == F.lit(day.month)) & year_ok).alias("this_month"),
     )
 
 

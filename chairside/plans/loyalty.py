@@ -34,10 +34,18 @@ def earn_entries(versions: DataFrame, bookings: DataFrame) -> DataFrame:
         F.lit("earn").alias("type"))
 
 
-def payment_loyalty_ledger(spark: SparkSession, source) -> DataFrame:
-    """One earn entry each time an update moves a payment into paid."""
+def payment_loyalty_ledger(spark: SparkSession, source, once: bool = False) -> DataFrame:
+    """One earn entry each time an update moves a payment into paid.
+
+    A payment that is paid, refunded and paid again earns twice, as the
+    payment trigger does; ``once=True`` keeps only its first award.
+    """
     t = tables(spark, source)
-    return earn_entries(t.payment_versions, t.raw("bookings"))
+    entries = earn_entries(t.payment_versions, t.raw("bookings"))
+    if once:
+        firsts = entries.groupBy("transaction_id").agg(F.min("updated_at").alias("updated_at"))
+        entries = entries.join(firsts, ["transaction_id", "updated_at"], "left_semi")
+    return entries
 
 
 PAYMENT_LOYALTY_LEDGER_SQL = """

@@ -184,33 +184,42 @@ UNION ALL SELECT 'reviews', (SELECT count(*) FROM dr),
 
 # ---------------------------------------------------------------- doc codes
 CODE_ALPHABET_SIZE = 36
-SUFFIX_LEN = 4
-SUFFIX_SPACE = CODE_ALPHABET_SIZE ** SUFFIX_LEN
 
 
 class SuffixesExhausted(RuntimeError):
     """A day needs more booking codes than four base-36 characters allow."""
 
 
-def missing_codes(bookings: DataFrame) -> DataFrame:
-    """New codes for bookings without one: 'BK' + yyMMdd + the k-th free suffix.
+CODE_KINDS = {
+    # kind: (table, code column, prefix pattern of the creation date, suffix length)
+    "booking": ("bookings", "booking_code", ("BK", "yyMMdd", ""), 4),
+    "invoice": ("payments", "transaction_code", ("INV/", "yyyy/MM/dd", "/"), 6),
+}
 
-    Within a day, the k-th uncoded booking by id takes the k-th smallest
-    four-character base-36 suffix that no existing code of that day's prefix
+
+def missing_codes(rows: DataFrame, kind: str = "booking") -> DataFrame:
+    """New codes for rows without one: prefix of the creation date + the k-th free suffix.
+
+    Booking codes are 'BK' + yyMMdd + 4 base-36 characters, invoice codes
+    'INV/yyyy/MM/dd/' + 6.  Within a day, the k-th uncoded row by id takes
+    the k-th smallest suffix that no existing code of that day's prefix
     uses.  With the used suffixes sorted, the number of free suffixes below
     the j-th used one is u_j - (j - 1); the k-th free suffix is k - 1 plus
     the count of used suffixes whose free-below count is at most k - 1.
     That count comes from one sorted pass per day over the used and the
-    wanted entries together, with no per-candidate probing.
+    wanted entries together, with no per-candidate probing.  A day's window
+    holds one day of rows.
     """
-    prefix = F.concat(F.lit("BK"), F.date_format(F.to_date("created_at"), "yyMMdd"))
-    todo = bookings.filter(F.col("booking_code").isNull()).select("id", prefix.alias("prefix"))
-    w = Window.partitionBy("prefix").orderBy("id")
-    todo = todo.withColumn("k", F.row_number().over(w) - 1)
-    used = (bookings.filter(F.col("booking_code").isNotNull())
-            .select(F.substring("booking_code", 1, 8).alias("prefix"),
-                    F.substring("booking_code", 9, 100).alias("suffix"))
-            .filter(F.col("suffix").rlike(r"^[0-9A-Z]{4}\z"))
+    _, code_col, (head, fmt, tail), width = CODE_KINDS[kind]
+    space = CODE_ALPHABET_SIZE ** width
+    plen = len(head) + len(fmt) + len(tail)
+    prefix = F.concat(F.lit(head), F.date_format(F.to_date("created_at"), fmt), F.lit(tail))
+    todo = rows.filter(F.col(code_col).isNull()).select("id", prefix.alias("prefix"))
+    todo = todo.withColumn("k", F.row_number().over(Window.partitionBy("prefix").orderBy("id")) - 1)
+    used = (rows.filter(F.col(code_col).isNotNull())
+            .select(F.substring(code_col, 1, plen).alias("prefix"),
+                    F.substring(code_col, plen + 1, 1000).alias("suffix"))
+            .filter(F.col("suffix").rlike(rf"^[0-9A-Z]{{{width}}}\z"))
             .join(todo.select("prefix").distinct(), "prefix", "left_semi")
             .select("prefix", F.conv("suffix", 36, 10).cast("bigint").alias("u")).distinct())
     used = used.withColumn("free_below", F.col("u") - (F.row_number().over(
@@ -221,13 +230,14 @@ def missing_codes(bookings: DataFrame) -> DataFrame:
     run = Window.partitionBy("prefix").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
     counted = events.withColumn("used_before", F.sum(1 - F.col("kind")).over(run))
     picked = counted.filter(F.col("kind") == 1).withColumn("n", F.col("pos") + F.col("used_before"))
-    check = F.when(F.col("n") >= SUFFIX_SPACE,
-                   F.raise_error(F.concat(F.lit("booking code suffixes exhausted for "), F.col("prefix"))))
-    code = F.concat(F.col("prefix"), F.lpad(F.conv(F.col("n").cast("string"), 10, 36), SUFFIX_LEN, "0"))
-    return picked.select("id", F.coalesce(check.cast("string"), code).alias("booking_code"))
+    check = F.when(F.col("n") >= space,
+                   F.raise_error(F.concat(F.lit("code suffixes exhausted for "), F.col("prefix"))))
+    code = F.concat(F.col("prefix"), F.lpad(F.conv(F.col("n").cast("string"), 10, 36), width, "0"))
+    return picked.select("id", F.coalesce(check.cast("string"), code).alias(code_col))
 
 
-def assign_document_codes(spark: SparkSession, source) -> DataFrame:
-    """Backfill missing booking codes, unique within each creation day."""
+def assign_document_codes(spark: SparkSession, source, kind: str = "booking") -> DataFrame:
+    """Backfill missing booking codes (or invoice codes of current payments),
+    unique within each creation day."""
     t = tables(spark, source)
-    return missing_codes(t.bookings)
+    return missing_codes(t.bookings if kind == "booking" else t.payments, kind)

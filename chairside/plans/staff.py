@@ -41,13 +41,17 @@ def payment_totals(t, paid_only: bool) -> DataFrame:
                                        F.sum("final_amount").alias("p_sum"))
 
 
-def fanout_per_booking(bookings: DataFrame, t, paid_only: bool) -> DataFrame:
-    """Per booking: pairings, payment sum and rating sum/count under the fan-out."""
+def fanout_per_booking(bookings: DataFrame, t, paid_only: bool, fanout: bool = True) -> DataFrame:
+    """Per booking: pairings, payment sum and rating sum/count under the fan-out.
+
+    With ``fanout=False`` every booking counts once and its payments and
+    ratings are taken once each.
+    """
     b = (bookings.select(F.col("id").alias("booking_id"), "stylist_id", "customer_id")
          .join(review_totals(t), "booking_id", "left")
          .join(payment_totals(t, paid_only), "booking_id", "left"))
-    r_w = F.greatest(zero_if_null("r_n"), F.lit(1))
-    p_w = F.greatest(zero_if_null("p_n"), F.lit(1))
+    r_w = F.greatest(zero_if_null("r_n"), F.lit(1)) if fanout else F.lit(1)
+    p_w = F.greatest(zero_if_null("p_n"), F.lit(1)) if fanout else F.lit(1)
     return b.select(
         "booking_id", "stylist_id", "customer_id",
         (r_w * p_w).alias("pairings"),
@@ -88,12 +92,12 @@ FROM stylists st JOIN users u ON u.id = st.user_id LEFT JOIN d ON d.stylist_id =
 """
 
 
-def stylist_leaderboard(spark: SparkSession, source) -> DataFrame:
+def stylist_leaderboard(spark: SparkSession, source, fanout: bool = True) -> DataFrame:
     """Every stylist with distinct bookings, mean review rating and paid revenue,
     with the review x payment fan-out kept as weights."""
     t = tables(spark, source)
     per_booking = fanout_per_booking(t.bookings.filter(F.col("stylist_id").isNotNull()), t,
-                                     paid_only=True)
+                                     paid_only=True, fanout=fanout)
     agg = per_booking.groupBy("stylist_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("w_pay").alias("pay"),
         F.sum("w_rating_sum").alias("rs"), F.sum("w_rating_n").alias("rn"))
@@ -123,13 +127,13 @@ FROM stylists st LEFT JOIN users u ON u.id = st.user_id LEFT JOIN agg ON agg.sty
 
 
 def stylist_period_performance(spark: SparkSession, source, start_date=RANGE_START,
-                               end_date=RANGE_END) -> DataFrame:
+                               end_date=RANGE_END, fanout: bool = True) -> DataFrame:
     """Per stylist, for bookings in an inclusive date range: pairings, revenue of
     any payment status, mean rating (0 if none) and distinct customers."""
     t = tables(spark, source)
     b = t.bookings.filter(F.col("stylist_id").isNotNull() & F.col("booking_date").between(
         F.lit(as_date(start_date)), F.lit(as_date(end_date))))
-    per_booking = fanout_per_booking(b, t, paid_only=False)
+    per_booking = fanout_per_booking(b, t, paid_only=False, fanout=fanout)
     agg = per_booking.groupBy("stylist_id").agg(
         F.sum("pairings").alias("n"), F.sum("w_pay").alias("pay"),
         F.sum("w_rating_sum").alias("rs"), F.sum("w_rating_n").alias("rn"),

@@ -67,7 +67,7 @@ WHERE v.is_active = true AND v.valid_from <= DATE '2025-11-30' AND v.valid_until
 """
 
 
-def voucher_verdicts(t) -> DataFrame:
+def voucher_verdicts(t, inclusive_end: bool = False) -> DataFrame:
     """Each voucher attempt on a current payment with its first failed check, or valid.
 
     Earlier attempts of the same customer on the same voucher are numbered
@@ -81,7 +81,7 @@ def voucher_verdicts(t) -> DataFrame:
     v = t.catalog("vouchers").select(
         F.col("id").alias("voucher_id"), "code", "is_active", "valid_from", "valid_until",
         "min_purchase", "max_usage", "usage_count", "per_customer_limit", "discount_type",
-        "discount_value")
+        "discount_value", "max_discount")
     a = p.join(owners, "booking_id", "left").join(v, "code", "left")
     known = a.filter(F.col("voucher_id").isNotNull())
     numbered = positions_within(known, ["customer_id", "voucher_id"],
@@ -94,7 +94,8 @@ def voucher_verdicts(t) -> DataFrame:
     verdict = (F.when(F.col("voucher_id").isNull(), "not_found")
                .when(~truthy("is_active"), "inactive")
                .when(ts < F.to_timestamp(F.col("valid_from")), "not_yet_valid")
-               .when(ts > F.to_timestamp(F.col("valid_until")), "expired")
+               .when(ts > (F.to_timestamp(F.date_add("valid_until", 1)) - F.expr("INTERVAL 1 MICROSECOND"))
+                     if inclusive_end else ts > F.to_timestamp(F.col("valid_until")), "expired")
                .when(F.col("amount") < F.coalesce("min_purchase", F.lit(0)), "below_minimum")
                .when((F.col("max_usage") > 0) & (F.col("usage_count") >= F.col("max_usage")),
                      "usage_limit")
@@ -103,10 +104,15 @@ def voucher_verdicts(t) -> DataFrame:
     return a.withColumn("verdict", verdict)
 
 
-def validate_vouchers(spark: SparkSession, source) -> DataFrame:
-    """First failed check of each voucher attempt, against one snapshot of vouchers."""
+def validate_vouchers(spark: SparkSession, source, inclusive_end: bool = False) -> DataFrame:
+    """First failed check of each voucher attempt, against one snapshot of vouchers.
+
+    A voucher expires just after 00:00 UTC of its last day, as the checkout
+    check does; ``inclusive_end=True`` keeps the whole last day valid, as
+    the voucher listing does.
+    """
     t = tables(spark, source)
-    return voucher_verdicts(t).select("transaction_id", "verdict")
+    return voucher_verdicts(t, inclusive_end).select("transaction_id", "verdict")
 
 
 VALIDATE_VOUCHERS_SQL = f"""
@@ -131,11 +137,13 @@ FROM n
 """
 
 
-def price_discounts(spark: SparkSession, source) -> DataFrame:
+def price_discounts(spark: SparkSession, source, cap: bool = False) -> DataFrame:
     """Discount, net amount and one-percent points for each voucher attempt.
 
     Percentage: floor(amount x value / 100) in exact decimals; fixed: the
     value itself, even above the amount.  Invalid attempts get no discount.
+    ``cap=True`` applies the voucher's max_discount and never discounts
+    below zero.
     """
     t = tables(spark, source)
     a = voucher_verdicts(t)
@@ -143,6 +151,8 @@ def price_discounts(spark: SparkSession, source) -> DataFrame:
     discount = (F.when(F.col("verdict") != "valid", F.lit(0))
                 .when(F.col("discount_type") == "percentage", pct)
                 .otherwise(F.col("discount_value"))).cast(MONEY_SUM)
+    if cap:
+        discount = F.least(discount, F.coalesce(F.col("max_discount"), discount), F.col("amount")).cast(MONEY_SUM)
     out = a.withColumn("discount", discount).withColumn(
         "net", (F.col("amount") - F.col("discount")).cast(MONEY_SUM))
     return out.select("transaction_id", "verdict", "discount", "net",

@@ -235,3 +235,48 @@ def test_shifts_stock_and_media(spark):
     assert m["c"][0] == "wrong_type" and m["c"][1] == "uploads/reviews"
     assert m["d"][0] == "wrong_type" and m["d"][1] == "uploads"
     assert m["e"][0] == "wrong_type"
+
+
+def test_named_options(spark):
+    from chairside.plans import staff
+    t = make_tables(
+        spark,
+        stylists=[dict(id=1, user_id=1, created_at=T0, updated_at=T0)],
+        customers=[dict(id=1, user_id=1, created_at=T0, updated_at=T0)],
+        bookings=[booking(1, hm(10), hm(10, 30)), booking(2, hm(9), hm(11)),
+                  booking(3, hm(9), hm(10), day=dt.date(2025, 3, 4), booking_code="BK250101ZZZZ"),
+                  booking(4, hm(9), hm(10), day=dt.date(2024, 3, 4))],
+        payments=[payment(1, "paid", 1, amount="100.00"), payment(2, "paid", 1, amount="50.00"),
+                  payment(3, "pending", 1, booking_id=3), payment(3, "paid", 2, booking_id=3),
+                  payment(3, "refunded", 3, booking_id=3), payment(3, "paid", 4, booking_id=3)],
+        reviews=[dict(id=1, booking_id=1, customer_id=1, rating=5, created_at=T0, updated_at=T0),
+                 dict(id=2, booking_id=1, customer_id=1, rating=3, created_at=T0, updated_at=T0)])
+    both = {(r.booking_id, r.other_id) for r in bookings.booking_conflicts(spark, t).collect()}
+    ends = {(r.booking_id, r.other_id) for r in bookings.booking_conflicts(spark, t, rule="endpoints").collect()}
+    assert both == {(1, 2)} and ends == {(1, 2)}
+    stats = customers.customer_statistics(spark, t, fanout=False).collect()[0]
+    assert (stats.total_bookings, stats.total_spent, stats.average_rating) == (4, Decimal("25150.00"), Decimal("4.0000"))
+    fanned = customers.customer_statistics(spark, t).collect()[0]
+    assert (fanned.total_bookings, fanned.total_spent) == (7, Decimal("25300.00"))
+    lead = staff.stylist_leaderboard(spark, t, fanout=False).collect()[0]
+    assert lead.total_revenue == Decimal("25150.00")
+    s1 = dashboard.booking_stats(spark, t, as_of=dt.date(2025, 3, 4)).collect()[0]
+    s2 = dashboard.booking_stats(spark, t, as_of=dt.date(2025, 3, 4), same_year=True).collect()[0]
+    assert s1.this_month == 4 and s2.this_month == 3
+    assert loyalty.payment_loyalty_ledger(spark, t).count() == 2
+    assert loyalty.payment_loyalty_ledger(spark, t, once=True).count() == 1
+    slots_t = make_tables(spark, bookings=[booking(1, hm(9), hm(10))], api_requests=[
+        request(1, "GET", "/api/bookings/available-slots", query="date=2025-03-03")])
+    closed = bookings.available_slots(spark, slots_t, bounds="[)").collect()[0]
+    assert closed.free_count == 20 and "09:00" not in closed.free_slots and "10:00" in closed.free_slots
+
+
+def test_endpoint_rule_misses_containment(spark):
+    t = make_tables(spark, bookings=[booking(1, hm(10), hm(10, 30)), booking(2, hm(9), hm(11))])
+    from chairside.plans.bookings import endpoint_clash
+    from pyspark.sql import functions as F
+    row = spark.range(1).select(
+        endpoint_clash(F.lit(hm(9)), F.lit(hm(11)), F.lit(hm(10)), F.lit(hm(10, 30))).alias("new_contains"),
+        endpoint_clash(F.lit(hm(10)), F.lit(hm(10, 30)), F.lit(hm(9)), F.lit(hm(11))).alias("new_inside")).collect()[0]
+    assert row.new_contains is False and row.new_inside is True
+    assert t is not None

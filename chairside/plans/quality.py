@@ -20,16 +20,48 @@ AUDIT_SCHEMA = "rule string, table_name string, column_name string, violations b
 
 
 def audited_tables(t) -> dict[str, DataFrame]:
-    """Distinct rows of every table; payments reduced to the latest row per id."""
+    """Distinct rows of every table; payments reduced to the latest row per id.
+
+    Each is read and de-duplicated once and kept (memory, then disk) for the
+    several rules that read it; lost partitions are recomputed from the
+    deterministic plan.
+    """
+    from pyspark import StorageLevel
     out = {}
     for name in TABLE_NAMES:
         if name == "payments":
-            out[name] = latest_versions(t.raw(name), key="id", order="updated_at")
+            df = latest_versions(t.raw(name), key="id", order="updated_at")
         else:
-            out[name] = t.raw(name).distinct()
+            df = t.raw(name).distinct()
+        out[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
     return out
 
 
+def _table_rules(name: str, df: DataFrame) -> DataFrame:
+    """Primary key, not-null, domain and range counts of one table in one pass.
+
+    Rows are grouped by the table's key once; per key the row count and the
+    conditional counts are taken, then summed, so the key rule and the row
+    rules share a single shuffle.
+    """
+    first = df.columns[0]
+    checks = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL[name]]
+    checks += [("domain", c, F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
+               for (tb, c), allowed in DOMAINS.items() if tb == name]
+    if name == "reviews":
+        checks.append(("range", "rating", F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)))
+    per_key = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"),
+                                    *[F.count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(checks)])
+    totals = per_key.agg(F.count_if((F.col("_n") >= 2) & F.col(first).isNotNull()).alias("_pk"),
+                         *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(checks))])
+    entries = [("primary_key", first, "_pk")] + [(rule, col, f"_c{i}") for i, (rule, col, _) in enumerate(checks)]
+    stacked = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name"),
+                                           F.coalesce(F.col(v), F.lit(0)).cast("bigint").alias("violations"))
+                                  for r, c, v in entries]))
+    return totals.select(stacked.alias("e")).select(
+        "e.rule", F.lit(name).alias("table_name"), "e.column_name", "e.violations")
+
+
 def _duplicated_values(df: DataFrame, col) -> DataFrame:
     return (df.select(col.alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k")
             .agg(F.count(F.lit(1)).alias("_n")).agg(F.count_if(F.col("_n") >= 2).alias("v")))
@@ -39,33 +71,19 @@ def constraint_audit(spark: SparkSession, source) -> DataFrame:
     """Rows or values that break each declared key, not-null, domain, range and
     foreign-key rule, one row per rule with zero counts included.
 
-    Per table, the not-null, domain and range rules are conditional counts
-    of a single pass; key rules are grouped counts; foreign keys are anti
-    joins against the parent keys.
+    Per table, the key and row rules are one grouped pass; unique keys are
+    grouped counts; foreign keys are anti joins against the parent keys.
+    Each table is read and de-duplicated once.
     """
     t = tables(spark, source)
     data = audited_tables(t)
-    parts: list[DataFrame] = []
+    parts = [_table_rules(name, data[name]) for name in TABLE_NAMES]
 
-    def rows(rule, table, column, counts: DataFrame, col="v"):
+    def rows(rule, table, column, counts: DataFrame):
         parts.append(counts.select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
                                    F.lit(column).alias("column_name"),
-                                   F.col(col).cast("bigint").alias("violations")))
+                                   F.col("v").cast("bigint").alias("violations")))
 
-    for name in TABLE_NAMES:
-        df = data[name]
-        first = df.columns[0]
-        rows("primary_key", name, first, _duplicated_values(df, F.col(first)))
-        checks = [(f"nn_{c}", F.count_if(F.col(c).isNull())) for c in NOT_NULL[name]]
-        checks += [(f"dm_{c}", F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*allowed)))
-                   for (tb, c), allowed in DOMAINS.items() if tb == name]
-        if name == "reviews":
-            checks.append(("rg_rating", F.count_if(F.col("rating").isNotNull()
-                                                   & ~F.col("rating").between(1, 5))))
-        single = df.agg(*[expr.alias(alias) for alias, expr in checks])
-        for alias, _ in checks:
-            rule = {"nn": "not_null", "dm": "domain", "rg": "range"}[alias[:2]]
-            rows(rule, name, alias[3:], single, alias)
     for name, column, norm in UNIQUE_KEYS:
         rows("unique", name, column, _duplicated_values(data[name], norm(F.col(column))))
     for child, col, parent, pcol, _ in FOREIGN_KEYS:

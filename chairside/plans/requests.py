@@ -271,6 +271,11 @@ def admission_verdicts(t) -> DataFrame:
            .when(F.coalesce(F.col("matched"), F.lit(0)) == 0, "no_services")
            .when(F.col("_has_stylist") & F.col("_bookable").isNull(), "stylist_unavailable"))
     x = x.withColumn("_pre", pre)
+    # Every later branch (stored clashes, the fold, the final verdicts) reads
+    # this per-request frame; a reliable checkpoint parses the log once.
+    from chairside.sources.store import work_root
+    work_root(t.spark)
+    x = x.checkpoint()
 
     # Stored clashes: candidates are requests still open and naming a stylist.
     cands = x.filter(F.col("_pre").isNull() & F.col("_has_stylist")).select(

@@ -58,30 +58,63 @@ def _chain_partitions(window_us: int, limit: int):
     return run
 
 
+def burst_starts(requests: DataFrame, window_us: int, partitions: int | None = None) -> DataFrame:
+    """Tag every hit with the start (in micros) of its burst: a maximal run of a
+    client's hits with no gap of a full window between neighbours.
+
+    Skew-safe: hits are range-partitioned on (client, ts), so a client with a
+    large share of the log is spread over many tasks.  Each task finds the
+    burst starts inside its slice; a small table of per-(slice, client)
+    first and last hits then tells each slice whether its first hit starts
+    a burst, or which earlier start it continues.  Every window below is
+    bounded by one slice, except the one over that small table.
+    """
+    from chairside.sources.store import work_root
+    work_root(requests.sparkSession)
+    parts = int(partitions or requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hits = requests.select("client", "request_id", F.unix_micros("ts").alias("ts_us"))
+    sliced = (hits.repartitionByRange(parts, "client", "ts_us", "request_id")
+              .withColumn("_slice", F.spark_partition_id()))
+    w = Window.partitionBy("_slice", "client").orderBy("ts_us", "request_id")
+    prev = F.lag("ts_us").over(w)
+    local = sliced.withColumn("_prev", prev).withColumn(
+        "_mark", F.when(F.col("_prev").isNotNull() & (F.col("ts_us") - F.col("_prev") >= window_us),
+                        F.col("ts_us")))
+    local = local.withColumn(
+        "_run", F.max("_mark").over(w.rowsBetween(Window.unboundedPreceding, 0))).checkpoint()
+    edges = local.groupBy("_slice", "client").agg(
+        F.min("ts_us").alias("_first"), F.max("ts_us").alias("_last"), F.max("_mark").alias("_last_mark"))
+    per_client = Window.partitionBy("client").orderBy("_slice")
+    edges = edges.withColumn("_prev_last", F.lag("_last").over(per_client))
+    first_new = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= window_us)
+    edges = edges.withColumn("_first_new", first_new).withColumn(
+        "_slice_mark", F.coalesce(F.col("_last_mark"), F.when(first_new, F.col("_first"))))
+    edges = edges.withColumn("_carried", F.last("_slice_mark", ignorenulls=True).over(
+        per_client.rowsBetween(Window.unboundedPreceding, -1)))
+    edges = edges.withColumn("_head", F.when(F.col("_first_new"), F.col("_first")).otherwise(F.col("_carried")))
+    tagged = local.join(edges.select("_slice", "client", "_head"), ["_slice", "client"])
+    return tagged.select("client", "request_id", "ts_us",
+                         F.coalesce(F.col("_run"), F.col("_head")).alias("_burst"))
+
+
 def first_hit_windows(requests: DataFrame, window_seconds: int = 900, limit: int = 100) -> DataFrame:
     """Windows that open at a client's first hit after the previous one expired.
 
     A gap of a full window between two consecutive hits always starts a new
     window, so each client's hits are first cut into such activity bursts
-    (a ``lag`` over the client's hits).  Bursts are independent: they are
+    (``burst_starts``, skew-safe).  Bursts are independent: they are
     hash-partitioned by (client, burst), sorted within each partition, and
     chained in order by one vectorized ``mapInPandas`` pass per partition.
     A window holds the hits before start + window; the next hit opens the
     next window.  Python work per partition is linear in its rows.
     """
-    w = Window.partitionBy("client").orderBy("ts", "request_id")
-    gap = F.unix_micros("ts") - F.lag(F.unix_micros("ts")).over(w)
-    flagged = requests.select("client", "ts", "request_id",
-                              F.when(gap.isNull() | (gap >= window_seconds * 1_000_000), 1)
-                              .otherwise(0).alias("_new"))
-    bursts = flagged.withColumn(
-        "_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    window_us = window_seconds * 1_000_000
+    bursts = burst_starts(requests, window_us)
     parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arranged = (bursts.select("client", "_burst", F.unix_micros("ts").alias("ts_us"), "request_id")
-                .repartition(parts, "client", "_burst")
+    arranged = (bursts.repartition(parts, "client", "_burst")
                 .sortWithinPartitions("client", "_burst", "ts_us", "request_id"))
     chained = arranged.mapInPandas(
-        _chain_partitions(window_seconds * 1_000_000, limit),
+        _chain_partitions(window_us, limit),
         "client string, start_us bigint, hits bigint, excess bigint, first_blocked_request bigint")
     return chained.select("client", F.timestamp_micros("start_us").alias("window_start"),
                           "hits", "excess", "first_blocked_request")

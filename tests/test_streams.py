@@ -94,3 +94,28 @@ def test_epoch_rate_audit_equals_batch(spark, sf_dir):
         key = (r["client"], dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None))
         want[key] = want.get(key, 0) + 1
     assert got == {k: (n, max(0, n - 100)) for k, n in want.items()}
+
+
+def test_burst_cut_across_many_slices(spark, sf_dir):
+    import datetime as dt
+    from collections import defaultdict
+    from chairside.operators.rate_windows import burst_starts
+    from chairside.sources.tables import Tables
+    t = Tables(spark, root=sf_dir)
+    w = 900 * 1_000_000
+    got = {r.request_id: r._burst for r in burst_starts(t.api_requests, w, partitions=97).collect()}
+    by_client = defaultdict(list)
+    for r in bf.distinct_by(bf.table(sf_dir, "api_requests"), lambda r: r["request_id"]):
+        us = int(r["ts"].astimezone(dt.timezone.utc).timestamp() * 1_000_000) if r["ts"].tzinfo else None
+        us = us if us is not None else int(r["ts"].replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+        by_client[r["client"]].append((us, r["request_id"]))
+    want = {}
+    for hits in by_client.values():
+        hits.sort()
+        start, last = None, None
+        for us, rid in hits:
+            if last is None or us - last >= w:
+                start = us
+            want[rid] = start
+            last = us
+    assert got == want

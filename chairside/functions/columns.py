@@ -26,6 +26,18 @@ def is_status(c, *values: str) -> Column:
     return F.coalesce(c.isin(*values), F.lit(False))
 
 
+def status_filter(*values: str, status="status") -> Column:
+    """Filter form of ``is_status``: a plain IN that Spark pushes to the scan
+    (a null status fails a filter either way)."""
+    return col_or(status).isin(*values)
+
+
+def occupying_filter(status="status") -> Column:
+    """Filter form of ``occupying``, pushable to the scan."""
+    c = col_or(status)
+    return c.isNull() | ~c.isin(*FREEING_STATUSES)
+
+
 def occupying(status="status") -> Column:
     """True when a booking holds its time slot (null status included)."""
     return ~F.coalesce(col_or(status).isin(*FREEING_STATUSES), F.lit(False))

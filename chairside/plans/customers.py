@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chairside.functions.columns import (
+    status_filter, COUNTED_STATUSES,
     as_timestamp, contains_ci, counted, exact_mean, tier_of, zero_if_null,
 )
 from chairside.plans.params import REPORT_TIME
@@ -18,7 +19,7 @@ MONEY_SUM = DecimalType(20, 2)
 
 def counted_per_customer(t) -> DataFrame:
     """customer_id -> distinct bookings with status exactly confirmed or completed."""
-    return t.bookings.filter(counted("status")).groupBy("customer_id").agg(
+    return t.where("bookings", status_filter(*COUNTED_STATUSES)).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("counted"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chairside.functions.columns import (
+    occupying_filter,
     SECONDS_PER_DAY, counted, is_status, occupying, tier_of, truthy, zero_if_null,
 )
 from chairside.functions.requests import (
@@ -280,8 +281,8 @@ def admission_verdicts(t) -> DataFrame:
     # Stored clashes: candidates are requests still open and naming a stylist.
     cands = x.filter(F.col("_pre").isNull() & F.col("_has_stylist")).select(
         "request_id", "ts", F.col("sid").alias("stylist_id"), "booking_date", "start", "end")
-    stored = t.bookings.filter(F.col("stylist_id").isNotNull() & F.col("end_time").isNotNull()
-                               & occupying("status"))
+    stored = t.where("bookings", F.col("stylist_id").isNotNull() & F.col("end_time").isNotNull()
+                     & occupying_filter("status"))
     stored = stored.join(cands.select("stylist_id", "booking_date").distinct(),
                          ["stylist_id", "booking_date"], "left_semi").select(
         "stylist_id", "booking_date", F.col("booking_time").alias("s"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chairside.functions.columns import (
+    status_filter,
     as_date, contains_ci, decimal_mean, exact_mean, is_status, round_half_up, truthy,
     zero_if_null,
 )
@@ -70,7 +71,7 @@ def stylist_completed_performance(spark: SparkSession, source) -> DataFrame:
     """Every stylist with a user: stored rating and reviews, and completed-booking
     count, sum and mean value (null sum and mean when none)."""
     t = tables(spark, source)
-    done = (t.bookings.filter(is_status("status", "completed"))
+    done = (t.where("bookings", status_filter("completed"))
             .groupBy("stylist_id").agg(F.count(F.lit(1)).alias("n"),
                                        F.sum("total_price").alias("s")))
     users = t.clean("users").select(F.col("id").alias("user_id"), "name")
@@ -131,7 +132,7 @@ def stylist_period_performance(spark: SparkSession, source, start_date=RANGE_STA
     """Per stylist, for bookings in an inclusive date range: pairings, revenue of
     any payment status, mean rating (0 if none) and distinct customers."""
     t = tables(spark, source)
-    b = t.bookings.filter(F.col("stylist_id").isNotNull() & F.col("booking_date").between(
+    b = t.where("bookings", F.col("stylist_id").isNotNull() & F.col("booking_date").between(
         F.lit(as_date(start_date)), F.lit(as_date(end_date))))
     per_booking = fanout_per_booking(b, t, paid_only=False, fanout=fanout)
     agg = per_booking.groupBy("stylist_id").agg(
@@ -353,7 +354,7 @@ def stylist_monthly_reach(spark: SparkSession, source, relative_error: float = 0
     from the same pass.  The estimate is clamped to [1, bookings].
     """
     t = tables(spark, source)
-    b = t.bookings.filter(is_status("status", "completed") & F.col("stylist_id").isNotNull())
+    b = t.where("bookings", status_filter("completed") & F.col("stylist_id").isNotNull())
     agg = b.groupBy("stylist_id", F.date_format("booking_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("bookings"),
         F.approx_count_distinct("customer_id", relative_error).alias("est"))

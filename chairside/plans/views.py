@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from chairside.functions.columns import is_status, zero_if_null
+from chairside.functions.columns import status_filter, is_status, zero_if_null
 from chairside.plans.params import REPORT_DAY
 from chairside.sources.tables import tables
 
@@ -54,7 +54,7 @@ def stylist_scorecard(spark: SparkSession, source) -> DataFrame:
     ratings = recomputed_ratings(t).select("stylist_id", "rating", "total_reviews")
     board = stylist_leaderboard(spark, t).select("stylist_id", "name",
                                                  F.col("total_revenue").alias("paid_revenue"))
-    done = (t.bookings.filter(is_status("status", "completed") & F.col("stylist_id").isNotNull())
+    done = (t.where("bookings", status_filter("completed") & F.col("stylist_id").isNotNull())
             .groupBy("stylist_id").agg(F.count(F.lit(1)).alias("completed_bookings"),
                                        F.sum("total_price").alias("completed_revenue")))
     clashes = booking_conflicts(spark, t).groupBy("stylist_id").agg(

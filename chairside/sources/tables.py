@@ -67,6 +67,17 @@ class Tables:
             self._derived[name] = df
         return self._derived[name]
 
+    def where(self, name: str, condition) -> DataFrame:
+        """Rows matching ``condition`` with copies removed.
+
+        Copies are identical rows, so filtering before de-duplicating gives
+        the same result, and the predicate reaches the parquet scan (row
+        group skipping) instead of waiting behind the de-duplication shuffle.
+        """
+        df = self.raw(name).filter(condition)
+        keys = COPY_KEYS.get(name)
+        return df.dropDuplicates(list(keys)) if keys else df
+
     def catalog(self, name: str) -> DataFrame:
         """A fixed catalog table, hinted for broadcast.
 

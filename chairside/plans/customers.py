@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chairside.functions.columns import (
-    status_filter, COUNTED_STATUSES,
-    as_timestamp, contains_ci, counted, exact_mean, tier_of, zero_if_null,
+    COUNTED_STATUSES, as_timestamp, contains_ci, exact_mean, status_filter, tier_of,
+    zero_if_null,
 )
 from chairside.plans.params import REPORT_TIME
 from chairside.plans.staff import fanout_per_booking

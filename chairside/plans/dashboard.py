@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chairside.functions.columns import (
-    as_date, counted, is_status, round_half_up, sunday_week, zero_if_null,
+    as_date, counted, is_status, sunday_week, zero_if_null,
 )
 from chairside.plans.params import REPORT_DAY
 from chairside.sources.tables import tables

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chairside.functions.columns import (
-    occupying_filter,
-    SECONDS_PER_DAY, counted, is_status, occupying, tier_of, truthy, zero_if_null,
+    SECONDS_PER_DAY, occupying_filter, truthy, zero_if_null,
 )
 from chairside.functions.requests import (
     array_items, body_variant, digits_to_long, field_type, has_key, int_or_digits, is_object,
@@ -308,7 +307,7 @@ def admission_verdicts(t) -> DataFrame:
 
 def _stored_clashes(cands: DataFrame, stored: DataFrame) -> DataFrame:
     """request_id of candidates overlapping a stored booking, by binned equi-join."""
-    from chairside.operators.intervals import BIN_SECONDS, interval_bins
+    from chairside.operators.intervals import interval_bins
     c = cands.withColumn("_bin", F.explode(interval_bins(F.col("start"), F.col("end"))))
     s = stored.withColumn("_bin", F.explode(interval_bins(F.col("s"), F.col("e"))))
     hit = c.join(s, ["stylist_id", "booking_date", "_bin"]).filter(

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chairside.functions.columns import (
-    status_filter,
-    as_date, contains_ci, decimal_mean, exact_mean, is_status, round_half_up, truthy,
+    as_date, contains_ci, decimal_mean, exact_mean, is_status, status_filter, truthy,
     zero_if_null,
 )
 from chairside.operators.paging import positions_within

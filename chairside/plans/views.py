@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from chairside.functions.columns import status_filter, is_status, zero_if_null
+from chairside.functions.columns import status_filter, zero_if_null
 from chairside.plans.params import REPORT_DAY
 from chairside.sources.tables import tables
 

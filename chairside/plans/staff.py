@@ -345,18 +345,21 @@ WHERE r.is_visible = true AND (contains(lower(r.comment), 'bersih') OR contains(
 """
 
 
-def stylist_monthly_reach(spark: SparkSession, source, relative_error: float = 0.01) -> DataFrame:
+def stylist_monthly_reach(spark: SparkSession, source, lg_k: int = 14) -> DataFrame:
     """Approximate distinct customers per stylist and month over completed bookings.
 
-    A HyperLogLog++ sketch per (stylist, month) is built map-side and merged,
-    so no per-group distinct set is shuffled; the exact booking count comes
-    from the same pass.  The estimate is clamped to [1, bookings].
+    A DataSketches HLL sketch per (stylist, month) is built map-side and
+    merged, so no per-group distinct set is shuffled; the exact booking
+    count comes from the same pass.  Small groups are counted exactly (the
+    sketch keeps a list of hashes until it fills), large ones with a
+    relative standard error of 1.04 / sqrt(2^lg_k), 0.8 % at the default.
+    The estimate is clamped to [1, bookings].
     """
     t = tables(spark, source)
     b = t.where("bookings", status_filter("completed") & F.col("stylist_id").isNotNull())
     agg = b.groupBy("stylist_id", F.date_format("booking_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("bookings"),
-        F.approx_count_distinct("customer_id", relative_error).alias("est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("est"))
     return agg.select("stylist_id", "month", F.col("bookings").cast("bigint"),
                       F.least(F.greatest(F.col("est"), F.lit(1)), F.col("bookings"))
                       .cast("double").alias("customers"))

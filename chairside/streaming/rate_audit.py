@@ -50,9 +50,10 @@ def request_rate_audit(spark: SparkSession, source, folder: str | None = None,
     """Hits and excess per client and limiter window, where a window opens at
     the client's first hit after the previous window expired.
 
-    Each batch lands its requests, then recomputes the windows of the
-    clients it touched from all their landed requests and replaces those
-    clients' rows in the next version of the window table.  The result is
+    Each batch lands its requests, then re-chains each touched client from
+    its last window that starts a full window before the batch's earliest
+    hit (earlier windows cannot change), and replaces that client's later
+    windows in the next version of the window table.  The result is
     placed by ts, so it depends neither on arrival order nor on the split
     into micro-batches.
     """
@@ -61,14 +62,34 @@ def request_rate_audit(spark: SparkSession, source, folder: str | None = None,
     landing = Landing(spark, f"{root}/landed", ["request_id"])
     table = Versioned(spark, f"{root}/windows")
 
+    span = F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = landing.land(batch.select("request_id", "client", "ts"), batch_id)
-        touched = new.select("client").distinct()
-        history = landing.landed(batch_id + 1).select("request_id", "client", "ts").join(
-            touched, "client", "left_semi")
-        fresh = first_hit_windows(history, window_seconds, limit)
+        lows = new.groupBy("client").agg(F.min("ts").alias("_min_new"))
         prev = table.before(batch_id)
-        out = fresh if prev is None else prev.join(touched, "client", "left_anti").unionByName(fresh)
+        if prev is None:
+            restart = lows.withColumn("_from", F.lit(None).cast("timestamp"))
+        else:
+            # A hit at time x can only change windows starting at or after
+            # x - window; the last earlier window start stays exact, so each
+            # touched client is re-chained from there.
+            starts = prev.join(lows, "client").filter(F.col("window_start") <= F.col("_min_new") - span)
+            restart = lows.join(starts.groupBy("client").agg(F.max("window_start").alias("_from")),
+                                "client", "left")
+        history = (landing.landed(batch_id + 1).select("request_id", "client", "ts")
+                   .join(restart.select("client", "_from"), "client")
+                   .filter(F.col("_from").isNull() | (F.col("ts") >= F.col("_from")))
+                   .drop("_from"))
+        fresh = first_hit_windows(history, window_seconds, limit)
+        if prev is None:
+            out = fresh
+        else:
+            kept = (prev.join(restart.select("client", "_from", F.lit(True).alias("_touched")), "client", "left")
+                    .filter(F.col("_touched").isNull()
+                            | (F.col("_from").isNotNull() & (F.col("window_start") < F.col("_from"))))
+                    .drop("_from", "_touched"))
+            out = kept.unionByName(fresh)
         table.write(out, batch_id)
 
     stream = read_stream(spark, t, "api_requests", stream_folder, files_per_trigger)

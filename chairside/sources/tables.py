@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from chairside.sources.schemas import CATALOGS, COPY_KEYS, SCHEMAS
 
 
+# Largest stored catalog (compressed parquet bytes) hinted for broadcast.
+CATALOG_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds an incompatible type."""
 
@@ -32,6 +36,7 @@ class Tables:
         self.layout = layout
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
+        self._catalog_ok: dict[str, bool] = {}
 
     # -- raw access -------------------------------------------------------
     def path(self, name: str) -> str:
@@ -78,17 +83,34 @@ class Tables:
         keys = COPY_KEYS.get(name)
         return df.dropDuplicates(list(keys)) if keys else df
 
-    def catalog(self, name: str) -> DataFrame:
-        """A fixed catalog table, hinted for broadcast.
+    def stored_bytes(self, name: str) -> int | None:
+        """Size of a stored table on disk, from file-system metadata (no job)."""
+        if self.root is None or name in self._frames:
+            return None
+        from chairside.sources.store import _fs, path_exists
+        path = self.path(name)
+        if not path_exists(self.spark, path):
+            return None
+        fs, p = _fs(self.spark, path)
+        return int(fs.getContentSummary(p).getLength())
 
-        Catalogs (categories, services, products, vouchers) are business
-        reference lists of tens of rows that do not grow with bookings, so
-        shipping them to every task is bounded and avoids shuffling the
-        large side of the join.
+    def catalog(self, name: str) -> DataFrame:
+        """A fixed catalog table, hinted for broadcast when its size is checked.
+
+        Catalogs (categories, services, products, vouchers) are reference
+        lists that do not grow with bookings, so shipping them to every task
+        avoids shuffling the large side of the join.  The hint is given only
+        when the stored files are at most ``CATALOG_BROADCAST_BYTES``;
+        otherwise (or for tables passed in as DataFrames) the join is left
+        to adaptive execution, which measures the side at run time.
         """
         if name not in CATALOGS:
             raise ValueError(f"{name} is not a fixed catalog")
-        return F.broadcast(self.clean(name))
+        df = self.clean(name)
+        if name not in self._catalog_ok:
+            size = self.stored_bytes(name)
+            self._catalog_ok[name] = size is not None and size <= CATALOG_BROADCAST_BYTES
+        return F.broadcast(df) if self._catalog_ok[name] else df
 
     # -- clean forms --------------------------------------------------------
     @property

@@ -194,3 +194,11 @@ def payment_snapshot_into(spark: SparkSession, source, dest: str | None = None,
         from chairside.sources.store import latest_set
         snap = apply_payment_feed(spark.read.parquet(f"{latest_set(spark, dest)}/payments"), appended)
     return publish(spark, dest, {"payments": snap})
+
+
+def outbox_into(spark: SparkSession, source, dest: str | None = None, as_of=None) -> str:
+    """Write the outgoing message table; nothing is sent."""
+    from chairside.plans.outbox import notification_outbox
+    from chairside.plans.params import REPORT_DAY
+    msgs = notification_outbox(spark, source, as_of or REPORT_DAY)
+    return publish(spark, _dest(spark, dest, "outbox"), {"outbox": msgs})

@@ -189,6 +189,12 @@ def stored_tables(spark: SparkSession, dest: str) -> Tables:
 
 
 # --------------------------------------------------------------- documents
+def export_json(df: DataFrame, dest: str) -> None:
+    """Write any result as JSON lines, nested arrays as JSON arrays, with null
+    values written out instead of dropped."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(dest)
+
+
 def export_json_lines(docs: DataFrame, dest: str) -> None:
     """Write one JSON document per line from a ``document`` column of JSON text."""
     docs.select("document").write.mode("overwrite").text(dest)

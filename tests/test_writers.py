@@ -63,3 +63,55 @@ def test_status_writer_adds_completion_points(spark, tiny_dir):
                 .join(Tables(spark, root=tiny_dir).clean("customers").select(F.col("id").alias("customer_id")),
                       "customer_id", "left_semi").agg(F.sum("points")).collect()[0][0] or 0)
     assert sum(after.values()) - sum(before.values()) == to_known <= awarded
+
+
+def test_every_writer_publishes_a_consistent_set(spark, tiny_dir):
+    from chairside.sources.schemas import SCHEMAS
+    checks = {
+        apply.signups_into: ("users", "customers", "signup_quarantine"),
+        apply.profile_edits_into: ("users", "customers"),
+        apply.cancellations_into: ("bookings", "cancel_quarantine"),
+        apply.backfill_into: ("customers",),
+        apply.codes_into: ("bookings",),
+        apply.voucher_usage_into: ("vouchers", "voucher_usage"),
+        apply.outbox_into: ("outbox",),
+        apply.payment_snapshot_into: ("payments",),
+    }
+    for writer, names in checks.items():
+        folder = writer(spark, tiny_dir, _dest())
+        assert sorted(os.listdir(folder)) == sorted(names), writer.__name__
+        for n in names:
+            df = spark.read.parquet(f"{folder}/{n}")
+            if n in SCHEMAS:
+                declared = [f.name for f in SCHEMAS[n].fields]
+                assert [f.name for f in df.schema.fields][:len(declared)] == declared
+                assert df.select("id").distinct().count() == df.count(), (writer.__name__, n)
+    for kind in ("bookings", "signups", "services"):
+        folder = apply.validated_requests_into(spark, tiny_dir, kind, _dest())
+        acc = spark.read.parquet(f"{folder}/accepted").count()
+        quar = spark.read.parquet(f"{folder}/quarantined").count()
+        assert acc + quar > 0
+
+
+def test_codes_writer_fills_every_code(spark, tiny_dir):
+    folder = apply.codes_into(spark, tiny_dir, _dest())
+    b = spark.read.parquet(f"{folder}/bookings")
+    assert b.filter(F.col("booking_code").isNull()).count() == 0
+
+
+def test_snapshot_upsert_keeps_untouched_rows(spark, tiny_dir):
+    from chairside.plans.revenue import transaction_snapshot
+    dest = _dest()
+    first = apply.payment_snapshot_into(spark, tiny_dir, dest)
+    snap = spark.read.parquet(f"{first}/payments")
+    newer = (snap.limit(3).drop("version_count")
+             .withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY"))
+             .withColumn("payment_status", F.lit("refunded")))
+    second = apply.payment_snapshot_into(spark, tiny_dir, dest, appended=newer)
+    after = spark.read.parquet(f"{second}/payments")
+    changed = {r.id for r in newer.collect()}
+    assert after.count() == snap.count()
+    assert {r.id for r in after.filter(F.col("payment_status") == "refunded").collect()} >= changed
+    same = after.filter(~F.col("id").isin(list(changed))).drop("version_count")
+    assert same.exceptAll(transaction_snapshot(spark, tiny_dir).drop("version_count")
+                          .filter(~F.col("id").isin(list(changed)))).count() == 0

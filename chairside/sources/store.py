@@ -65,6 +65,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_all(tasks, parallelism: int = 4) -> None:
+    """Run independent write actions as concurrent Spark jobs.
+
+    Each task is a no-argument callable that writes one table.  Small
+    tables leave most of a cluster idle when written one after another; the
+    scheduler interleaves concurrent jobs.  The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 # ------------------------------------------------------------------- census
 CENSUS_SCHEMA = StructType([StructField("table", StringType(), False),
                             StructField("present", BooleanType(), False),
@@ -107,9 +120,22 @@ def _month_parts(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn("month", F.date_format(F.col(col), "yyyy-MM"))
 
 
-def write_table(df: DataFrame, name: str, dest: str, mode: str = "overwrite") -> None:
-    """Write one table; month-partitioned tables gain a ``month`` folder level."""
+def write_table(df: DataFrame, name: str, dest: str, mode: str = "overwrite",
+                distinct: bool = False) -> None:
+    """Write one table; month-partitioned tables gain a ``month`` folder level.
+
+    Month-partitioned tables are range-partitioned on (month, every column)
+    first, so each task writes a contiguous run of months (few files per
+    month instead of one per task and month).  With ``distinct``, exact
+    repeat rows are dropped; the range partitioning already clusters equal
+    rows, so the de-duplication adds no second shuffle.
+    """
     out = _month_parts(df, name)
+    if name in MONTH_PARTITIONED:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(parts, "month", *[c for c in df.columns])
+    if distinct:
+        out = out.distinct()
     writer = out.write.mode(mode)
     if name in MONTH_PARTITIONED:
         writer = writer.partitionBy("month")
@@ -141,10 +167,10 @@ def load_tables(spark: SparkSession, source, dest: str | None = None) -> DataFra
     for name in TABLE_NAMES:
         if t.root is not None:
             check_schema(spark, t.path(name), name)
+    write_all([(lambda n=name: write_table(t.raw(n), n, dest, distinct=True)) for name in TABLE_NAMES])
     counts = []
     for name in TABLE_NAMES:
         raw = t.raw(name)
-        write_table(raw.distinct(), name, dest)
         written = read_copy(spark, dest, name)
         counts.append(raw.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
             written.agg(F.count(F.lit(1)).alias("rows_written")))
@@ -169,8 +195,7 @@ def bootstrap_tables(spark: SparkSession, source, dest: str | None = None) -> Da
         rows = [(n, "skipped", 0) for n in TABLE_NAMES]
         return spark.createDataFrame(rows, "table string, action string, rows_written bigint")
     stage = f"{dest}/_staging-{uuid.uuid4().hex[:12]}"
-    for name in TABLE_NAMES:
-        write_table(t.raw(name).distinct(), name, stage)
+    write_all([(lambda n=name: write_table(t.raw(n), n, stage, distinct=True)) for name in TABLE_NAMES])
     for name in TABLE_NAMES:
         rename(spark, f"{stage}/{name}", f"{dest}/{name}")
     parts = [read_copy(spark, dest, n).agg(F.count(F.lit(1)).alias("rows_written")).select(
@@ -214,8 +239,8 @@ def publish(spark: SparkSession, dest: str, frames: dict) -> str:
     dest = dest.rstrip("/")
     token = uuid.uuid4().hex[:12]
     stage = f"{dest}/_stage-{token}"
-    for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{stage}/{name}")
+    write_all([(lambda n=name, d=df: d.write.mode("overwrite").parquet(f"{stage}/{n}"))
+               for name, df in frames.items()])
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     final = f"{dest}/set-{stamp}-{token}"
     rename(spark, stage, final)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.operators.paging import positions_within
 from chairside.operators.versions import latest_versions
 from chairside.sources.schemas import DOMAINS, FOREIGN_KEYS, NOT_NULL, TABLE_NAMES
 from chairside.sources.tables import tables
@@ -88,8 +89,11 @@ def constraint_audit(spark: SparkSession, source) -> DataFrame:
         rows("unique", name, column, _duplicated_values(data[name], norm(F.col(column))))
     for child, col, parent, pcol, _ in FOREIGN_KEYS:
         keys = data[parent].select(F.col(pcol).alias("_p")).distinct()
-        orphans = (data[child].select(F.col(col).alias("_p")).filter(F.col("_p").isNotNull())
-                   .join(keys, "_p", "left_anti").agg(F.count(F.lit(1)).alias("v")))
+        # Child values are counted per value first (combined map-side), so a
+        # value held by a large share of rows ships one row per task.
+        values = (data[child].select(F.col(col).alias("_p")).filter(F.col("_p").isNotNull())
+                  .groupBy("_p").agg(F.count(F.lit(1)).alias("_n")))
+        orphans = values.join(keys, "_p", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))
         rows("foreign_key", child, col, orphans)
     out = parts[0]
     for p in parts[1:]:
@@ -224,30 +228,34 @@ def missing_codes(rows: DataFrame, kind: str = "booking") -> DataFrame:
     uses.  With the used suffixes sorted, the number of free suffixes below
     the j-th used one is u_j - (j - 1); the k-th free suffix is k - 1 plus
     the count of used suffixes whose free-below count is at most k - 1.
-    That count comes from one sorted pass per day over the used and the
-    wanted entries together, with no per-candidate probing.  A day's window
-    holds one day of rows.
+    That count comes from ranking the used and the wanted entries together
+    per day, with no per-candidate probing; every ranking is the skew-safe
+    one of ``positions_within``, so a busy day is spread over many tasks.
     """
     _, code_col, (head, fmt, tail), width = CODE_KINDS[kind]
     space = CODE_ALPHABET_SIZE ** width
     plen = len(head) + len(fmt) + len(tail)
     prefix = F.concat(F.lit(head), F.date_format(F.to_date("created_at"), fmt), F.lit(tail))
     todo = rows.filter(F.col(code_col).isNull()).select("id", prefix.alias("prefix"))
-    todo = todo.withColumn("k", F.row_number().over(Window.partitionBy("prefix").orderBy("id")) - 1)
+    todo = positions_within(todo, ["prefix"], [F.col("id")], position="_k").withColumn("k", F.col("_k") - 1)
     used = (rows.filter(F.col(code_col).isNotNull())
             .select(F.substring(code_col, 1, plen).alias("prefix"),
                     F.substring(code_col, plen + 1, 1000).alias("suffix"))
             .filter(F.col("suffix").rlike(rf"^[0-9A-Z]{{{width}}}\z"))
             .join(todo.select("prefix").distinct(), "prefix", "left_semi")
             .select("prefix", F.conv("suffix", 36, 10).cast("bigint").alias("u")).distinct())
-    used = used.withColumn("free_below", F.col("u") - (F.row_number().over(
-        Window.partitionBy("prefix").orderBy("u")) - 1))
+    used = positions_within(used, ["prefix"], [F.col("u")], position="_j").withColumn(
+        "free_below", F.col("u") - (F.col("_j") - 1))
+    # In the merged order (position, used before wanted), a wanted entry k
+    # sits after exactly k wanted ones, so its merged rank minus (k + 1) is
+    # the number of used suffixes at or below it.
     events = (used.select("prefix", F.col("free_below").alias("pos"), F.lit(0).alias("kind"),
-                          F.lit(None).cast("bigint").alias("id"))
-              .unionByName(todo.select("prefix", F.col("k").alias("pos"), F.lit(1).alias("kind"), "id")))
-    run = Window.partitionBy("prefix").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    counted = events.withColumn("used_before", F.sum(1 - F.col("kind")).over(run))
-    picked = counted.filter(F.col("kind") == 1).withColumn("n", F.col("pos") + F.col("used_before"))
+                          F.col("u").alias("tie"), F.lit(None).cast("bigint").alias("id"))
+              .unionByName(todo.select("prefix", F.col("k").alias("pos"), F.lit(1).alias("kind"),
+                                       F.col("k").alias("tie"), "id")))
+    merged = positions_within(events, ["prefix"], [F.col("pos"), F.col("kind"), F.col("tie")], position="_m")
+    picked = merged.filter(F.col("kind") == 1).withColumn(
+        "n", F.col("pos") + (F.col("_m") - (F.col("pos") + 1)))
     check = F.when(F.col("n") >= space,
                    F.raise_error(F.concat(F.lit("code suffixes exhausted for "), F.col("prefix"))))
     code = F.concat(F.col("prefix"), F.lpad(F.conv(F.col("n").cast("string"), 10, 36), width, "0"))

@@ -78,6 +78,21 @@ def loyalty_balances(spark: SparkSession, source) -> DataFrame:
         .cast("bigint").alias("balance"))
 
 
+def _balances_sql() -> str:
+    from chairside.plans.requests import APPLY_STATUS_CHANGES_SQL
+    return f"""
+WITH e AS ({PAYMENT_LOYALTY_LEDGER_SQL}),
+earned AS (SELECT customer_id, sum(points) AS p FROM e WHERE customer_id IS NOT NULL GROUP BY 1),
+s AS ({APPLY_STATUS_CHANGES_SQL}),
+comp AS (SELECT b.customer_id, sum(s.points) AS p FROM s JOIN (SELECT DISTINCT id, customer_id FROM bookings) b
+         ON b.id = s.booking_id GROUP BY 1)
+SELECT c.id AS customer_id, coalesce(c.loyalty_points, 0)::BIGINT AS opening, coalesce(earned.p, 0)::BIGINT AS earned,
+  coalesce(comp.p, 0)::BIGINT AS completion,
+  (coalesce(c.loyalty_points, 0) + coalesce(earned.p, 0) + coalesce(comp.p, 0))::BIGINT AS balance
+FROM customers c LEFT JOIN earned ON earned.customer_id = c.id LEFT JOIN comp ON comp.customer_id = c.id
+"""
+
+
 def loyalty_history(spark: SparkSession, source, page: int = 1, size: int = 10) -> DataFrame:
     """One page of each customer's earn entries, newest first."""
     t = tables(spark, source)
@@ -94,3 +109,6 @@ r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at
       FROM e WHERE customer_id IS NOT NULL)
 SELECT customer_id, pos::INTEGER AS position, transaction_id, points, type, updated_at AS created_at FROM r WHERE pos <= 10
 """
+
+
+LOYALTY_BALANCES_SQL = _balances_sql()

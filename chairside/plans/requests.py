@@ -420,6 +420,26 @@ def apply_status_changes(spark: SparkSession, source) -> DataFrame:
     return status_change_verdicts(t).select("request_id", "booking_id", "verdict", "points")
 
 
+APPLY_STATUS_CHANGES_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT request_id, path, body FROM api_requests
+  WHERE method = 'PUT' AND regexp_matches(path, '^/api/bookings/admin/[^/]+/status$')
+), x AS (
+  SELECT request_id,
+    CASE WHEN regexp_matches(regexp_extract(path, '^/api/bookings/admin/([^/]+)/status$', 1), '^[0-9]+$')
+         THEN TRY_CAST(regexp_extract(path, '^/api/bookings/admin/([^/]+)/status$', 1) AS BIGINT) END AS booking_id,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.status') = 'VARCHAR'
+         THEN json_extract_string(body, '$.status') END AS target
+  FROM r
+), b AS (SELECT DISTINCT id, total_price FROM bookings)
+SELECT x.request_id, x.booking_id,
+  CASE WHEN x.target IS NULL OR x.target NOT IN ('pending', 'confirmed', 'completed', 'cancelled') THEN 'invalid_status'
+       WHEN b.id IS NULL THEN 'not_found' ELSE 'applied' END AS verdict,
+  (CASE WHEN x.target = 'completed' AND b.id IS NOT NULL THEN floor(b.total_price / 10000) ELSE 0 END)::BIGINT AS points
+FROM x LEFT JOIN b ON b.id = x.booking_id
+"""
+
+
 def bookings_after_status_changes(t, verdicts: DataFrame) -> DataFrame:
     """Bookings with each one's last applied status and last explicit stylist change."""
     applied = verdicts.filter(F.col("verdict") == "applied")

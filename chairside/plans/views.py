@@ -65,3 +65,45 @@ def stylist_scorecard(spark: SparkSession, source) -> DataFrame:
                       zero_if_null("completed_bookings").cast("bigint").alias("completed_bookings"),
                       F.coalesce("completed_revenue", F.lit(0)).cast(MONEY_SUM).alias("completed_revenue"),
                       "paid_revenue", zero_if_null("clash_pairs").cast("bigint").alias("clash_pairs"))
+
+
+def _scorecard_sql() -> str:
+    from chairside.plans.bookings import BOOKING_CONFLICTS_SQL
+    from chairside.plans.staff import STYLIST_LEADERBOARD_SQL, STYLIST_RATINGS_SQL
+    return f"""
+WITH rt AS ({STYLIST_RATINGS_SQL}), lb AS ({STYLIST_LEADERBOARD_SQL}), cl AS ({BOOKING_CONFLICTS_SQL}),
+cp AS (SELECT stylist_id, count(*) AS n, sum(total_price) AS s FROM (SELECT DISTINCT * FROM bookings)
+       WHERE status = 'completed' AND stylist_id IS NOT NULL GROUP BY 1),
+cc AS (SELECT stylist_id, count(*) AS n FROM cl GROUP BY 1)
+SELECT lb.stylist_id, lb.name, rt.rating, rt.total_reviews, coalesce(cp.n, 0)::BIGINT AS completed_bookings,
+  coalesce(cp.s, 0)::DECIMAL(20,2) AS completed_revenue, lb.total_revenue AS paid_revenue,
+  coalesce(cc.n, 0)::BIGINT AS clash_pairs
+FROM lb LEFT JOIN rt ON rt.stylist_id = lb.stylist_id LEFT JOIN cp ON cp.stylist_id = lb.stylist_id
+LEFT JOIN cc ON cc.stylist_id = lb.stylist_id
+"""
+
+
+def _customer_360_sql() -> str:
+    from chairside.plans.bookings import REVIEWABLE_BOOKINGS_SQL
+    from chairside.plans.customers import MEMBERSHIP_TIERS_SQL
+    from chairside.plans.loyalty import LOYALTY_BALANCES_SQL
+    from chairside.plans.vouchers import ELIGIBLE_VOUCHERS_SQL
+    current = "(SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1)"
+    return f"""
+WITH mt AS ({MEMBERSHIP_TIERS_SQL}), bal AS ({LOYALTY_BALANCES_SQL}),
+ev AS (SELECT customer_id, count(*) AS n FROM ({ELIGIBLE_VOUCHERS_SQL}) GROUP BY 1),
+rv AS (SELECT customer_id, count(*) AS n FROM ({REVIEWABLE_BOOKINGS_SQL}) GROUP BY 1),
+b AS (SELECT DISTINCT id, customer_id FROM bookings),
+sp AS (SELECT b.customer_id, count(DISTINCT b.id) AS n, sum(p.final_amount) AS spent
+       FROM b LEFT JOIN {current} p ON p.booking_id = b.id GROUP BY 1)
+SELECT c.id AS customer_id, c.user_id, u.email, mt.counted, mt.tier, bal.balance,
+  coalesce(sp.n, 0)::BIGINT AS total_bookings, coalesce(sp.spent, 0)::DECIMAL(20,2) AS total_spent,
+  coalesce(ev.n, 0)::BIGINT AS eligible_vouchers, coalesce(rv.n, 0)::BIGINT AS reviewable
+FROM customers c LEFT JOIN users u ON u.id = c.user_id LEFT JOIN mt ON mt.customer_id = c.id
+LEFT JOIN bal ON bal.customer_id = c.id LEFT JOIN sp ON sp.customer_id = c.id
+LEFT JOIN ev ON ev.customer_id = c.id LEFT JOIN rv ON rv.customer_id = c.id
+"""
+
+
+STYLIST_SCORECARD_SQL = _scorecard_sql()
+CUSTOMER_360_SQL = _customer_360_sql()

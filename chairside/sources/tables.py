@@ -37,6 +37,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
         self._catalog_ok: dict[str, bool] = {}
+        self._shaped: dict[str, DataFrame] = {}
 
     # -- raw access -------------------------------------------------------
     def path(self, name: str) -> str:
@@ -45,19 +46,23 @@ class Tables:
         return self.layout.format(root=self.root.rstrip("/"), name=name)
 
     def raw(self, name: str) -> DataFrame:
-        """All rows of a table as stored, cast to the declared schema."""
-        if name not in self._frames:
-            schema = SCHEMAS[name]
-            self._frames[name] = self.spark.read.schema(schema).parquet(self.path(name))
-        df = self._frames[name]
-        if name in SCHEMAS:
-            wanted = SCHEMAS[name]
-            present = set(df.columns)
-            df = df.select([
-                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in wanted.fields
-            ])
-        return df
+        """All rows of a table as stored, with the declared schema.
+
+        Files are read with the declared schema directly; DataFrames passed
+        in are cast to it once (absent columns become null).
+        """
+        if name not in self._shaped:
+            if name in self._frames:
+                df = self._frames[name]
+                if name in SCHEMAS and df.schema != SCHEMAS[name]:
+                    present = set(df.columns)
+                    df = df.select([
+                        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                        for f in SCHEMAS[name].fields])
+            else:
+                df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._shaped[name] = df
+        return self._shaped[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.clean(name)

@@ -152,7 +152,13 @@ class Tables:
 
 
 def tables(spark: SparkSession, source) -> Tables:
-    """Accept a folder path or an existing ``Tables`` object."""
+    """Accept a folder path or an existing ``Tables`` object.
+
+    Every day, month and week in the jobs is a UTC calendar unit, so the
+    session's time zone is set to UTC when it is anything else.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):

@@ -745,3 +745,89 @@ def apply_service_changes(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     services, _ = services_after_changes(t)
     return services.select("id", "name", "price", "duration", "category_id", "is_active")
+
+
+# JSON types of DuckDB's json_type that count as integers, and the white
+# space JavaScript's trim removes, as RE2 classes.
+_INT_TYPES = "('BIGINT', 'UBIGINT')"
+_JS_WS = r"[\s\x{0B}\p{Zs}\x{FEFF}\x{2028}\x{2029}]"
+
+VALIDATE_BOOKING_REQUESTS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT request_id, body FROM api_requests WHERE method = 'POST' AND path = '/api/bookings'
+), x AS (
+  SELECT request_id, coalesce(json_type(j) = 'OBJECT', false) AS ok, j AS body
+  FROM (SELECT request_id, CASE WHEN json_valid(body) THEN body END AS j FROM r)
+), f AS (
+  SELECT request_id, 'body' AS field, 'Invalid JSON' AS message FROM x WHERE NOT ok
+  UNION ALL
+  SELECT request_id, 'booking_date', 'Valid booking date is required' FROM x WHERE ok AND NOT coalesce(
+    json_type(body, '$.booking_date') = 'VARCHAR'
+    AND regexp_matches(json_extract_string(body, '$.booking_date'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{4}/[0-9]{2}/[0-9]{2}$')
+    AND try_strptime(replace(json_extract_string(body, '$.booking_date'), '/', '-'), '%Y-%m-%d') IS NOT NULL, false)
+  UNION ALL
+  SELECT request_id, 'booking_time', 'Valid time format required (HH:MM)' FROM x WHERE ok AND NOT coalesce(
+    json_type(body, '$.booking_time') = 'VARCHAR'
+    AND regexp_matches(json_extract_string(body, '$.booking_time'), '^([01]?[0-9]|2[0-3]):[0-5][0-9]$'), false)
+  UNION ALL
+  SELECT request_id, 'service_ids', 'At least one service is required' FROM x WHERE ok AND NOT coalesce(
+    json_type(body, '$.service_ids') = 'ARRAY' AND json_array_length(body, '$.service_ids') > 0, false)
+)
+SELECT request_id, field, message FROM f
+"""
+
+VALIDATE_SIGNUPS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT request_id, body FROM api_requests WHERE method = 'POST' AND path = '/api/auth/register'
+), x AS (
+  SELECT request_id, coalesce(json_type(j) = 'OBJECT', false) AS ok, j AS body
+  FROM (SELECT request_id, CASE WHEN json_valid(body) THEN body END AS j FROM r)
+), f AS (
+  SELECT request_id, 'body' AS field, 'Invalid JSON' AS message FROM x WHERE NOT ok
+  UNION ALL
+  SELECT request_id, 'email', 'Valid email is required' FROM x WHERE ok AND NOT coalesce(
+    json_type(body, '$.email') = 'VARCHAR'
+    AND regexp_matches(json_extract_string(body, '$.email'), '^[^@ \t\n\x0B\f\r]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}$'), false)
+  UNION ALL
+  SELECT request_id, 'password', 'Password must be at least 6 characters' FROM x WHERE ok AND NOT coalesce(
+    json_type(body, '$.password') = 'VARCHAR' AND length(json_extract_string(body, '$.password')) >= 6, false)
+  UNION ALL
+  SELECT request_id, 'full_name', 'Full name is required' FROM x WHERE ok AND NOT coalesce(
+    json_type(body, '$.full_name') = 'VARCHAR'
+    AND regexp_replace(json_extract_string(body, '$.full_name'), '^""" + _JS_WS + r"""+|""" + _JS_WS + r"""+$', '', 'g') <> '', false)
+  UNION ALL
+  SELECT request_id, 'phone', 'Phone number is required' FROM x WHERE ok AND NOT coalesce(
+    json_type(body, '$.phone') = 'VARCHAR'
+    AND regexp_replace(json_extract_string(body, '$.phone'), '^""" + _JS_WS + r"""+|""" + _JS_WS + r"""+$', '', 'g') <> '', false)
+)
+SELECT request_id, field, message FROM f
+"""
+
+QUOTE_BOOKINGS_SQL = r"""
+WITH r AS (
+  SELECT request_id, j AS body FROM (
+    SELECT DISTINCT request_id, CASE WHEN json_valid(body) THEN body END AS j FROM api_requests
+    WHERE method = 'POST' AND path = '/api/bookings')
+  WHERE coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.service_ids') = 'ARRAY', false)
+), items AS (
+  SELECT request_id, unnest(json_extract(body, '$.service_ids[*]')) AS item FROM r
+), ids AS (
+  SELECT DISTINCT request_id, CASE
+    WHEN json_type(item) IN """ + _INT_TYPES + r""" THEN TRY_CAST(item::VARCHAR AS BIGINT)
+    WHEN json_type(item) = 'VARCHAR' AND regexp_matches(item ->> '$', '^[0-9]+$') THEN TRY_CAST(item ->> '$' AS BIGINT)
+  END AS service_id FROM items
+), m AS (
+  SELECT ids.request_id, count(*) AS matched, sum(s.price) AS price, sum(s.duration) AS minutes
+  FROM ids JOIN services s ON s.id = ids.service_id AND s.is_active GROUP BY 1
+), t AS (
+  SELECT request_id, CASE WHEN json_type(body, '$.booking_time') = 'VARCHAR'
+      AND regexp_matches(json_extract_string(body, '$.booking_time'), '^([01]?[0-9]|2[0-3]):[0-5][0-9]$')
+    THEN CAST(split_part(json_extract_string(body, '$.booking_time'), ':', 1) AS INTEGER) * 3600
+       + CAST(split_part(json_extract_string(body, '$.booking_time'), ':', 2) AS INTEGER) * 60 END AS start
+  FROM r
+)
+SELECT t.request_id, coalesce(m.matched, 0)::INTEGER AS matched, m.price::DECIMAL(20,2) AS total_price,
+  m.minutes::BIGINT AS total_minutes, ((t.start + 60 * m.minutes) % 86400)::INTEGER AS end_time,
+  coalesce(m.matched, 0) > 0 AS quoted
+FROM t LEFT JOIN m ON m.request_id = t.request_id
+"""

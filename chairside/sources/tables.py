@@ -30,10 +30,11 @@ class Tables:
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: Mapping[str, DataFrame] | None = None,
-                 layout: str = "{root}/{name}.parquet"):
+                 layout: str | None = None, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
-        self.layout = layout
+        self.fmt = fmt
+        self.layout = layout or ("{root}/{name}." + ("parquet" if fmt == "parquet" else fmt))
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
         self._catalog_ok: dict[str, bool] = {}
@@ -60,7 +61,10 @@ class Tables:
                         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
                         for f in SCHEMAS[name].fields])
             else:
-                df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+                reader = self.spark.read.schema(SCHEMAS[name]).format(self.fmt)
+                if self.fmt == "csv":
+                    reader = reader.option("header", "true")
+                df = reader.load(self.path(name))
             self._shaped[name] = df
         return self._shaped[name]
 
@@ -148,7 +152,28 @@ class Tables:
         """A copy with some tables replaced, for composing change pipelines."""
         merged = {k: v for k, v in self._frames.items()}
         merged.update(frames)
-        return Tables(self.spark, self.root, merged, self.layout)
+        return Tables(self.spark, self.root, merged, self.layout, self.fmt)
+
+
+def jdbc_tables(spark: SparkSession, url: str, properties: dict, partitions: int = 64,
+                names=None) -> Tables:
+    """The tables read from a relational database over JDBC, in parallel.
+
+    Each table is read in ``partitions`` slices of its ``id`` range
+    (``spark.read.jdbc`` with lowerBound/upperBound), the bounds coming from
+    one ``min``/``max`` query the database answers from its key index, and
+    cast to the declared schema.  The database's JDBC driver must be on the
+    classpath.
+    """
+    frames = {}
+    for name in names or tuple(SCHEMAS):
+        key = "request_id" if name == "api_requests" else "id"
+        bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) b",
+                                 properties=properties).collect()[0]
+        lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+        frames[name] = spark.read.jdbc(url, name, column=key, lowerBound=int(lo), upperBound=int(hi) + 1,
+                                       numPartitions=partitions, properties=properties)
+    return Tables(spark, frames=frames)
 
 
 def tables(spark: SparkSession, source) -> Tables:

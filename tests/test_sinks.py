@@ -148,3 +148,28 @@ def test_constraint_audit_counts(spark, sf_dir):
         f"(SELECT id FROM '{p('customers')}')").fetchone()[0]
     assert got[("primary_key", "payments", "id")] == 0
     assert all(v >= 0 for v in got.values())
+
+
+def test_scan_uploads_lists_files_without_content(spark):
+    from chairside.sources.media import media_manifest, scan_uploads
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    # File names and bytes below are made up for the test.
+    for name, size in (("a photo.jpg", 10), ("b.PNG", 20), ("notes.txt", 5)):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"x" * size)
+    files = scan_uploads(spark, folder, field_name="gallery_image")
+    got = {r.original_name: (r.size, r.mime_type) for r in files.collect()}
+    assert got == {"a photo.jpg": (10, "image/jpeg"), "b.PNG": (20, "image/png"),
+                   "notes.txt": (5, "application/octet-stream")}
+    m = {r.original_name: (r.verdict, r.folder, r.clean_name) for r in media_manifest(files).collect()}
+    assert m["a photo.jpg"] == ("accepted", "uploads/gallery", "a_photo.jpg")
+    assert m["notes.txt"][0] == "wrong_type"
+
+
+def test_tables_read_other_formats(spark, tiny_dir):
+    from chairside.plans.dashboard import dashboard_kpis
+    folder = tempfile.mkdtemp(prefix="orc-")
+    for name in ("customers", "bookings", "services", "stylists"):
+        spark.read.parquet(os.path.join(tiny_dir, f"{name}.parquet")).write.orc(os.path.join(folder, f"{name}.orc"))
+    orc = dashboard_kpis(spark, Tables(spark, root=folder, fmt="orc")).collect()
+    assert orc == dashboard_kpis(spark, tiny_dir).collect()

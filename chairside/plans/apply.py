@@ -49,14 +49,7 @@ def admit_bookings_into(spark: SparkSession, source, dest: str | None = None, as
         requests.booking_requests(t).select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
     profiles = as_customer_rows(new_profiles_for(users, t.clean("customers"), as_of))
     customers = _shape(t.clean("customers"), "customers").unionByName(profiles)
-    new_b, new_l = requests.admitted_rows(t, v)
-    # A requester that had no profile gets the new profile on the booking.
-    fresh = profiles.select(F.col("user_id").alias("_u"), F.col("id").alias("_c"))
-    req_user = requests.booking_requests(t).select("request_id", F.col("user_id").alias("_u"))
-    top_b = t.raw("bookings").agg(F.coalesce(F.max("id"), F.lit(0)).alias("_tb"))
-    new_b = (new_b.crossJoin(top_b).withColumn("request_id", F.col("id") - F.col("_tb"))
-             .join(req_user, "request_id").join(fresh, "_u", "left")
-             .withColumn("customer_id", F.coalesce("customer_id", "_c")))
+    new_b, new_l = requests.admitted_rows(t, v, profiles)
     bookings = _shape(t.bookings, "bookings").unionByName(_shape(new_b, "bookings"))
     lines = _shape(t.booking_services, "booking_services").unionByName(_shape(new_l, "booking_services"))
     return publish(spark, _dest(spark, dest, "admitted"), {

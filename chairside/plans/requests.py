@@ -359,29 +359,34 @@ def booking_request_funnel(spark: SparkSession, source) -> DataFrame:
         n("stylist_unavailable"), n("clash"), n("accepted"))
 
 
-def admitted_rows(t, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def admitted_rows(t, verdicts: DataFrame, new_profiles: DataFrame | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
     """(new pending bookings, their priced lines) for accepted requests.
 
     Booking ids are max(bookings.id) + request_id and line ids
     max(booking_services.id) + request_id * 1000 + position, so a rerun over
-    the same log produces the same rows.
+    the same log produces the same rows.  ``new_profiles`` (user_id, id)
+    supplies the profile of requesters that had none.
     """
     acc = verdicts.filter(F.col("verdict") == "accepted")
+    if new_profiles is not None:
+        fresh = new_profiles.select("user_id", F.col("id").alias("_new_customer"))
+        acc = acc.join(fresh, "user_id", "left").withColumn(
+            "customer_id", F.coalesce("customer_id", "_new_customer"))
     top_b = t.raw("bookings").agg(F.coalesce(F.max("id"), F.lit(0)).alias("_tb"))
     top_l = t.raw("booking_services").agg(F.coalesce(F.max("id"), F.lit(0)).alias("_tl"))
-    reqs = booking_requests(t).select("request_id", "body")
-    b = acc.join(reqs, "request_id").crossJoin(top_b)
-    v = body_variant("body")
+    b = acc.join(parsed_booking_requests(t).select("request_id", "notes", "service_ids"), "request_id") \
+        .crossJoin(top_b)
     bookings = b.select(
         (F.col("_tb") + F.col("request_id")).alias("id"), "customer_id", "stylist_id",
         "booking_date", F.col("start_time").alias("booking_time"), "end_time",
         F.lit("pending").alias("status"), F.col("total_price").cast("decimal(10,2)").alias("total_price"),
-        string_field(v, "notes").alias("notes"), F.lit(None).cast("string").alias("cancellation_reason"),
+        "notes", F.lit(None).cast("string").alias("cancellation_reason"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
         F.lit(None).cast("string").alias("booking_code"))
-    items = b.select("request_id", "ts", "_tb", F.posexplode(array_items(v, "service_ids")).alias("pos", "_item"))
-    ids = items.select("request_id", "ts", "_tb", "pos", item_id(F.col("_item")).alias("service_id"))
-    firsts = ids.groupBy("request_id", "ts", "_tb", "service_id").agg(F.min("pos").alias("pos"))
+    ids = b.select("request_id", "ts", "_tb", F.posexplode("service_ids").alias("pos", "service_id"))
+    firsts = ids.filter(F.col("service_id").isNotNull()).groupBy("request_id", "ts", "_tb", "service_id") \
+        .agg(F.min("pos").alias("pos"))
     active = t.catalog("services").filter(truthy("is_active")).select(
         F.col("id").alias("service_id"), "price")
     lines = firsts.join(active, "service_id").crossJoin(top_l).select(

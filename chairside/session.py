@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     # every column expression for error messages, which dominates plan
     # construction time for wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state (running aggregates, keys seen) lives in RocksDB on
+    # local disk, checkpointed with each batch, instead of executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.showConsoleProgress": "false",
 }
 

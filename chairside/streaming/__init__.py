@@ -1,9 +1,11 @@
-"""Structured Streaming jobs: running ratings, loyalty awards and request-rate audits.
+"""Structured Streaming jobs: running ratings, loyalty awards, stock and request-rate audits.
 
-Every job reads its table as a file stream and processes micro-batches with
-``foreachBatch``.  Each batch first *lands* its rows (copies removed against
-rows landed before), then updates a result table written as a new version
-named by the batch id.  A batch replayed after a stop rewrites exactly the
-same version from the same inputs, so results never double count, and the
-final result does not depend on how rows were split into micro-batches.
+Every job reads its table as a file stream and writes through
+``foreachBatch`` into a result table kept as one version per batch id, so a
+batch replayed after a stop rewrites exactly the same version and results
+never double count.  Running sums and counts (ratings, stock, clock-aligned
+request windows) are streaming aggregates in update mode over a streaming
+``dropDuplicates``; jobs whose results depend on the order of each key's
+rows (loyalty awards, first-hit request windows) land their rows and
+re-derive the keys a batch touched, so late rows are placed correctly.
 """

@@ -117,3 +117,24 @@ class Landing:
 
 def work_folder(spark: SparkSession, label: str, folder: str | None) -> str:
     return (folder or fresh_folder(spark, label)).rstrip("/")
+
+
+def run_update_mode(stream: DataFrame, handler: Callable[[DataFrame, int], None],
+                    checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode until caught up.
+
+    Each micro-batch hands the handler the aggregate rows that changed; the
+    state store (restored from the checkpoint on restart) keeps the running
+    aggregates and the keys already seen.
+    """
+    query = (stream.writeStream.outputMode("update").foreachBatch(handler)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def upsert_version(table: "Versioned", changed: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Next version of a keyed table: the previous one with changed keys replaced."""
+    prev = table.before(batch_id)
+    out = changed if prev is None else prev.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+    table.write(out, batch_id)

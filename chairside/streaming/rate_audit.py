@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.operators.rate_windows import FIRST_HIT_SCHEMA, epoch_windows, first_hit_windows
+from chairside.operators.rate_windows import FIRST_HIT_SCHEMA, first_hit_windows
 from chairside.sources.tables import tables
-from chairside.streaming.common import Landing, Versioned, read_stream, run_until_caught_up, work_folder
+from chairside.streaming.common import (
+    Landing, Versioned, read_stream, run_until_caught_up, run_update_mode, upsert_version, work_folder,
+)
 
 WINDOW_SECONDS = 15 * 60
 LIMIT = 100
@@ -21,26 +23,25 @@ def request_rate_audit_epoch(spark: SparkSession, source, folder: str | None = N
     """Hits and excess per client in clock-aligned windows, kept current as the
     log streams in.
 
-    Each batch lands its requests (a request id counts once), counts them per
-    (client, window) and adds the counts to the previous version; late rows
-    count in the window of their ts.
+    A streaming ``dropDuplicates`` on the request id feeds a count per
+    (client, window) in update mode, with no watermark, so late rows count
+    in the window of their ts; each micro-batch replaces the changed windows
+    in the next version of the window table.
     """
     t = tables(spark, source)
     root = work_folder(spark, "rate-audit-epoch", folder)
-    landing = Landing(spark, f"{root}/landed", ["request_id"])
     table = Versioned(spark, f"{root}/windows")
+    stream = read_stream(spark, t, "api_requests", stream_folder, files_per_trigger)
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / window_seconds) * window_seconds)
+    running = (stream.dropDuplicates(["request_id"])
+               .groupBy("client", start.alias("window_start"))
+               .agg(F.count(F.lit(1)).alias("hits")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = landing.land(batch.select("request_id", "client", "ts"), batch_id)
-        delta = epoch_windows(new, window_seconds, limit).select("client", "window_start", "hits")
-        prev = table.before(batch_id)
-        merged = delta if prev is None else prev.select("client", "window_start", "hits").unionByName(delta)
-        merged = merged.groupBy("client", "window_start").agg(F.sum("hits").cast("bigint").alias("hits"))
-        table.write(merged.withColumn("excess", F.greatest(F.col("hits") - limit, F.lit(0)).cast("bigint")),
-                    batch_id)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        out = changed.withColumn("excess", F.greatest(F.col("hits") - limit, F.lit(0)).cast("bigint"))
+        upsert_version(table, out, ["client", "window_start"], batch_id)
 
-    stream = read_stream(spark, t, "api_requests", stream_folder, files_per_trigger)
-    run_until_caught_up(stream, handle, f"{root}/checkpoint")
+    run_update_mode(running, handle, f"{root}/checkpoint")
     return table.latest(EPOCH_SCHEMA)
 
 

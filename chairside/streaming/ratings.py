@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions.columns import exact_mean, truthy
-from chairside.streaming.common import Landing, Versioned, read_stream, run_until_caught_up, work_folder
+from chairside.streaming.common import Versioned, read_stream, run_update_mode, upsert_version, work_folder
 
 RATINGS_SCHEMA = "stylist_id bigint, rating_sum bigint, review_count bigint"
 
@@ -21,29 +21,24 @@ def stream_stylist_ratings(spark: SparkSession, source, folder: str | None = Non
                            files_per_trigger: int | None = None) -> DataFrame:
     """Keep each stylist's approved-review rating current while reviews arrive.
 
-    Each micro-batch lands its reviews (a review id counts once, however
-    often it arrives), sums the new approved ratings per stylist and adds
-    them to the previous version of the rating table.  State is one row per
-    stylist and no watermark is used, so late reviews still count.
-    Returns the final rating table.
+    A streaming ``dropDuplicates`` on the review id (a review counts once,
+    however often it arrives) feeds a streaming aggregate per stylist in
+    update mode; the state store holds one running sum and count per
+    stylist.  No watermark is used, so late reviews still count.  Each
+    micro-batch replaces the changed stylists in the next version of the
+    rating table.  Returns the final rating table.
     """
     root = work_folder(spark, "stylist-ratings", folder)
-    landing = Landing(spark, f"{root}/landed", ["id"])
     table = Versioned(spark, f"{root}/ratings")
+    stream = read_stream(spark, source, "reviews", stream_folder, files_per_trigger)
+    running = (stream.dropDuplicates(["id"])
+               .filter(truthy("is_approved") & F.col("stylist_id").isNotNull())
+               .groupBy("stylist_id")
+               .agg(F.sum("rating").cast("bigint").alias("rating_sum"),
+                    F.count(F.lit(1)).alias("review_count")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = landing.land(batch.select("id", "stylist_id", "rating", "is_approved"), batch_id)
-        delta = (new.filter(truthy("is_approved") & F.col("stylist_id").isNotNull())
-                 .groupBy("stylist_id").agg(F.sum("rating").cast("bigint").alias("rating_sum"),
-                                            F.count(F.lit(1)).alias("review_count")))
-        prev = table.before(batch_id)
-        merged = delta if prev is None else prev.select(
-            "stylist_id", "rating_sum", "review_count").unionByName(delta)
-        merged = merged.groupBy("stylist_id").agg(
-            F.sum("rating_sum").cast("bigint").alias("rating_sum"),
-            F.sum("review_count").cast("bigint").alias("review_count"))
-        table.write(_with_rating(merged), batch_id)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        upsert_version(table, _with_rating(changed), ["stylist_id"], batch_id)
 
-    stream = read_stream(spark, source, "reviews", stream_folder, files_per_trigger)
-    run_until_caught_up(stream, handle, f"{root}/checkpoint")
+    run_update_mode(running, handle, f"{root}/checkpoint")
     return _with_rating(table.latest(RATINGS_SCHEMA).select("stylist_id", "rating_sum", "review_count"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.plans.inventory import with_low_flag
 from chairside.sources.tables import tables
-from chairside.streaming.common import Landing, Versioned, run_until_caught_up, work_folder
+from chairside.streaming.common import Versioned, run_update_mode, upsert_version, work_folder
 
 SALES_SCHEMA = ("id bigint, product_id bigint, transaction_id bigint, quantity int, "
                 "price decimal(10,2), total decimal(10,2), sold_at timestamp")
@@ -17,27 +17,26 @@ def stream_stock_levels(spark: SparkSession, source, sales_folder: str, folder:
                         files_per_trigger: int | None = None) -> DataFrame:
     """Running stock per product while sales arrive, with the low-stock flag.
 
-    Each batch lands its sales (a sale id counts once) and adds the sold
-    quantities per product to the previous version; state is one row per
-    product and no watermark is used, so late sales count.  The result
+    A streaming ``dropDuplicates`` on the sale id (a sale counts once) feeds
+    a running sum of sold quantities per product in update mode; the state
+    store holds one row per product and no watermark is used, so late
+    sales count.  Each micro-batch replaces the changed products in the
+    next version of the sold-quantity table.  The result
     converges to the batch stock levels over the same sales.
     """
     t = tables(spark, source)
     root = work_folder(spark, "stock-levels", folder)
-    landing = Landing(spark, f"{root}/landed", ["id"])
     table = Versioned(spark, f"{root}/sold")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = landing.land(batch.select("id", "product_id", "quantity"), batch_id)
-        delta = new.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold"))
-        prev = table.before(batch_id)
-        merged = delta if prev is None else prev.unionByName(delta)
-        table.write(merged.groupBy("product_id").agg(F.sum("sold").cast("bigint").alias("sold")), batch_id)
-
     reader = spark.readStream.schema(SALES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    run_until_caught_up(reader.parquet(sales_folder), handle, f"{root}/checkpoint")
+    running = (reader.parquet(sales_folder).dropDuplicates(["id"])
+               .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold")))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        upsert_version(table, changed, ["product_id"], batch_id)
+
+    run_update_mode(running, handle, f"{root}/checkpoint")
     sold = table.latest("product_id bigint, sold bigint")
     p = t.catalog("products").select(F.col("id").alias("product_id"), "name", "is_active", "min_stock",
                                      F.col("stock").alias("opening"))

@@ -2,13 +2,54 @@
 
 from __future__ import annotations
 
+import json
+from decimal import ROUND_FLOOR, Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chairside.plans.loyalty import earn_entries
+from chairside.plans.loyalty import POINTS_PER
 from chairside.sources.tables import tables
-from chairside.streaming.common import Landing, Versioned, read_stream, run_until_caught_up, work_folder
+from chairside.streaming.common import Versioned, read_stream, run_update_mode, work_folder
 
 AWARDS_SCHEMA = "transaction_id bigint, updated_at timestamp, customer_id bigint, points bigint, type string"
+SETTLED_SCHEMA = "transaction_id bigint, updated_us bigint, booking_id bigint, points bigint, present boolean"
+STATE_SCHEMA = "versions string"
+
+
+def _settle(key, batches, state):
+    """Merge a payment's new versions into its state and re-derive its awards.
+
+    State is the payment's distinct versions (updated_at -> status, amount,
+    booking), a handful per payment.  A version earns when it is 'paid' and
+    the version before it has a non-null status other than 'paid'.  The
+    payment's full award list is emitted, or one marker row when it has
+    none, so the sink can replace what it held for the payment.
+    """
+    (payment_id,) = key
+    versions = {}
+    if state.exists:
+        for ts, status, amount, booking in json.loads(state.get[0]):
+            versions[ts] = (status, amount, booking)
+    for pdf in batches:
+        for ts, status, amount, booking in zip(pdf["updated_us"], pdf["payment_status"],
+                                                pdf["final_amount"], pdf["booking_id"]):
+            versions[int(ts)] = (None if pd.isna(status) else status, None if pd.isna(amount) else amount,
+                                 None if pd.isna(booking) else int(booking))
+    state.update((json.dumps(sorted([ts, *v] for ts, v in versions.items())),))
+    rows, prev = [], None
+    for ts in sorted(versions):
+        status, amount, booking = versions[ts]
+        if status == "paid" and prev is not None and prev != "paid":
+            points = None if amount is None else int(
+                (Decimal(amount) / POINTS_PER).to_integral_value(rounding=ROUND_FLOOR))
+            rows.append((payment_id, ts, booking, points, True))
+        prev = status
+    if not rows:
+        rows.append((payment_id, None, None, None, False))
+    yield pd.DataFrame(rows, columns=["transaction_id", "updated_us", "booking_id", "points", "present"]).astype(
+        {"updated_us": "Int64", "booking_id": "Int64", "points": "Int64"})
 
 
 def stream_loyalty_awards(spark: SparkSession, source, folder: str | None = None,
@@ -16,31 +57,32 @@ def stream_loyalty_awards(spark: SparkSession, source, folder: str | None = None
                           files_per_trigger: int | None = None) -> DataFrame:
     """Emit loyalty awards while payment versions arrive, each award exactly once.
 
-    Each micro-batch lands the new distinct versions (id, updated_at), then
-    recomputes the awards of every payment id it touched from all landed
-    versions of those ids, so a late version is placed by updated_at and
-    the awards it makes or unmakes are settled.  The award table is
-    rewritten per batch id: the awards of untouched ids carry over, those of
-    touched ids are replaced.  Bookings are a static table.
+    The stream is grouped by payment id into ``applyInPandasWithState``:
+    each payment's distinct versions are kept in the state store, so a late
+    version is placed by updated_at and the awards it makes or unmakes are
+    settled, and a repeated version changes nothing.  Each micro-batch
+    replaces the awards of the payments it touched in the next version of
+    the award table, with the booking's customer from the static bookings.
     """
     t = tables(spark, source)
     root = work_folder(spark, "loyalty-awards", folder)
-    landing = Landing(spark, f"{root}/landed", ["id", "updated_at"])
     table = Versioned(spark, f"{root}/awards")
-    owners = t.raw("bookings")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cols = ["id", "booking_id", "payment_status", "final_amount", "updated_at"]
-        new = landing.land(batch.select(*cols), batch_id)
-        touched = new.select("id").distinct()
-        history = landing.landed(batch_id + 1).select(*cols).join(touched, "id", "left_semi")
-        fresh = earn_entries(history, owners)
+    owners = t.raw("bookings").select(F.col("id").alias("booking_id"), "customer_id").dropDuplicates(["booking_id"])
+    stream = read_stream(spark, t, "payments", stream_folder, files_per_trigger)
+    settled = (stream.select("id", F.unix_micros("updated_at").alias("updated_us"), "payment_status",
+                             F.col("final_amount").cast("string").alias("final_amount"), "booking_id")
+               .groupBy("id")
+               .applyInPandasWithState(_settle, SETTLED_SCHEMA, STATE_SCHEMA, "update", "NoTimeout"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        awards = (changed.filter("present")
+                  .join(owners, "booking_id", "left")
+                  .select("transaction_id", F.timestamp_micros("updated_us").alias("updated_at"),
+                          "customer_id", "points", F.lit("earn").alias("type")))
+        touched = changed.select("transaction_id").distinct()
         prev = table.before(batch_id)
-        kept = None if prev is None else prev.join(
-            touched.withColumnRenamed("id", "transaction_id"), "transaction_id", "left_anti")
-        out = fresh if kept is None else kept.unionByName(fresh)
+        out = awards if prev is None else prev.join(touched, "transaction_id", "left_anti").unionByName(awards)
         table.write(out, batch_id)
 
-    stream = read_stream(spark, t, "payments", stream_folder, files_per_trigger)
-    run_until_caught_up(stream, handle, f"{root}/checkpoint")
+    run_update_mode(settled, handle, f"{root}/checkpoint")
     return table.latest(AWARDS_SCHEMA)

@@ -31,8 +31,9 @@ def eligible_vouchers(spark: SparkSession, source, as_of=REPORT_DAY) -> DataFram
     """For every customer, the vouchers they may still use on a day, with their use count.
 
     The live vouchers (active, in date, under the global limit) are a slice
-    of the fixed voucher catalog, so pairing every customer with them is a
-    broadcast of a bounded list; the output grows linearly with customers.
+    of the fixed voucher catalog, broadcast when its stored size is checked,
+    so pairing every customer with them ships a bounded list; the output
+    grows linearly with customers.
     """
     t = tables(spark, source)
     day = as_date(as_of)
@@ -43,7 +44,9 @@ def eligible_vouchers(spark: SparkSession, source, as_of=REPORT_DAY) -> DataFram
             .select(F.col("id").alias("voucher_id"), "code", "discount_value", "per_customer_limit"))
     uses = (_redemptions(t).filter(F.col("customer_id").isNotNull())
             .groupBy("customer_id", "voucher_id").agg(F.count(F.lit(1)).alias("uses")))
-    pairs = t.clean("customers").select(F.col("id").alias("customer_id")).crossJoin(F.broadcast(live))
+    # ``live`` comes from the size-checked voucher catalog; when it is hinted,
+    # the pairing is a broadcast nested loop over the bounded list.
+    pairs = t.clean("customers").select(F.col("id").alias("customer_id")).crossJoin(live)
     out = pairs.join(uses, ["customer_id", "voucher_id"], "left").withColumn(
         "uses", zero_if_null("uses").cast("bigint"))
     out = out.filter(F.col("per_customer_limit").isNull()

@@ -5,9 +5,8 @@ Every job reads its table as a file stream and writes through
 batch replayed after a stop rewrites exactly the same version and results
 never double count.  Running sums and counts (ratings, stock, clock-aligned
 request windows) are streaming aggregates in update mode over a streaming
-``dropDuplicates``.  Loyalty awards depend on the order of each payment's
-versions: the versions are kept per payment in the state store
-(``applyInPandasWithState``) and re-settled when a batch touches them.
-First-hit request windows land their rows and re-chain each touched client
-from its last window a late hit cannot change.
+``dropDuplicates``.  Loyalty awards and first-hit request windows depend
+on the order of each key's rows: they land their rows, re-derive the
+payments a batch touched from their landed versions, and re-chain each
+touched client from its last window a late hit cannot change.
 """

@@ -1,8 +1,9 @@
 """Stylist performance, ratings and review reports.
 
-Several reports reproduce the booking x review x payment fan-out of the
-original queries (a booking with two reviews counts its payments twice, and
-one with two payments counts its ratings twice).  Instead of materializing
+Several reports count each booking once per (review, payment) pairing, as
+the admin pages always have (a booking with two reviews counts its payments
+twice, and one with two payments counts its ratings twice; ``fanout=False``
+counts each once).  Instead of materializing
 that product, each booking's reviews and payments are aggregated first and
 the fan-out is applied as weights: payment sums are weighted by the review
 count and rating sums by the payment count (each at least 1).

@@ -106,6 +106,12 @@ class Landing:
             df = df.filter(F.col("batch") < upto)
         return df
 
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write rows already de-duplicated upstream (a streaming
+        ``dropDuplicates``) under the batch's folder and return them."""
+        batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        return self.spark.read.parquet(f"{self.root}/batch={batch_id}")
+
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         new = batch.dropDuplicates(self.keys)
         before = self.landed(batch_id)

@@ -51,10 +51,11 @@ def request_rate_audit(spark: SparkSession, source, folder: str | None = None,
     """Hits and excess per client and limiter window, where a window opens at
     the client's first hit after the previous window expired.
 
-    Each batch lands its requests, then re-chains each touched client from
-    its last window that starts a full window before the batch's earliest
-    hit (earlier windows cannot change), and replaces that client's later
-    windows in the next version of the window table.  The result is
+    A streaming ``dropDuplicates`` drops repeated request ids; each batch
+    appends its new requests to a landed log, then re-chains each touched
+    client from its last window that starts a full window before the
+    batch's earliest hit (earlier windows cannot change), and replaces that
+    client's later windows in the next version of the window table.  The result is
     placed by ts, so it depends neither on arrival order nor on the split
     into micro-batches.
     """
@@ -66,7 +67,7 @@ def request_rate_audit(spark: SparkSession, source, folder: str | None = None,
     span = F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = landing.land(batch.select("request_id", "client", "ts"), batch_id)
+        new = landing.append(batch.select("request_id", "client", "ts"), batch_id)
         lows = new.groupBy("client").agg(F.min("ts").alias("_min_new"))
         prev = table.before(batch_id)
         if prev is None:
@@ -93,6 +94,9 @@ def request_rate_audit(spark: SparkSession, source, folder: str | None = None,
             out = kept.unionByName(fresh)
         table.write(out, batch_id)
 
-    stream = read_stream(spark, t, "api_requests", stream_folder, files_per_trigger)
+    # Repeated request ids are dropped by the stream's own de-duplication
+    # state, so each batch only appends its new rows to the landed log.
+    stream = read_stream(spark, t, "api_requests", stream_folder, files_per_trigger).dropDuplicates(
+        ["request_id"])
     run_until_caught_up(stream, handle, f"{root}/checkpoint")
     return table.latest(FIRST_HIT_SCHEMA)

@@ -32,15 +32,6 @@ from chairside.llm import text as tx
 WINDOW = 20
 GRAM = 10
 FILTER_BITS = 27
-FIRST_ID = -(2**63)
-
-
-def _keyed(documents: DataFrame) -> DataFrame:
-    """Id (nulls first), text and a checksum that tells apart rows with one id and different texts."""
-    return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("doc"), "text",
-        F.hash("text").alias("sum"),
-    )
 
 
 def _count_anchors(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
@@ -128,7 +119,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     spark = documents.sparkSession
     tx.bound_batches(spark)
     gram = min(GRAM, window)
-    keyed = _keyed(documents)
+    keyed = tx.keyed(documents)
     repeated = (
         keyed.select("text")
         .mapInArrow(lambda batches: _count_anchors(batches, window, gram), "anchor long, more boolean")
@@ -148,8 +139,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
         .where("settled or rank > 1")
         .groupBy("doc", "sum").agg(F.collect_list("place").alias("places"))
     )
-    texts = keyed.withColumn("doc_id", F.when(F.col("doc") != FIRST_ID, F.col("doc")))
-    return texts.join(removed, ["doc", "sum"], "left").select("doc_id", "text", "places").mapInArrow(
+    return keyed.join(removed, ["doc", "sum"], "left").select(tx.doc_id(), "text", "places").mapInArrow(
         lambda batches: _cut(batches, window),
         "doc_id long, kept string, n_words long, n_removed long, spans array<struct<first: int, last: int>>",
     )

@@ -16,11 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 BATCH_BYTES = 16 << 20
+NO_ID = -(2**63)
 
 _BYTES = np.arange(256, dtype=np.uint8)
 ASCII_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -42,6 +43,18 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def keyed(documents: DataFrame) -> DataFrame:
+    """``doc`` (nulls as the smallest id), ``text`` and ``sum``, a checksum that tells apart rows with one id."""
+    return documents.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text", F.hash("text").alias("sum"),
+    )
+
+
+def doc_id(column: str = "doc", name: str = "doc_id") -> Column:
+    """The id that ``keyed`` has encoded."""
+    return F.when(F.col(column) != NO_ID, F.col(column)).alias(name)
+
+
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection for each seed)."""
     x = x + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64)

@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def labels(links: DataFrame) -> DataFrame:
+    """``node`` and ``part`` after two hops towards smaller nodes: equal parts are connected, others may be."""
+    both = links.union(links.select("b", "a"))
+    low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    next_low = low.select(F.col("a").alias("low"), F.col("low").alias("lower"))
+    return low.join(next_low, "low").select(F.col("a").alias("node"), F.col("lower").alias("part"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the undirected links ``a``, ``b``.
 
@@ -21,7 +29,6 @@ def components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         hung = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = hung.union(least.select("a", "low")).distinct().checkpoint()

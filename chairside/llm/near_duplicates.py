@@ -11,11 +11,11 @@ Jaccard similarity of their sets reaches a threshold.
    it reaches the threshold is below the chosen miss probability.
 4. The survivors are compared on their full sets.
 
-A large bucket is never paired with itself. First, each member meets the
+A large bucket is never paired with itself.  First, each member meets the
 bucket's hub, the member that shares most buckets with others (a copy with few
-edits). The links of this round give components; in a second round only members
-outside the bucket's largest component meet the members of other components, so
-no link that could join two components is left out.
+edits).  What this leaves unconnected meets seven more hubs.  Only members that
+are still outside the bucket's largest part then meet the members of all other
+parts, so no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.llm import text as tx
-from chairside.llm.graph import components
+from chairside.llm.graph import components, labels
 
 HASHES = 128
 BAND_ROWS = 4
 SKETCH_BITS = 4
-MISS = 1e-5
-FIRST_ID = -(2**63)
+MISS = 1e-3
+HUBS = 8
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -174,7 +174,7 @@ def near_duplicate_groups(
     """
     spark = documents.sparkSession
     tx.bound_batches(spark)
-    keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("doc"), "text")
+    keyed = tx.keyed(documents)
     described = keyed.mapInArrow(
         lambda batches: _describe(batches, width),
         "doc long, size long, set_a long, set_b long, bands array<long>, sketch array<long>",
@@ -187,44 +187,46 @@ def near_duplicate_groups(
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(shared, "band").checkpoint()
     reach = members.groupBy("doc").agg(F.sum("n").alias("reach"))
-    meeting = members.join(reach, "doc")
-    hubs = meeting.groupBy("band").agg(
-        F.max_by(F.struct("doc", "size", "sketch"), F.struct("reach", -F.col("doc").cast("decimal(20,0)"))).alias("y")
+    first_hubs = Window.partitionBy("band").orderBy(F.desc("reach"), "doc")
+    hubs = (
+        members.join(reach, "doc").withColumn("rank", F.row_number().over(first_hubs)).where(F.col("rank") <= HUBS)
+        .select("band", "rank", F.struct("doc", "size", "sketch").alias("y")).checkpoint()
     )
+    members = members.select("band", F.struct("doc", "size", "sketch").alias("x"))
     plausible = _plausible(percent / 100, miss)
     pair = (F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-    spokes = (
-        members.select("band", F.struct("doc", "size", "sketch").alias("x")).join(hubs, "band")
-        .where(F.col("x.doc") != F.col("y.doc")).where(plausible).select(*pair).distinct()
-    )
-    first = _confirm(spokes, keyed, width, percent).checkpoint()
-
-    grouped = members.join(components(first).withColumnRenamed("node", "doc"), "doc", "left").select(
-        "band", F.coalesce("component", "doc").alias("part"), F.struct("doc", "size", "sketch").alias("x"),
-    ).checkpoint()
-    parts = grouped.groupBy("band", "part").agg(F.count("*").alias("n"))
+    confirm = lambda met: _confirm(met.where(plausible).select(*pair).distinct(), keyed, width, percent).checkpoint()
+    links = confirm(members.join(hubs.where("rank = 1"), "band").where("x.doc <> y.doc"))
+
+    parts = labels(links).checkpoint()
+    part_of = lambda table, side, name: table.join(
+        parts.select(F.col("node").alias("at"), F.col("part").alias(name)), F.col(f"{side}.doc") == F.col("at"), "left",
+    ).withColumn(name, F.coalesce(name, f"{side}.doc")).drop("at")
+    more = part_of(members, "x", "part").join(part_of(hubs.where("rank > 1"), "y", "other"), "band")
+    links = links.union(confirm(more.where("part <> other")))
+
+    parts = labels(links).checkpoint()
+    grouped = part_of(members, "x", "part").checkpoint()
     largest = (
-        parts.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
+        grouped.groupBy("band", "part").agg(F.count("*").alias("n"))
+        .groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
         .where("parts > 1").select("band", "main")
     )
-    open_buckets = grouped.join(largest, "band")
-    outside = open_buckets.where("part <> main").select("band", "part", "x")
-    others = open_buckets.select("band", F.col("part").alias("other"), F.col("main"), F.col("x").alias("y"))
-    apart = (F.col("part") != F.col("other")) & ((F.col("other") == F.col("main")) | (F.col("x.doc") < F.col("y.doc")))
-    second = outside.join(others, "band").where(apart & plausible).select(*pair).distinct()
-    second = _confirm(second, keyed, width, percent)
+    rest = grouped.join(largest, "band")
+    others = rest.select("band", F.col("part").alias("other"), F.col("x").alias("y"))
+    rest = rest.where("part <> main").join(others, "band").where("part <> other and (other = main or x.doc < y.doc)")
+    links = links.union(confirm(rest))
 
     copies = described.where("size > 0").select("set_a", "set_b", "size", F.col("doc").alias("b"))
     copies = copies.join(
         classes.select("set_a", "set_b", "size", F.col("doc").alias("a")), ["set_a", "set_b", "size"],
     ).where("a <> b").select("a", "b")
-    found = components(first.union(second).union(copies))
-    named = lambda c: F.when(F.col(c) != FIRST_ID, F.col(c))
+    found = components(links.union(copies))
     return (
         described.select("doc", "size").join(found.withColumnRenamed("node", "doc"), "doc", "left")
         .withColumn("component", F.coalesce("component", "doc"))
         .select(
-            named("doc").alias("doc_id"), F.col("size").alias("n_shingles"), named("component").alias("component_id"),
+            tx.doc_id(), F.col("size").alias("n_shingles"), tx.doc_id("component", "component_id"),
             (F.col("doc") == F.col("component")).alias("kept"),
         )
     )

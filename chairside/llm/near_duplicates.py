@@ -36,6 +36,7 @@ BAND_ROWS = 4
 SKETCH_BITS = 4
 MISS = 1e-3
 HUBS = 8
+FILTER_BITS = 25
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -151,12 +152,25 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _texts_of(texts: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """The texts that a side of the pairs needs; a bitmap of their ids keeps most others out of the shuffle."""
+    marks = tx.bitmap(pairs.select(F.xxhash64(side).alias("id")), "id", FILTER_BITS)
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(tx.marked(marks.value, batch.column("id").to_numpy().view(np.uint64)))).select([0, 1])
+
+    return texts.select(F.col("doc").alias(side), F.col("text").alias(f"text_{side}"), F.xxhash64("doc").alias("id")).mapInArrow(
+        needed, f"{side} long, text_{side} string",
+    )
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    one = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
+    pairs = pairs.checkpoint()
     return (
-        pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
-        .mapInArrow(lambda batches: _verify(batches, width, percent), "a long, b long")
+        pairs.join(_texts_of(texts, pairs, "a"), "a").join(_texts_of(texts, pairs, "b"), "b")
+        .select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: _verify(batches, width, percent), "a long, b long")
+        .checkpoint()
     )
 
 
@@ -195,7 +209,7 @@ def near_duplicate_groups(
     members = members.select("band", F.struct("doc", "size", "sketch").alias("x"))
     plausible = _plausible(percent / 100, miss)
     pair = (F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-    confirm = lambda met: _confirm(met.where(plausible).select(*pair).distinct(), keyed, width, percent).checkpoint()
+    confirm = lambda met: _confirm(met.where(plausible).select(*pair).distinct(), keyed, width, percent)
     links = confirm(members.join(hubs.where("rank = 1"), "band").where("x.doc <> y.doc"))
 
     parts = labels(links).checkpoint()
@@ -206,7 +220,7 @@ def near_duplicate_groups(
     links = links.union(confirm(more.where("part <> other")))
 
     parts = labels(links).checkpoint()
-    grouped = part_of(members, "x", "part").checkpoint()
+    grouped = part_of(members, "x", "part")
     largest = (
         grouped.groupBy("band", "part").agg(F.count("*").alias("n"))
         .groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,17 +65,20 @@ def round_half_up(c, scale: int, precision: int) -> Column:
 
 
 def exact_mean(total, count, scale: int, precision: int) -> Column:
-    """sum / count in exact decimals, rounded half up; null when count is 0."""
-    total = col_or(total).cast(DecimalType(38, 0)) if scale >= 0 else col_or(total)
-    q = col_or(total).cast(DecimalType(38, 8)) / F.nullif(col_or(count), F.lit(0))
-    return round_half_up(q, scale, precision)
+    """total / count, rounded half up once, in whole numbers; null when count is 0.
+
+    ``total`` is a whole number or has at most ``scale`` decimals.
+    """
+    total, count = col_or(total), F.nullif(col_or(count), F.lit(0)).cast(DecimalType(18, 0))
+    units = (F.abs(total).cast(DecimalType(26, 2)) * F.lit(2 * 10**scale)).cast(DecimalType(36, 0))
+    rounded = F.call_function("div", units + count, count * F.lit(2))
+    signed = F.when(total < 0, -rounded).otherwise(rounded)
+    return (signed.cast(DecimalType(20, 0)) * F.lit(Decimal(1).scaleb(-scale))).cast(DecimalType(precision, scale))
 
 
 def decimal_mean(total, count, scale: int, precision: int) -> Column:
     """Mean of a decimal(…,2) money sum, rounded half up."""
-    q = col_or(total).cast(DecimalType(30, 2)) / F.nullif(col_or(count), F.lit(0)).cast(
-        DecimalType(20, 0))
-    return round_half_up(q, scale, precision)
+    return exact_mean(total, count, scale, precision)
 
 
 def contains_ci(term: str, *cols, fold_accents: bool = False) -> Column:

@@ -22,9 +22,12 @@ def js_trim(c) -> Column:
     return F.regexp_replace(col_or(c), rf"^{JS_SPACE}+|{JS_SPACE}+\z", "")
 
 
-def route(api: DataFrame, method: str, pattern: str) -> DataFrame:
-    """Requests of one method whose path matches ``pattern`` in full."""
-    return api.filter((F.col("method") == method) & F.col("path").rlike(pattern))
+def route(t, method: str, pattern: str) -> DataFrame:
+    """Logged requests of one method whose path matches ``pattern`` in full, without copies.
+
+    The filter comes first, so only matching requests are shuffled to find copies.
+    """
+    return t.where("api_requests", (F.col("method") == method) & F.col("path").rlike(pattern))
 
 
 def path_part(pattern: str, group: int = 1) -> Column:
@@ -45,7 +48,15 @@ def query_param(name: str, query="query") -> Column:
 
 
 def body_variant(body="body") -> Column:
-    return F.try_parse_json(col_or(body))
+    """The body as a variant if its whole text is one JSON value, else null.
+
+    The parser stops after the first value. Text behind it cannot close both a
+    list and an object, so the body is read inside each.
+    """
+    body = col_or(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -18,11 +18,17 @@ def latest_versions(feed: DataFrame, key: str, order: str,
     cols = feed.columns
     aggs = [F.max_by(F.struct(*cols), F.col(order)).alias("_row")]
     if count_as:
-        aggs.append(F.count_distinct(F.col(order)).alias(count_as))
+        aggs.append(F.size(F.collect_set(order)).cast("bigint").alias(count_as))
     out = feed.groupBy(key).agg(*aggs).select("_row.*", *([count_as] if count_as else []))
     return out
 
 
+def latest_columns(feed: DataFrame, key: str, order: str) -> DataFrame:
+    """As ``latest_versions``, each column on its own, so that columns nobody reads are never scanned."""
+    rest = [c for c in feed.columns if c not in (key, order)]
+    return feed.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in rest], F.max(order).alias(order)).select(feed.columns)
+
+
 def upsert_versions(snapshot: DataFrame, appended: DataFrame, key: str, order: str) -> DataFrame:
     """Apply appended feed rows to a snapshot: a row replaces the stored one only if newer."""
     cols = snapshot.columns

@@ -18,8 +18,8 @@ def _category_names(t) -> DataFrame:
         F.col("id").alias("category_id"), F.col("name").alias("category_name"))
 
 
-def service_catalog(spark: SparkSession, source, category_id=None, is_active=True,
-                    search: str | None = "CUT") -> DataFrame:
+def service_catalog(spark: SparkSession, source, category_id=None, is_active=None,
+                    search: str | None = None) -> DataFrame:
     """Filterable, searchable service catalog with category names.
 
     Services whose category is null or unknown stay, with a null category
@@ -135,7 +135,7 @@ def service_lookups(spark: SparkSession, source) -> DataFrame:
     """Answer the service-detail requests of the API log: the named service, or not found."""
     t = tables(spark, source)
     pattern = r"^/api/services/([0-9]+)\z"
-    reqs = route(t.api_requests, "GET", pattern).select(
+    reqs = route(t, "GET", pattern).select(
         "request_id", digits_to_long(path_part(pattern)).alias("service_id"))
     services = t.catalog("services").select(
         F.col("id").alias("service_id"), "name", "price", "duration", "is_active", "category_id",
@@ -158,8 +158,8 @@ LEFT JOIN service_categories c ON c.id = s.category_id
 """
 
 
-def product_search(spark: SparkSession, source, is_active=True,
-                   search: str | None = "SERUM") -> DataFrame:
+def product_search(spark: SparkSession, source, is_active=None,
+                   search: str | None = None) -> DataFrame:
     """Filterable, searchable retail product list (name, description or brand)."""
     t = tables(spark, source)
     p = t.clean("products")
@@ -191,7 +191,7 @@ SELECT id, name, stock, min_stock FROM products WHERE is_active = true AND stock
 
 
 def voucher_search(spark: SparkSession, source, is_active=None,
-                   search: str | None = "hemat") -> DataFrame:
+                   search: str | None = None) -> DataFrame:
     """Filterable, searchable voucher list (code or description)."""
     t = tables(spark, source)
     v = t.clean("vouchers")
@@ -210,7 +210,7 @@ WHERE contains(lower(code), 'hemat') OR contains(lower(description), 'hemat')
 """
 
 
-def user_directory(spark: SparkSession, source, role: str | None = "stylist") -> DataFrame:
+def user_directory(spark: SparkSession, source, role: str | None = None) -> DataFrame:
     """Account list with email, role, active flag and creation time, optionally for one role."""
     t = tables(spark, source)
     u = t.clean("users")

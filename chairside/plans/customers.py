@@ -86,7 +86,7 @@ def bookings_and_spend(t) -> DataFrame:
         F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY_SUM).alias("total_spent"))
 
 
-def customer_directory(spark: SparkSession, source, search: str | None = "EXAMPLE.NET") -> DataFrame:
+def customer_directory(spark: SparkSession, source, search: str | None = None) -> DataFrame:
     """Searchable customer list: contact, active flag, distinct bookings and spend."""
     t = tables(spark, source)
     users = t.clean("users").select(F.col("id").alias("user_id"), "name", "email", "phone",

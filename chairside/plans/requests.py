@@ -57,6 +57,7 @@ MSG_DURATION = "Duration must be at least 1 minute"
 
 STATUS_TARGETS = ("pending", "confirmed", "completed", "cancelled")
 GENDERS = ("male", "female", "other")
+MAX_MINUTES = 2**31 - 1
 DEFAULT_CANCEL_REASON = "Cancelled by customer"
 
 
@@ -103,7 +104,7 @@ def booking_rules(v: Column) -> list[tuple[str, Column, str]]:
 
 
 def booking_requests(t) -> DataFrame:
-    return route(t.api_requests, "POST", BOOKINGS_PATH)
+    return route(t, "POST", BOOKINGS_PATH)
 
 
 def parsed_booking_requests(t) -> DataFrame:
@@ -166,7 +167,7 @@ def signup_rules(v: Column) -> list[tuple[str, Column, str]]:
 
 
 def signup_requests(t) -> DataFrame:
-    return route(t.api_requests, "POST", REGISTER_PATH)
+    return route(t, "POST", REGISTER_PATH)
 
 
 def signup_failures(t) -> DataFrame:
@@ -194,13 +195,12 @@ def service_rules(v: Column) -> list[tuple[str, Column, str]]:
         ("category_id", f["category_id"].isNull(), MSG_CATEGORY),
         ("name", ~F.coalesce(F.length(js_trim(f["name"])) > 0, F.lit(False)), MSG_SERVICE_NAME),
         ("price", ~F.coalesce(f["price"] >= 0, F.lit(False)), MSG_PRICE),
-        ("duration", ~F.coalesce(f["duration"] >= 1, F.lit(False)), MSG_DURATION),
+        ("duration", ~F.coalesce(f["duration"].between(1, MAX_MINUTES), F.lit(False)), MSG_DURATION),
     ]
 
 
 def service_write_requests(t) -> DataFrame:
-    api = t.api_requests
-    return api.filter(((F.col("method") == "POST") & F.col("path").rlike(SERVICES_PATH))
+    return t.where("api_requests", ((F.col("method") == "POST") & F.col("path").rlike(SERVICES_PATH))
                       | ((F.col("method") == "PUT") & F.col("path").rlike(SERVICE_ID_PATH)))
 
 
@@ -320,9 +320,14 @@ def _fold_accept(cands: DataFrame) -> DataFrame:
 
     The requests of one stylist-day are sorted and folded with ``aggregate``:
     the accumulator holds the accepted intervals, and a request is accepted
-    unless ``exists`` finds an overlap.  A stylist-day holds at most a day's
-    requests for one person, so the collected group stays small.
+    unless ``exists`` finds an overlap.  Of requests for the same interval only
+    the first can be accepted, so an aggregate keeps that one; a day has a
+    limited number of intervals, which bounds the collected group.
     """
+    empty = F.when(F.col("end") <= F.col("start"), F.col("request_id"))
+    cands = cands.groupBy("stylist_id", "booking_date", "start", "end", empty.alias("_own")).agg(
+        F.min(F.struct("ts", "request_id")).alias("_first")).select(
+        "stylist_id", "booking_date", "start", "end", "_first.*")
     item = F.struct(F.col("ts"), F.col("request_id"), F.col("start"), F.col("end"))
     groups = cands.groupBy("stylist_id", "booking_date").agg(
         F.sort_array(F.collect_list(item)).alias("reqs"))
@@ -363,9 +368,9 @@ def admitted_rows(t, verdicts: DataFrame, new_profiles: DataFrame | None = None
                   ) -> tuple[DataFrame, DataFrame]:
     """(new pending bookings, their priced lines) for accepted requests.
 
-    Booking ids are max(bookings.id) + request_id and line ids
-    max(booking_services.id) + request_id * 1000 + position, so a rerun over
-    the same log produces the same rows.  ``new_profiles`` (user_id, id)
+    Booking ids are max(bookings.id) + request_id; line ids count on from
+    max(booking_services.id) in order of request and basket position. A rerun
+    over the same log produces the same rows.  ``new_profiles`` (user_id, id)
     supplies the profile of requesters that had none.
     """
     acc = verdicts.filter(F.col("verdict") == "accepted")
@@ -389,8 +394,10 @@ def admitted_rows(t, verdicts: DataFrame, new_profiles: DataFrame | None = None
         .agg(F.min("pos").alias("pos"))
     active = t.catalog("services").filter(truthy("is_active")).select(
         F.col("id").alias("service_id"), "price")
-    lines = firsts.join(active, "service_id").crossJoin(top_l).select(
-        (F.col("_tl") + F.col("request_id") * 1000 + F.col("pos")).alias("id"),
+    from chairside.operators.paging import positions_within
+    matched = positions_within(firsts.join(active, "service_id"), [], [F.col("request_id"), F.col("pos")], "_line")
+    lines = matched.crossJoin(top_l).select(
+        (F.col("_tl") + F.col("_line")).alias("id"),
         (F.col("_tb") + F.col("request_id")).alias("booking_id"), "service_id", "price",
         F.col("ts").alias("created_at"))
     return bookings, lines
@@ -400,7 +407,7 @@ def admitted_rows(t, verdicts: DataFrame, new_profiles: DataFrame | None = None
 def status_change_verdicts(t) -> DataFrame:
     """Verdict and completion points of each admin status change request."""
     v = body_variant("body")
-    reqs = route(t.api_requests, "PUT", STATUS_PATH)
+    reqs = route(t, "PUT", STATUS_PATH)
     target = string_field(v, "status")
     x = reqs.select("request_id", "ts", digits_to_long(path_part(STATUS_PATH)).alias("booking_id"),
                     F.when(is_object(v), target).alias("target"),
@@ -469,7 +476,7 @@ def cancellation_verdicts(t) -> DataFrame:
     is one ``min_by`` per booking rather than a sequential scan.
     """
     v = body_variant("body")
-    reqs = route(t.api_requests, "PUT", CANCEL_PATH)
+    reqs = route(t, "PUT", CANCEL_PATH)
     x = reqs.select("request_id", "ts", "user_id",
                     digits_to_long(path_part(CANCEL_PATH)).alias("booking_id"),
                     string_field(v, "cancellation_reason").alias("_reason"))
@@ -590,7 +597,7 @@ def _text_value(v: Column, key: str) -> Column:
 def profile_edits(t) -> DataFrame:
     """The latest valid profile edit per user, with typed fields."""
     v = body_variant("body")
-    reqs = route(t.api_requests, "PUT", PROFILE_PATH).filter(F.col("user_id").isNotNull())
+    reqs = route(t, "PUT", PROFILE_PATH).filter(F.col("user_id").isNotNull())
     dob_t = field_type(v, "date_of_birth")
     dob = string_field(v, "date_of_birth")
     dob_date = F.when(dob.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(dob, "yyyy-MM-dd"))
@@ -655,7 +662,6 @@ def profiles_after_edits(t, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
 def service_changes(t) -> DataFrame:
     """The admin service requests, typed: action, target id and new field values."""
     v = body_variant("body")
-    api = t.api_requests
     m, p = F.col("method"), F.col("path")
     action = (F.when((m == "POST") & p.rlike(SERVICES_PATH), "create")
               .when((m == "PUT") & p.rlike(SERVICE_ID_PATH), "update")
@@ -663,7 +669,7 @@ def service_changes(t) -> DataFrame:
               .when((m == "DELETE") & p.rlike(SERVICE_ID_PATH), "delete"))
     target = F.coalesce(digits_to_long(F.regexp_extract(p, SERVICE_ID_PATH, 1)),
                         digits_to_long(F.regexp_extract(p, TOGGLE_PATH, 1)))
-    x = api.withColumn("action", action).filter(F.col("action").isNotNull())
+    x = t.where("api_requests", action.isNotNull()).withColumn("action", action)
     failures = (_failures(x.filter(F.col("action").isin("create", "update")),
                           service_rules(F.col("_v")))
                 .select("request_id").distinct().withColumn("_invalid", F.lit(True)))
@@ -672,7 +678,7 @@ def service_changes(t) -> DataFrame:
     x = x.select("request_id", "ts", "action", target.alias("target"),
                  f["name"].alias("name"), _text_value(v, "description").alias("description"),
                  F.col("body"), f["category_id"].alias("category_id"),
-                 f["duration"].cast("int").alias("duration"),
+                 f["duration"].try_cast("int").alias("duration"),
                  f["price"].alias("_price_d"),
                  F.when(is_active_t == "BOOLEAN", F.try_variant_get(v, "$.is_active", "boolean"))
                  .alias("is_active"), is_active_t.alias("_active_t"))

@@ -158,8 +158,8 @@ GROUP BY 1
 """
 
 
-def transaction_search(spark: SparkSession, source, payment_status="paid",
-                       payment_method="transfer", start_date=RANGE_START, end_date=RANGE_END,
+def transaction_search(spark: SparkSession, source, payment_status=None,
+                       payment_method=None, start_date=None, end_date=None,
                        search: str | None = None) -> DataFrame:
     """Filterable, searchable payment list with booking code and customer name.
 

@@ -166,7 +166,7 @@ FROM stylists st LEFT JOIN agg ON agg.stylist_id = st.id
 
 
 def stylist_directory(spark: SparkSession, source, is_available=None,
-                      search: str | None = "hair") -> DataFrame:
+                      search: str | None = None) -> DataFrame:
     """Searchable stylist list with email, active flag, distinct bookings and the
     mean rating of all reviews on their bookings (0 if none)."""
     t = tables(spark, source)
@@ -309,8 +309,8 @@ def parse_image_list(c) -> F.Column:
                   F.try_variant_get(v, "$", "array<string>"))
 
 
-def review_search(spark: SparkSession, source, stylist_id=None, rating=None, is_visible=True,
-                  search: str | None = "BERSIH") -> DataFrame:
+def review_search(spark: SparkSession, source, stylist_id=None, rating=None, is_visible=None,
+                  search: str | None = None) -> DataFrame:
     """Searchable review list with booking code, customer and stylist names and image lists."""
     t = tables(spark, source)
     r = t.clean("reviews")

@@ -86,11 +86,13 @@ def voucher_verdicts(t, inclusive_end: bool = False) -> DataFrame:
         "min_purchase", "max_usage", "usage_count", "per_customer_limit", "discount_type",
         "discount_value", "max_discount")
     a = p.join(owners, "booking_id", "left").join(v, "code", "left")
-    known = a.filter(F.col("voucher_id").isNotNull())
+    # An attempt whose booking or customer is unknown has no earlier attempts.
+    counted = F.col("voucher_id").isNotNull() & F.col("customer_id").isNotNull()
+    known = a.filter(counted)
     numbered = positions_within(known, ["customer_id", "voucher_id"],
                                 [F.col("created_at").asc(), F.col("transaction_id").asc()],
                                 position="_nth")
-    a = a.filter(F.col("voucher_id").isNull()).withColumn("_nth", F.lit(None).cast("int")) \
+    a = a.filter(~counted).withColumn("_nth", F.lit(None).cast("int")) \
         .unionByName(numbered)
     ts = F.col("created_at")
     limit = F.col("per_customer_limit")

@@ -139,8 +139,8 @@ class Tables:
     def payments(self) -> DataFrame:
         """Current state of every payment: its row with the greatest updated_at."""
         if "payments_current" not in self._derived:
-            from chairside.operators.versions import latest_versions
-            self._derived["payments_current"] = latest_versions(
+            from chairside.operators.versions import latest_columns
+            self._derived["payments_current"] = latest_columns(
                 self.raw("payments"), key="id", order="updated_at")
         return self._derived["payments_current"]
 
@@ -184,6 +184,8 @@ def tables(spark: SparkSession, source) -> Tables:
     """
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Of a key that a JSON body repeats, the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):

@@ -16,9 +16,9 @@ def read_stream(spark: SparkSession, source, name: str, folder: str | None = Non
                 files_per_trigger: int | None = None) -> DataFrame:
     """A table as a file stream with its declared schema.
 
-    By default the stream reads ``<source>/<name>.parquet``; ``folder``
-    streams every file of a folder instead (new files arrive as new
-    micro-batches).
+    By default the stream reads ``<source>/<name>.parquet``, which may be one
+    file or a folder of files; ``folder`` streams every file of another folder
+    instead.  New files arrive as new micro-batches.  A missing table fails.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
@@ -26,6 +26,12 @@ def read_stream(spark: SparkSession, source, name: str, folder: str | None = Non
     if folder is not None:
         return reader.parquet(folder)
     root = source.root if isinstance(source, Tables) else str(source)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    fs, stored = _fs(spark, path)
+    if fs.getFileStatus(stored).isDirectory():
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 

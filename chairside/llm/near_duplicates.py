@@ -13,18 +13,22 @@ Jaccard similarity of their sets reaches a threshold.
 
 A large bucket is never paired with itself.  First, each member meets the
 bucket's hub, the member that shares most buckets with others (a copy with few
-edits).  What this leaves unconnected meets seven more hubs.  Only members that
-are still outside the bucket's largest part then meet the members of all other
-parts, so no link that could join two groups is left out.
+edits).  What this leaves unconnected meets seven more hubs.  In buckets with more
+members than that, those still outside the largest part then meet the members of
+all other parts, so no link that could join two groups is left out.  These are
+many pairs of similar texts, so they are compared in blocks, on 2048 hashes, which
+tell a similarity just below the threshold from one above it.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +38,17 @@ from chairside.llm.graph import components, labels
 HASHES = 128
 BAND_ROWS = 4
 SKETCH_BITS = 4
-MISS = 1e-3
+MISS = 1e-5
 HUBS = 8
+FINE_HASHES = 2048
+FINE_BATCH = 256
+FINE_ROWS = 1000
+BLOCK = 128
 FILTER_BITS = 25
 
 _random = np.random.default_rng(20240229)
-_FACTORS = _random.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
+_FACTORS = _random.integers(0, 2**31, FINE_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 2**32, FINE_HASHES, dtype=np.uint32)
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,11 +73,11 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return value[new], np.searchsorted(row[new], np.arange(len(n) + 1))
 
 
-def _signatures(value: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _signatures(value: np.ndarray, first: np.ndarray, hashes: int = HASHES) -> np.ndarray:
     """The minimum of each hash function over each row's shingles; rows must not be empty."""
     folded = (value >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(first) - 1, HASHES), np.uint32)
-    for k in range(HASHES):
+    out = np.empty((len(first) - 1, hashes), np.uint32)
+    for k in range(hashes):
         out[:, k] = np.minimum.reduceat(folded * _FACTORS[k] + _SHIFTS[k], first[:-1])
     return out
 
@@ -106,30 +114,31 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 @lru_cache
-def _least_agreements(threshold: float, miss: float) -> tuple[int, ...]:
-    """For 16, 32, ... compared hashes, the fewest agreements at which a pair stays.
+def _least_agreements(threshold: float, miss: float, hashes: int, batch: int, bits: int) -> tuple[int, ...]:
+    """After each batch of compared hashes, the fewest agreements at which a pair stays.
 
     The posterior of the similarity (uniform before the first comparison) must
-    leave at least ``miss`` for similarities from the threshold on.
+    leave at least ``miss`` for similarities from the threshold on.  Of each hash
+    only some bits are compared, so others may agree by chance.
     """
     similarity = (np.arange(20_000) + 0.5) / 20_000
-    agree = similarity + (1 - similarity) / 2**SKETCH_BITS
-    least = []
-    for n in range(16, HASHES + 1, 16):
-        for m in range(n + 1):
-            density = m * np.log(agree) + (n - m) * np.log1p(-agree)
-            density = np.exp(density - density.max())
-            if density[similarity >= threshold].sum() >= miss * density.sum():
-                least.append(m)
-                break
-    return tuple(least)
+    agree = similarity + (1 - similarity) / 2**bits
+
+    def stays(n: int, m: int) -> bool:
+        density = m * np.log(agree) + (n - m) * np.log1p(-agree)
+        density = np.exp(density - density.max())
+        return bool(density[similarity >= threshold].sum() >= miss * density.sum())
+
+    return tuple(
+        bisect_left(range(n), True, key=lambda m: stays(n, m)) for n in range(batch, hashes + 1, batch)
+    )
 
 
 def _plausible(threshold: float, miss: float) -> Column:
     """Whether sizes and sketches of ``x`` and ``y`` allow the threshold, batch by batch."""
     fits = (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * threshold)
     differing = F.lit(0)
-    for k, least in enumerate(_least_agreements(threshold, miss)):
+    for k, least in enumerate(_least_agreements(threshold, miss, HASHES, 16, SKETCH_BITS)):
         apart = F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])
         apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 2))
         apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(0x1111111111111111))
@@ -138,14 +147,80 @@ def _plausible(threshold: float, miss: float) -> Column:
     return fits
 
 
+def _listed(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The first two columns of rows whose hashed ``id`` a bitmap marks."""
+    for batch in batches:
+        yield batch.filter(pa.array(tx.marked(marks.value, batch.column("id").to_numpy().view(np.uint64)))).select([0, 1])
+
+
+def _fine(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One byte of each of many minimum hashes, for texts with shingles."""
+    for batch in tx.slices(batches, "text", 1 << 20):
+        value, first = shingles(batch.column("text"), width)
+        full = np.flatnonzero(np.diff(first))
+        starts = np.append(first[full], first[-1])
+        for lo in range(0, len(full), FINE_ROWS):
+            rows = full[lo : lo + FINE_ROWS]
+            at = starts[lo : lo + len(rows) + 1]
+            mixed = _signatures(value[at[0] : at[-1]], at - at[0], FINE_HASHES)
+            mixed ^= mixed >> np.uint32(15)
+            mixed *= np.uint32(0x9E3779B1)
+            marks = (mixed >> np.uint32(24)).astype(np.uint8)
+            yield pa.record_batch({"doc": batch.column("doc").take(pa.array(rows)), "marks": pa.array([m.tobytes() for m in marks], pa.binary())})
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], least: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    """The pairs between two blocks that stay after all batches of hashes."""
+    for batch in batches:
+        for main, *sides in zip(*(batch.column(c) for c in ("main", "xs", "ys"))):
+            (doc, part, x), (to, other, y) = (
+                (side.values.field("doc").to_numpy(), side.values.field("part").to_numpy(),
+                 np.frombuffer(b"".join(side.values.field("marks").to_pylist()), np.uint8).reshape(-1, FINE_HASHES))
+                for side in sides
+            )
+            i, j = np.nonzero(
+                (part[:, None] != other) & ((other == main.as_py()) | (doc[:, None] < to))
+            )
+            agreed = np.zeros(len(i), np.int64)
+            for k, fewest in enumerate(least):
+                here = slice(k * FINE_BATCH, (k + 1) * FINE_BATCH)
+                agreed += np.count_nonzero(x[i, here] == y[j, here], axis=1)
+                stays = agreed >= fewest
+                i, j, agreed = i[stays], j[stays], agreed[stays]
+            yield pa.record_batch({"a": np.minimum(doc[i], to[j]), "b": np.maximum(doc[i], to[j])})
+
+
+def _outside_pairs(crowds: DataFrame, texts: DataFrame, width: int, threshold: float, miss: float) -> DataFrame:
+    """Plausible pairs of each crowd (``main``, ``part``, ``doc``) between members outside its main part and other parts."""
+    crowds = crowds.checkpoint()
+    listed = tx.bitmap(crowds.select(F.xxhash64("doc").alias("id")), "id", FILTER_BITS)
+    fine = texts.select("doc", "text", F.xxhash64("doc").alias("id")).mapInArrow(
+        lambda batches: _fine(_listed(batches, listed), width), "doc long, marks binary",
+    )
+    blocks = crowds.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = (
+        crowds.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks")).drop("blocks")
+        .join(fine, "doc").checkpoint()
+    )
+    gathered = lambda rows, name: rows.groupBy("main", "block").agg(
+        F.collect_list(F.struct("doc", "part", "marks")).alias(name),
+    ).drop("block")
+    least = _least_agreements(threshold, miss, FINE_HASHES, FINE_BATCH, 8)
+    return (
+        gathered(dealt.where("part <> main"), "xs").join(gathered(dealt, "ys"), "main")
+        .mapInArrow(lambda batches: _compare_blocks(batches, least), "a long, b long")
+    )
+
+
 def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs whose full shingle sets reach the threshold."""
+    """The pairs whose full shingle sets reach the threshold; a text in many pairs is cut into shingles once a batch."""
     for batch in tx.slices(tx.slices(batches, "text_a"), "text_b"):
-        (left, at), (right, to) = (shingles(batch.column(c), width) for c in ("text_a", "text_b"))
+        texts = pa.concat_arrays([batch.column("text_a"), batch.column("text_b")]).dictionary_encode()
+        value, first = shingles(texts.dictionary, width)
+        left, right = texts.indices.to_numpy().reshape(2, -1)
         linked = []
-        for i in range(batch.num_rows):
-            a, b = left[at[i] : at[i + 1]], right[to[i] : to[i + 1]]
-            both = np.concatenate([a, b])
+        for i, j in zip(left, right):
+            both = np.concatenate([value[first[i] : first[i + 1]], value[first[j] : first[j + 1]]])
             both.sort(kind="stable")
             shared = int((both[1:] == both[:-1]).sum())
             linked.append(100 * shared >= percent * (len(both) - shared))
@@ -155,13 +230,8 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
 def _texts_of(texts: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
     """The texts that a side of the pairs needs; a bitmap of their ids keeps most others out of the shuffle."""
     marks = tx.bitmap(pairs.select(F.xxhash64(side).alias("id")), "id", FILTER_BITS)
-
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(tx.marked(marks.value, batch.column("id").to_numpy().view(np.uint64)))).select([0, 1])
-
     return texts.select(F.col("doc").alias(side), F.col("text").alias(f"text_{side}"), F.xxhash64("doc").alias("id")).mapInArrow(
-        needed, f"{side} long, text_{side} string",
+        lambda batches: _listed(batches, marks), f"{side} long, text_{side} string",
     )
 
 
@@ -206,7 +276,7 @@ def near_duplicate_groups(
         members.join(reach, "doc").withColumn("rank", F.row_number().over(first_hubs)).where(F.col("rank") <= HUBS)
         .select("band", "rank", F.struct("doc", "size", "sketch").alias("y")).checkpoint()
     )
-    members = members.select("band", F.struct("doc", "size", "sketch").alias("x"))
+    members = members.select("band", "n", F.struct("doc", "size", "sketch").alias("x"))
     plausible = _plausible(percent / 100, miss)
     pair = (F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
     confirm = lambda met: _confirm(met.where(plausible).select(*pair).distinct(), keyed, width, percent)
@@ -220,16 +290,15 @@ def near_duplicate_groups(
     links = links.union(confirm(more.where("part <> other")))
 
     parts = labels(links).checkpoint()
-    grouped = part_of(members, "x", "part")
+    grouped = part_of(members.where(F.col("n") > HUBS + 1), "x", "part").select("band", "part", "x.doc")
     largest = (
         grouped.groupBy("band", "part").agg(F.count("*").alias("n"))
         .groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
         .where("parts > 1").select("band", "main")
     )
-    rest = grouped.join(largest, "band")
-    others = rest.select("band", F.col("part").alias("other"), F.col("x").alias("y"))
-    rest = rest.where("part <> main").join(others, "band").where("part <> other and (other = main or x.doc < y.doc)")
-    links = links.union(confirm(rest))
+    crowds = grouped.join(largest, "band").select("main", "part", "doc").distinct()
+    outside = _outside_pairs(crowds, keyed, width, percent / 100, miss)
+    links = links.union(_confirm(outside.distinct(), keyed, width, percent))
 
     copies = described.where("size > 0").select("set_a", "set_b", "size", F.col("doc").alias("b"))
     copies = copies.join(

@@ -50,6 +50,19 @@ def test_matches_all_pairs(spark):
         assert sorted(map(tuple, found)) == brute_force(rows, width, 80)
 
 
+def test_heavily_edited_copies_of_one_text(spark):
+    rng = random.Random(5)
+    base = syllables(rng, 100, 400)
+    rows = []
+    for i in range(280):
+        copy = list(base) if i % 7 or not i else rows[i - 1][1].split()
+        for at in rng.sample(range(100), rng.choice([1, 4, 9, 14])):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    found = near_duplicate_groups(documents(spark, rows), 2).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, 2, 80)
+
+
 def test_repeated_and_null_ids(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, None), (4, None)]
     found = near_duplicate_groups(documents(spark, rows)).collect()

@@ -15,8 +15,9 @@ each suffix in its place, without naming groups anew and sorting those again.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,28 +37,30 @@ _CODES = tx.mix(np.arange(256, dtype=np.uint64))
 def suffix_array(text: bytes) -> list[int]:
     """The starts of all suffixes in sorted order."""
     n = len(text)
-    smaller, prefix = [n] * (n + 1), [b""] * n
+    smaller, prefix = [n] * (n + 1), [b""] * (n + 1)
+    before: list[list[int]] = [[] for _ in range(n + 1)]
     for i in range(n - 1, -1, -1):
         j = i + 1
-        while j < n and text[i:j] < prefix[j]:
+        word = text[i:j]
+        while word < (following := prefix[j]):
+            word += following
             j = smaller[j]
-        smaller[i], prefix[i] = j, text[i:j]
-    members: dict[bytes, int] = {}
-    for word in prefix:
-        members[word] = members.get(word, 0) + 1
-    free, total = {}, 0
-    for word in sorted(members):
-        free[word] = total
-        total += members[word]
-    before: list[list[int]] = [[] for _ in range(n + 1)]
-    for i in range(n):
-        before[smaller[i]].append(i)
-    order = [0] * n
-    for k in range(-1, n):
-        for i in before[order[k] if k >= 0 else n]:
-            order[free[prefix[i]]] = i
-            free[prefix[i]] += 1
-    return order
+        smaller[i], prefix[i] = j, word
+        before[j].append(i)
+    prefix.pop()
+    members = Counter(prefix)
+    words = sorted(members)
+    number = dict(zip(words, range(len(words))))
+    group = [number[word] for word in prefix]
+    free = list(accumulate((members[word] for word in words), initial=1))
+    order = [n] + [0] * n
+    for follower in order:
+        for i in before[follower]:
+            name = group[i]
+            place = free[name]
+            order[place] = i
+            free[name] = place + 1
+    return order[1:]
 
 
 def _anchored(batch: pa.RecordBatch, length: int, gram: int) -> tuple:

@@ -195,3 +195,45 @@ def outbox_into(spark: SparkSession, source, dest: str | None = None, as_of=None
     from chairside.plans.params import REPORT_DAY
     msgs = notification_outbox(spark, source, as_of or REPORT_DAY)
     return publish(spark, _dest(spark, dest, "outbox"), {"outbox": msgs})
+
+
+def refunds_into(spark: SparkSession, source, dest: str | None = None) -> str:
+    """Write the loyalty ledger with one negative 'adjustment' for each refunded
+    payment, and customers with the balance that it leaves them.
+
+    Both are derived from the payment feed, so a rerun takes nothing back twice."""
+    from chairside.plans import loyalty
+    t = tables(spark, source)
+    earned = loyalty.payment_loyalty_ledger(spark, t).select("transaction_id", "customer_id", "points", "type")
+    back = loyalty.refunded_entries(t).select(
+        "transaction_id", "customer_id", (-F.col("points")).alias("points"), F.lit("adjustment").alias("type"))
+    lost = loyalty.take_back_refunded_points(spark, t).select("customer_id", F.col("balance").alias("_left"))
+    left = loyalty.loyalty_balances(spark, t).join(lost, "customer_id", "left").select(
+        F.col("customer_id").alias("id"), F.coalesce("_left", "balance").alias("_points"))
+    c = t.clean("customers").join(left, "id").withColumn("loyalty_points", F.col("_points"))
+    return publish(spark, _dest(spark, dest, "refunds"), {
+        "loyalty_ledger": earned.union(back), "customers": _shape(c, "customers")})
+
+
+def merged_profiles_into(spark: SparkSession, source, dest: str | None = None) -> str:
+    """Write customers with one profile per user, and bookings and reviews that name it."""
+    from chairside.plans.customers import merged_profiles
+    t = tables(spark, source)
+    gone = merged_profiles(t)
+    gained = gone.groupBy(F.col("kept_id").alias("id")).agg(F.sum("points").alias("_gained"))
+    c = (t.clean("customers").join(gone.select(F.col("customer_id").alias("id")), "id", "left_anti").join(gained, "id", "left")
+         .withColumn("loyalty_points", F.when(F.col("_gained").isNull(), F.col("loyalty_points"))
+                     .otherwise(F.coalesce("loyalty_points", F.lit(0)) + F.col("_gained"))))
+    moved = lambda rows: rows.join(gone.select("customer_id", "kept_id"), "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("kept_id", "customer_id"))
+    return publish(spark, _dest(spark, dest, "merged-profiles"), {
+        "customers": _shape(c, "customers"), "bookings": _shape(moved(t.bookings), "bookings"),
+        "reviews": _shape(moved(t.clean("reviews")), "reviews")})
+
+
+def catalog_purge_into(spark: SparkSession, source, dest: str | None = None) -> str:
+    """Write the catalogs without inactive entries, and the booking lines and sales that are left."""
+    from chairside.plans.catalog import catalog_purge
+    marked = catalog_purge(tables(spark, source))
+    return publish(spark, _dest(spark, dest, "catalog-purge"), {
+        name: rows.filter(~F.col("gone")).drop("gone") for name, rows in marked.items()})

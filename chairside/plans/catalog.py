@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -222,3 +224,37 @@ def user_directory(spark: SparkSession, source, role: str | None = None) -> Data
 USER_DIRECTORY_SQL = """
 SELECT id, email, role, is_active, created_at FROM users WHERE role = 'stylist'
 """
+
+
+def catalog_purge(t) -> dict[str, DataFrame]:
+    """The catalog tables and what hangs on them, each row marked ``gone`` if it is to be deleted.
+
+    Inactive entries go, and with them the booking lines of services and the
+    sales of products.  Lines and sales of entries that were missing before stay.
+    """
+    inactive = F.coalesce(F.col("is_active") == F.lit(False), F.lit(False))
+    marked = {name: t.clean(name).distinct().withColumn("gone", inactive) for name in ("services", "products", "vouchers")}
+    for child, key, parent in (("booking_services", "service_id", "services"), ("product_sales", "product_id", "products")):
+        deleted = marked[parent].filter("gone").select(F.col("id").alias(key), F.lit(True).alias("gone")).distinct()
+        marked[child] = t.clean(child).join(deleted, key, "left").withColumn("gone", F.coalesce("gone", F.lit(False)))
+    return marked
+
+
+def purge_inactive_catalog(spark: SparkSession, source) -> DataFrame:
+    """How many rows deleting the inactive services, products and vouchers removes from each table."""
+    counts = [
+        rows.agg(F.count_if("gone").alias("rows_deleted"), F.count_if(~F.col("gone")).alias("rows_left"))
+        .select(F.lit(name).alias("table"), "rows_deleted", "rows_left")
+        for name, rows in catalog_purge(tables(spark, source)).items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+PURGE_INACTIVE_CATALOG_SQL = """
+WITH s AS (SELECT DISTINCT * FROM services), p AS (SELECT DISTINCT * FROM products), v AS (SELECT DISTINCT * FROM vouchers),
+rows AS (SELECT 'services' AS name, is_active IS FALSE AS gone FROM s UNION ALL SELECT 'products', is_active IS FALSE FROM p
+  UNION ALL SELECT 'vouchers', is_active IS FALSE FROM v
+  UNION ALL SELECT 'booking_services', service_id IN (SELECT id FROM s WHERE is_active IS FALSE) FROM (SELECT DISTINCT * FROM booking_services)
+  UNION ALL SELECT 'product_sales', product_id IN (SELECT id FROM p WHERE is_active IS FALSE) FROM (SELECT DISTINCT * FROM product_sales))
+SELECT name AS table, count(*) FILTER (gone) AS rows_deleted, count(*) FILTER (NOT gone) AS rows_left FROM rows GROUP BY name
+"""

@@ -172,3 +172,32 @@ def as_customer_rows(new_profiles: DataFrame) -> DataFrame:
     return new_profiles.select([
         (cols[f.name] if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in SCHEMAS["customers"].fields])
+
+
+def merged_profiles(t) -> DataFrame:
+    """``customer_id`` of each profile to remove, its points, and ``kept_id``, its user's first profile."""
+    first = t.clean("customers").groupBy("user_id").agg(F.min("id").alias("kept_id"))
+    return t.clean("customers").join(first, "user_id").filter(F.col("id") != F.col("kept_id")).select(
+        F.col("id").alias("customer_id"), "kept_id", F.coalesce("loyalty_points", F.lit(0)).cast("bigint").alias("points"))
+
+
+def merge_customer_profiles(spark: SparkSession, source) -> DataFrame:
+    """The profiles that go because their user has an earlier one, and what moves to that one."""
+    t = tables(spark, source)
+    gone = merged_profiles(t)
+    named = gone.select("customer_id")
+    visits = t.raw("bookings").select("id", "customer_id").join(named, "customer_id", "left_semi").distinct()
+    reviews = t.clean("reviews").join(named, "customer_id", "left_semi")
+    count = lambda rows, name: rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias(name))
+    return (gone.join(count(visits, "visits"), "customer_id", "left").join(count(reviews, "reviews"), "customer_id", "left")
+            .select("customer_id", "kept_id", F.coalesce("visits", F.lit(0)).cast("bigint").alias("bookings_moved"),
+                    F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews_moved"), F.col("points").alias("points_moved")))
+
+
+MERGE_CUSTOMER_PROFILES_SQL = """
+WITH c AS (SELECT id, coalesce(loyalty_points, 0)::BIGINT AS points, min(id) OVER (PARTITION BY user_id) AS kept_id
+  FROM customers WHERE user_id IS NOT NULL)
+SELECT c.id AS customer_id, c.kept_id, (SELECT count(DISTINCT b.id) FROM bookings b WHERE b.customer_id = c.id) AS bookings_moved,
+  (SELECT count(*) FROM reviews r WHERE r.customer_id = c.id) AS reviews_moved, c.points AS points_moved
+FROM c WHERE c.id <> c.kept_id
+"""

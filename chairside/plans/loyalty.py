@@ -112,3 +112,29 @@ SELECT customer_id, pos::INTEGER AS position, transaction_id, points, type, upda
 
 
 LOYALTY_BALANCES_SQL = _balances_sql()
+
+
+def refunded_entries(t) -> DataFrame:
+    """What payments that are now refunded had earned: ``transaction_id``, ``customer_id``, ``points``."""
+    refunded = t.payments.filter(F.col("payment_status") == "refunded").select(F.col("id").alias("transaction_id"))
+    return (payment_loyalty_ledger(t.spark, t).join(refunded, "transaction_id", "left_semi")
+            .groupBy("transaction_id", "customer_id").agg(F.sum("points").alias("points")))
+
+
+def take_back_refunded_points(spark: SparkSession, source) -> DataFrame:
+    """The points each customer loses for refunded payments, and the balance left, which may be negative."""
+    t = tables(spark, source)
+    lost = refunded_entries(t).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("points").cast("bigint").alias("points"))
+    held = loyalty_balances(spark, t).select("customer_id", F.col("balance").alias("held"))
+    return lost.join(held, "customer_id").select(
+        "customer_id", "payments", "points", (F.col("held") - F.col("points")).alias("balance"))
+
+
+TAKE_BACK_REFUNDED_POINTS_SQL = f"""
+WITH e AS ({PAYMENT_LOYALTY_LEDGER_SQL}), held AS ({LOYALTY_BALANCES_SQL}),
+r AS (SELECT id FROM payments GROUP BY id HAVING arg_max(payment_status, updated_at) = 'refunded')
+SELECT e.customer_id, count(DISTINCT e.transaction_id) AS payments, sum(e.points)::BIGINT AS points,
+  (any_value(held.balance) - sum(e.points))::BIGINT AS balance
+FROM e JOIN r ON r.id = e.transaction_id JOIN held ON held.customer_id = e.customer_id GROUP BY 1
+"""

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chairside.functions.columns import (
-    SECONDS_PER_DAY, occupying_filter, truthy, zero_if_null,
+    SECONDS_PER_DAY, occupying_filter, status_filter, truthy, zero_if_null,
 )
 from chairside.functions.requests import (
     array_items, body_variant, digits_to_long, field_type, has_key, int_or_digits, is_object,
     is_string, item_id, js_trim, number_or_numeric, path_part, route, string_field,
 )
+from chairside.operators.intervals import interval_bins
 from chairside.plans.common import first_profiles
 from chairside.sources.tables import tables
 
@@ -307,7 +308,6 @@ def admission_verdicts(t) -> DataFrame:
 
 def _stored_clashes(cands: DataFrame, stored: DataFrame) -> DataFrame:
     """request_id of candidates overlapping a stored booking, by binned equi-join."""
-    from chairside.operators.intervals import interval_bins
     c = cands.withColumn("_bin", F.explode(interval_bins(F.col("start"), F.col("end"))))
     s = stored.withColumn("_bin", F.explode(interval_bins(F.col("s"), F.col("e"))))
     hit = c.join(s, ["stylist_id", "booking_date", "_bin"]).filter(
@@ -842,3 +842,34 @@ SELECT t.request_id, coalesce(m.matched, 0)::INTEGER AS matched, m.price::DECIMA
   coalesce(m.matched, 0) > 0 AS quoted
 FROM t LEFT JOIN m ON m.request_id = t.request_id
 """
+
+
+# ------------------------------------------------------------ proposed times
+def check_proposed_times(spark: SparkSession, source) -> DataFrame:
+    """For each new-booking request that names a stylist, the stored bookings its time would clash with.
+
+    Only requests with a known service, a real date and time, and a stylist id
+    are checked.  A visit may run past midnight; back-to-back visits don't clash.
+    Visits meet in the half hours they share on one stylist's day.
+    """
+    t = tables(spark, source)
+    reqs = parsed_booking_requests(t).filter(
+        F.col("service_ids").isNotNull() & F.col("booking_date").isNotNull() & F.col("start").isNotNull()
+        & (F.col("sid") > 0))
+    visits = reqs.select("request_id", F.col("sid").alias("stylist_id"), "booking_date", "start").join(
+        _quote(t, reqs).select("request_id", "total_minutes"), "request_id").withColumn(
+        "end", F.col("start") + 60 * F.col("total_minutes"))
+    stored = t.where("bookings", F.col("stylist_id").isNotNull() & F.col("end_time").isNotNull()
+                     & status_filter("pending", "confirmed")).select(
+        "id", "stylist_id", "booking_date", F.col("booking_time").alias("s"),
+        F.when(F.col("end_time") <= F.col("booking_time"), F.col("end_time") + SECONDS_PER_DAY)
+        .otherwise(F.col("end_time")).alias("e"))
+    # No stored visit lasts beyond the next day, so later half hours hold none.
+    covered = interval_bins(F.col("start"), F.least("end", F.lit(2 * SECONDS_PER_DAY)))
+    met = visits.withColumn("_bin", F.explode(covered)).join(
+        stored.withColumn("_bin", F.explode(interval_bins(F.col("s"), F.col("e")))),
+        ["stylist_id", "booking_date", "_bin"]).filter((F.col("start") < F.col("e")) & (F.col("s") < F.col("end")))
+    clashes = met.groupBy("request_id").agg(F.sort_array(F.collect_set("id")).alias("clashes"))
+    return visits.join(clashes, "request_id", "left").select(
+        "request_id", "stylist_id", F.coalesce("clashes", F.array().cast("array<bigint>")).alias("clashes"),
+        F.col("clashes").isNull().alias("is_free"))

@@ -195,3 +195,34 @@ JOIN customers c ON c.id = b.customer_id JOIN users u ON u.id = c.user_id
 WHERE p.payment_status = 'paid' AND p.payment_method = 'transfer'
   AND CAST(p.paid_at AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
 """
+
+
+def payment_reconciliation(spark: SparkSession, source) -> DataFrame:
+    """Every booking's total beside its priced lines and what was paid for it.
+
+    Open bookings show a negative ``difference``, double payments a positive one,
+    and payments for a booking that does not exist have no status and total.
+    Lines and payments are summed per booking before they meet.
+    """
+    t = tables(spark, source)
+    paid = t.payments.filter(F.col("payment_status") == "paid").groupBy("booking_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid_amount"))
+    lines = t.booking_services.groupBy("booking_id").agg(F.sum("price").alias("line_total"))
+    booked = t.bookings.select(F.col("id").alias("booking_id"), "status", "total_price")
+    money = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM)
+    return booked.join(paid, "booking_id", "full").join(lines, "booking_id", "left").select(
+        "booking_id", "status", "total_price", money("line_total").alias("line_total"),
+        F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"), money("paid_amount").alias("paid_amount"),
+        (money("paid_amount") - money("total_price")).cast(MONEY_SUM).alias("difference"))
+
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH p AS (SELECT booking_id, count(*) AS payments, sum(amount) AS paid FROM ({CURRENT_PAYMENTS_SQL})
+  WHERE payment_status = 'paid' GROUP BY 1),
+l AS (SELECT booking_id, sum(price) AS lines FROM (SELECT DISTINCT * FROM booking_services) GROUP BY 1),
+b AS (SELECT DISTINCT id, status, total_price FROM bookings)
+SELECT coalesce(b.id, p.booking_id) AS booking_id, b.status, b.total_price, coalesce(l.lines, 0)::DECIMAL(20,2) AS line_total,
+  coalesce(p.payments, 0)::BIGINT AS payments, coalesce(p.paid, 0)::DECIMAL(20,2) AS paid_amount,
+  (coalesce(p.paid, 0) - coalesce(b.total_price, 0))::DECIMAL(20,2) AS difference
+FROM b FULL JOIN p ON p.booking_id = b.id LEFT JOIN l ON l.booking_id = coalesce(b.id, p.booking_id)
+"""

@@ -89,6 +89,18 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Tables of the shop floor, kept beside the twelve: only the jobs on shifts, stock
+# and uploads read them.
+SHOP_SCHEMAS: dict[str, StructType] = {
+    "stylist_schedules": _struct(
+        ("id", LongType()), ("stylist_id", LongType()), ("day_of_week", StringType()),
+        ("start_time", IntegerType()), ("end_time", IntegerType()), ("is_available", BooleanType()),
+        ("created_at", TimestampType())),
+    "product_sales": _struct(
+        ("id", LongType()), ("product_id", LongType()), ("transaction_id", LongType()),
+        ("quantity", IntegerType()), ("price", MONEY), ("total", MONEY), ("sold_at", TimestampType())),
+}
+
 # Columns a row may never leave empty, per table.
 NOT_NULL: dict[str, tuple[str, ...]] = {
     "service_categories": ("created_at", "id", "name"),
@@ -115,6 +127,7 @@ COPY_KEYS: dict[str, tuple[str, ...]] = {
     "booking_services": ("id",),
     "payments": ("id", "updated_at"),
     "api_requests": ("request_id",),
+    "product_sales": ("id",),
 }
 
 # Allowed values of the enumerated columns, as the data definition declares them.

@@ -14,7 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.sources.schemas import CATALOGS, COPY_KEYS, SCHEMAS
+from chairside.sources.schemas import CATALOGS, COPY_KEYS, SCHEMAS, SHOP_SCHEMAS
+
+DECLARED = SCHEMAS | SHOP_SCHEMAS
 
 
 # Largest stored catalog (compressed parquet bytes) hinted for broadcast.
@@ -55,13 +57,13 @@ class Tables:
         if name not in self._shaped:
             if name in self._frames:
                 df = self._frames[name]
-                if name in SCHEMAS and df.schema != SCHEMAS[name]:
+                if name in DECLARED and df.schema != DECLARED[name]:
                     present = set(df.columns)
                     df = df.select([
                         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                        for f in SCHEMAS[name].fields])
+                        for f in DECLARED[name].fields])
             else:
-                reader = self.spark.read.schema(SCHEMAS[name]).format(self.fmt)
+                reader = self.spark.read.schema(DECLARED[name]).format(self.fmt)
                 if self.fmt == "csv":
                     reader = reader.option("header", "true")
                 df = reader.load(self.path(name))

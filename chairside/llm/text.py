@@ -187,7 +187,8 @@ def anchors(code: np.ndarray, first: np.ndarray, size: int, gram: int) -> tuple[
 
     Equal windows choose equal grams at equal places (leftmost where grams
     tie), so a window can only repeat where its anchor does; neighbouring
-    windows mostly share their anchor, which makes anchors few.
+    windows mostly share their anchor, which makes anchors few.  The smallest hashes
+    are mixed again, since they would crowd into the first slots of a bitmap.
     """
     grams = window_hashes(code, gram)
     start = np.flatnonzero(within_rows(first, size))
@@ -202,7 +203,7 @@ def anchors(code: np.ndarray, first: np.ndarray, size: int, gram: int) -> tuple[
     if rest := span - reach:
         least = np.minimum(least[:-rest], least[rest:])
     at = start + ((least[start] - start.astype(np.uint64)) & low).astype(np.int64)
-    return start, at, grams[at]
+    return start, at, mix(grams[at])
 
 
 def bitmap_key(values, bits: int):

@@ -23,18 +23,16 @@ AUDIT_SCHEMA = "rule string, table_name string, column_name string, violations b
 def audited_tables(t) -> dict[str, DataFrame]:
     """Distinct rows of every table; payments reduced to the latest row per id.
 
-    Each is read and de-duplicated once and kept (memory, then disk) for the
-    several rules that read it; lost partitions are recomputed from the
-    deterministic plan.
+    The rules that read a table are parts of one query, so Spark shuffles its
+    rows once and reuses that exchange; nothing stays cached.
     """
-    from pyspark import StorageLevel
     out = {}
     for name in TABLE_NAMES:
         if name == "payments":
             df = latest_versions(t.raw(name), key="id", order="updated_at")
         else:
             df = t.raw(name).distinct()
-        out[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out[name] = df
     return out
 
 

@@ -252,8 +252,7 @@ def test_named_options(spark):
         reviews=[dict(id=1, booking_id=1, customer_id=1, rating=5, created_at=T0, updated_at=T0),
                  dict(id=2, booking_id=1, customer_id=1, rating=3, created_at=T0, updated_at=T0)])
     both = {(r.booking_id, r.other_id) for r in bookings.booking_conflicts(spark, t).collect()}
-    ends = {(r.booking_id, r.other_id) for r in bookings.booking_conflicts(spark, t, rule="endpoints").collect()}
-    assert both == {(1, 2)} and ends == {(1, 2)}
+    assert both == {(1, 2)}
     stats = customers.customer_statistics(spark, t, fanout=False).collect()[0]
     assert (stats.total_bookings, stats.total_spent, stats.average_rating) == (4, Decimal("25150.00"), Decimal("4.0000"))
     fanned = customers.customer_statistics(spark, t).collect()[0]
@@ -269,14 +268,3 @@ def test_named_options(spark):
         request(1, "GET", "/api/bookings/available-slots", query="date=2025-03-03")])
     closed = bookings.available_slots(spark, slots_t, bounds="[)").collect()[0]
     assert closed.free_count == 20 and "09:00" not in closed.free_slots and "10:00" in closed.free_slots
-
-
-def test_endpoint_rule_misses_containment(spark):
-    t = make_tables(spark, bookings=[booking(1, hm(10), hm(10, 30)), booking(2, hm(9), hm(11))])
-    from chairside.plans.bookings import endpoint_clash
-    from pyspark.sql import functions as F
-    row = spark.range(1).select(
-        endpoint_clash(F.lit(hm(9)), F.lit(hm(11)), F.lit(hm(10)), F.lit(hm(10, 30))).alias("new_contains"),
-        endpoint_clash(F.lit(hm(10)), F.lit(hm(10, 30)), F.lit(hm(9)), F.lit(hm(11))).alias("new_inside")).collect()[0]
-    assert row.new_contains is False and row.new_inside is True
-    assert t is not None

@@ -8,7 +8,9 @@ wanted, does not exceed a target entropy.
 The weights are realised as permutations.  Hashes place the documents of a
 source in a fixed number of blocks; a source that is due 2.3 times is drawn twice
 whole, and a third time up to the block, and in it the document, at which its
-budget ends.  Everything is a DataFrame expression, no step needs the documents
+budget ends.  That document is left out, which keeps a strict budget, or drawn with a
+probability equal to the part of it that is due, which keeps the weights of sources
+of few documents on average.  Everything is a DataFrame expression, no step needs the documents
 of a source in one place, and the only window over documents sees one block of
 each source.
 """
@@ -57,12 +59,16 @@ def _exponent(shares: DataFrame, budget: float, most_repeats: float, entropy: fl
 
 def mix_sources(
     documents: DataFrame, budget: float = 1.0, most_repeats: float = 4.0, entropy: float | None = None, seed: int = 0,
+    on_average: bool = False, keep_sources: bool = False,
 ) -> DataFrame:
     """One row for each time a document is drawn: its columns, ``epoch`` (from 0) and ``turn``.
 
     ``budget`` is the number of tokens to draw as a multiple of all tokens and
     must not exceed ``most_repeats``; ``entropy`` is a share of the entropy of
-    equal weights.  Tokens are words between white space.  ``turn``, from 0 to 1,
+    equal weights.  The budget is not exceeded, for which each source gives up part of
+    a document; with ``on_average`` that is rounded up or down by chance, so no source
+    loses weight on average.  With ``keep_sources`` each source is drawn from at least once, however
+    little of it is due.  Tokens are words between white space.  ``turn``, from 0 to 1,
     orders the draws so that every stretch of them holds the sources at their
     weights.  A null source is a source.  Texts without words (or null) cost
     nothing and are drawn with the block they are in; a source of such texts
@@ -91,7 +97,7 @@ def mix_sources(
     # Rounding may leave a source a hair below a whole number of draws.
     due = F.when(F.abs(due - F.round(due)) < 1e-6, F.round(due)).otherwise(due)
     goals = totals.withColumn("repeats", due).withColumn("whole", F.floor("repeats").cast("int")).withColumn(
-        "rest", F.floor((F.col("repeats") - F.col("whole")) * F.col("total")),
+        "rest", (F.col("repeats") - F.col("whole")) * F.col("total"),
     )
     before = F.coalesce(
         F.sum("tokens").over(Window.partitionBy("from").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -111,7 +117,13 @@ def mix_sources(
     whole = drawn.where("whole > 0").withColumn("epoch", F.explode(F.expr("sequence(0, whole - 1)")))
     part = drawn.where("rest > 0 and block < last").withColumn("epoch", F.col("whole"))
     running = F.sum("tokens").over(Window.partitionBy("from").orderBy("place", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    edge = drawn.where("rest > 0 and block = last").withColumn("running", running).where("running <= left").drop("running")
+    chance = F.pmod(F.xxhash64("place", F.lit(-1)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    due_part = F.col("left") - (F.col("running") - F.col("tokens"))
+    # The end of the budget falls into the first document with words, so nothing else of the source is drawn.
+    only = F.expr("whole = 0 and left = rest and tokens > 0 and running = tokens")
+    edge = drawn.where("rest > 0 and block = last").withColumn("running", running).where(
+        (F.col("running") <= F.col("left")) | (F.lit(on_average) & (due_part > chance * F.col("tokens"))) | (F.lit(keep_sources) & only)
+    )
     edge = edge.withColumn("epoch", F.col("whole"))
     draws = whole.select("row", "place", "repeats", "epoch")
     for more in (part, edge):
@@ -122,4 +134,4 @@ def mix_sources(
 def mixed_sources(spark: SparkSession, source: str) -> DataFrame:
     """The draws of a training run as long as the corpus, no source more than four times."""
     listed = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(listed, budget=1.0, most_repeats=4.0, entropy=0.95).select("doc_id", "source", "epoch", "turn")
+    return mix_sources(listed, budget=1.0, most_repeats=4.0, entropy=0.95, on_average=True).select("doc_id", "source", "epoch", "turn")

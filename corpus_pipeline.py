@@ -53,8 +53,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the largest sources to nine tenths of all tokens; no document is drawn twice."""
-    return mix_sources(docs, budget=BUDGET, most_repeats=1.0).select(*docs.columns)
+    """Thin out the largest sources to nine tenths of all tokens; no document is drawn twice, and no source is lost."""
+    return mix_sources(docs, budget=BUDGET, most_repeats=1.0, on_average=True, keep_sources=True).select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

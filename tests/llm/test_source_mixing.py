@@ -55,3 +55,15 @@ def test_entropy_target_and_empty_table(spark, corpus):
     assert mix_sources(corpus.limit(0)).count() == 0
     with pytest.raises(ValueError):
         mix_sources(corpus, budget=3.0, most_repeats=2.0)
+
+
+def test_small_sources_keep_their_weight(spark):
+    rows = [(i, "word " * 10, "big") for i in range(3000)] + [(5000 + i, "word " * 10, f"small {i // 2}") for i in range(2000)]
+    rows += [(9000 + i, "word " * 10, f"lone {i}") for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"budget": 0.9, "most_repeats": 1.0, "entropy": 0.0, "on_average": True}
+    tokens = drawn(table, **options)
+    for kind, whole in (("small", 20_000), ("lone", 10_000)):
+        assert 0.86 * whole < sum(n for s, n in tokens.items() if s.startswith(kind)) < 0.94 * whole
+    kept = drawn(table, **options, keep_sources=True)
+    assert len(kept) == 2001 and set(tokens) < set(kept)

@@ -10,10 +10,11 @@ Three passes keep the shuffles far below one row per word:
 1. Each window names an anchor, the smallest ten-word hash in it. Spark counts
    anchors, a sixth as many as words.  A window with an anchor that occurs
    once cannot repeat.
-2. Windows with a repeated anchor are shuffled by it, a run of neighbours to
-   a row, and ranked by place. Copies within one batch of texts are settled
-   before the shuffle, so a passage that a third of all documents share brings
-   one row for each batch, not one for each document.
+2. Windows with a repeated anchor are shuffled by their own hash, which spreads
+   the many different windows around a common passage, and ranked by place. Copies
+   within one batch of texts are settled before the shuffle, so a passage that a
+   third of all documents share brings one row a window for each batch, not for
+   each document; settled neighbours share a row.
 3. The removed windows of a document meet its text.
 """
 
@@ -47,7 +48,7 @@ def _count_anchors(batches: Iterator[pa.RecordBatch], window: int, gram: int) ->
 def _open_windows(
     batches: Iterator[pa.RecordBatch], window: int, gram: int, repeated,
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each run of neighbouring windows with one anchor: their hashes, or ``settled``."""
+    """A row for each window to compare, with its hash, and one for each run of ``settled`` windows known to repeat."""
     for batch in tx.slices(batches, "text", 8 << 20):
         words = tx.words(batch.column("text"), tx.NOT_SPACE)
         start, at, anchor = tx.anchors(words.code, words.first, window, gram)
@@ -65,17 +66,15 @@ def _open_windows(
         leader = order[np.flatnonzero(head)][np.cumsum(head) - 1]
         later = np.empty(len(order), bool)
         later[order] = (doc[order] != doc[leader]) | (place[order] != place[leader])
-        new = np.ones(len(start), bool)
-        new[1:] = (np.diff(at) != 0) | (np.diff(start) != 1) | (np.diff(later.view(np.int8)) != 0)
+        new = ~later
+        new[0] = True
+        new[1:] |= (np.diff(start) != 1) | (np.diff(row) != 0) | ~later[:-1]
         run = np.flatnonzero(new)
-        settled = later[run]
-        key = np.where(settled, tx.mix(doc[run].view(np.uint64) + place[run].astype(np.uint64)), anchor[run])
+        settled = np.where(later[run], np.diff(np.append(run, len(start))), 0)
+        key = np.where(later[run], tx.mix(doc[run].view(np.uint64) + place[run].astype(np.uint64)), whole[run])
         yield pa.record_batch({
-            "anchor": key.view(np.int64), "doc": doc[run], "sum": batch.column("sum").to_numpy()[row[run]],
-            "place": place[run].astype(np.int32), "settled": settled,
-            "hashes": pa.ListArray.from_arrays(
-                np.append(run, len(start)).astype(np.int32), (whole >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            ),
+            "hash": key.view(np.int64), "doc": doc[run], "sum": batch.column("sum").to_numpy()[row[run]],
+            "place": place[run].astype(np.int32), "settled": settled.astype(np.int32),
         })
 
 
@@ -86,13 +85,13 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         kept, n_words, n_removed, spans = [], [], [], []
         data, at = tx.utf8(batch.column("text"))
         raw = data.tobytes()
-        for lo, hi, places in zip(at[:-1].tolist(), at[1:].tolist(), batch.column("places")):
+        for lo, hi, runs in zip(at[:-1].tolist(), at[1:].tolist(), batch.column("runs")):
             parts = raw[lo:hi].split()
             edge = np.zeros(len(parts) + 1, np.int32)
-            if places.is_valid and len(places.values):
-                begin = places.values.to_numpy()
+            if runs.is_valid and len(runs.values):
+                begin = runs.values.field("place").to_numpy()
                 np.add.at(edge, begin, 1)
-                np.add.at(edge, begin + window, -1)
+                np.add.at(edge, begin + runs.values.field("n").to_numpy() - 1 + window, -1)
             out = np.cumsum(edge[:-1]) > 0
             turn = np.flatnonzero(np.diff(np.concatenate([[False], out, [False]]))).tolist()
             spans.append([{"first": a, "last": b - 1} for a, b in zip(turn[::2], turn[1::2])])
@@ -129,17 +128,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     marks = tx.bitmap(repeated, "anchor", FILTER_BITS)
     runs = keyed.mapInArrow(
         lambda batches: _open_windows(batches, window, gram, marks),
-        "anchor long, doc long, sum int, place int, settled boolean, hashes array<int>",
+        "hash long, doc long, sum int, place int, settled int",
     )
     removed = (
-        runs.repartition("anchor")
-        .select("anchor", "doc", "sum", "place", "settled", F.posexplode("hashes").alias("next", "hash"))
-        .select("anchor", "hash", "doc", "sum", "settled", (F.col("place") + F.col("next")).alias("place"))
-        .withColumn("rank", F.rank().over(Window.partitionBy("anchor", "hash").orderBy("doc", "place")))
-        .where("settled or rank > 1")
-        .groupBy("doc", "sum").agg(F.collect_list("place").alias("places"))
+        runs.withColumn("rank", F.rank().over(Window.partitionBy("hash").orderBy("doc", "place")))
+        .where("settled > 0 or rank > 1")
+        .groupBy("doc", "sum").agg(F.collect_list(F.struct("place", F.greatest("settled", F.lit(1)).alias("n"))).alias("runs"))
     )
-    return keyed.join(removed, ["doc", "sum"], "left").select(tx.doc_id(), "text", "places").mapInArrow(
+    return keyed.join(removed, ["doc", "sum"], "left").select(tx.doc_id(), "text", "runs").mapInArrow(
         lambda batches: _cut(batches, window),
         "doc_id long, kept string, n_words long, n_removed long, spans array<struct<first: int, last: int>>",
     )

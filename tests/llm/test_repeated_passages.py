@@ -48,5 +48,12 @@ def test_matches_all_windows(spark):
     assert found == sorted(brute_force(texts, WINDOW), key=repr)
 
 
+def test_windows_alike_in_half_their_hash_stay(spark):
+    common = " ".join(f"i3{k}" for k in range(10))
+    texts = [(1, f"w1350 {common}"), (2, f"w221755 {common}")]
+    got = remove_repeated_passages(documents(spark, texts), 11).collect()
+    assert sorted((r.doc_id, r.kept, r.n_removed) for r in got) == [(i, t, 0) for i, t in texts]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0

@@ -26,7 +26,8 @@ EMAIL = r"[A-Za-z0-9._%+\p{L}-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = r"(?<![0-9])\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: All neighbouring groups of digits, up to other personal data; the check digit tells which of them are a card.
+CARD = rf"(?<![0-9])[0-9](?:(?![ -](?:{EMAIL}|{ADDRESS}|{DATE}))[ -]?[0-9]){{12,}}+(?![0-9])"
 PERSONAL = f"{EMAIL}|{PHONE}|{ADDRESS}|{DATE}|{CARD}"
 
 
@@ -83,14 +84,39 @@ def _fill(found: Column, digits: Column) -> Column:
 
 
 def _named(text: Column, kind: str) -> Column:
-    return F.struct(text.alias("text"), F.lit(kind).alias("kind"))
+    return F.struct(text.alias("text"), F.array(F.lit(kind)).alias("kind"))
+
+
+def _cards(key: str, found: Column) -> Column:
+    """Replace the valid card numbers among groups of digits, longest first."""
+    signs, size = F.split(found, ""), F.length(found)
+    digits = lambda c: F.regexp_replace(c, "[^0-9]", "")
+    payload = lambda c: F.substring(digits(c), F.lit(1), F.length(digits(c)) - 1)
+    apart = lambda at: (at < 1) | (at > size) | F.get(signs, at - 1).isin(" ", "-")
+    starts = F.filter(F.sequence(F.lit(1), size), lambda at: apart(at - 1) & ~apart(at))
+    runs = F.flatten(F.transform(starts, lambda at: F.transform(
+        F.filter(F.sequence(F.lit(13), F.lit(37)), lambda n: (at + n - 1 <= size) & apart(at + n) & ~apart(at + n - 1)),
+        lambda n: F.struct((-F.length(digits(F.substring(found, at, n)))).alias("order"), at.alias("at"), F.substring(found, at, n).alias("text")),
+    )))
+    valid = F.filter(runs, lambda c: c["order"].between(-19, -13) & (_check_digit(payload(c["text"])) == F.right(c["text"], F.lit(1))))
+
+    def put(done: Column, c: Column) -> Column:
+        card = F.transform(F.array(_permute_digits(key, "card", payload(c["text"]))), lambda d: F.concat(d, _check_digit(d)))[0]
+        # Letters stand for the new digits until the end, so no digit is replaced twice.
+        new = F.translate(_fill(c["text"], card), "0123456789", "abcdefghij")
+        return F.when(F.substring(done["text"], c["at"], F.length(c["text"])) == c["text"], F.struct(
+            F.overlay(done["text"], new, c["at"]).alias("text"), F.concat(done["kind"], F.array(F.lit("card"))).alias("kind"),
+        )).otherwise(done)
+
+    start = F.struct(found.alias("text"), F.array().cast("array<string>").alias("kind"))
+    return F.aggregate(F.array_sort(valid), start, put, lambda done: F.struct(
+        F.translate(done["text"], "abcdefghij", "0123456789").alias("text"), done["kind"].alias("kind"),
+    ))
 
 
 def _pseudonym(key: str, found: Column) -> Column:
     """The pseudonym of a find and its kind; what is no valid value stays, without a kind."""
     digits = F.regexp_replace(found, "[^0-9]", "")
-    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    card = _permute_digits(key, "card", payload)
     national = F.right(digits, F.lit(10))
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), _permute_digits(key, "phone", national))
     octets = F.transform(F.split(found, r"\."), lambda x: x.try_cast("long"))
@@ -114,8 +140,7 @@ def _pseudonym(key: str, found: Column) -> Column:
         .when(found.rlike(f"^(?:{ADDRESS})$"), F.when(F.forall(octets, lambda x: x < 256), _named(address, "address")))
         .when(found.rlike(f"^(?:{DATE})$"), F.when(day.between(0, lefts * rights - 1), _named(date, "date")))
         .when(found.startswith("+"), _named(_fill(found, phone), "phone"))
-        .when(_check_digit(payload) == F.right(digits, F.lit(1)),
-              _named(_fill(found, F.transform(F.array(card), lambda c: F.concat(c, _check_digit(c)))[0]), "card"))
+        .otherwise(_cards(key, found))
     )
 
 
@@ -128,12 +153,12 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """
     text = F.col("text")
     finds = F.regexp_extract_all(text, F.lit(f"({PERSONAL})"), F.lit(1))
-    names = F.transform(finds, lambda x: F.coalesce(_pseudonym(key, x), F.struct(x.alias("text"), F.lit(None).cast("string").alias("kind"))))
+    names = F.transform(finds, lambda x: F.coalesce(_pseudonym(key, x), F.struct(x.alias("text"), F.array().cast("array<string>").alias("kind"))))
     found = documents.withColumn("kinds", F.when(text.rlike("[0-9@]"), names))
     between = F.split(text, PERSONAL, -1)
     merged = F.array_join(F.zip_with(between, F.col("kinds.text"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return found.withColumn("text", F.when(F.size("kinds") > 0, merged).otherwise(text)).withColumn(
-        "kinds", F.filter(F.coalesce("kinds.kind", F.array().cast("array<string>")), lambda x: x.isNotNull()),
+        "kinds", F.flatten(F.coalesce("kinds.kind", F.array().cast("array<array<string>>"))),
     )
 
 

@@ -34,6 +34,18 @@ def test_formats_and_links(spark):
     assert one == two
 
 
+def test_cards_beside_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    forms = ["{} 12/25", "{} 123", "77 {}", "1234 {}", "{} 1225", "{0} {0}", "{} 2001-02-28"]
+    texts = [(i, form.format(card)) for i, form in enumerate([*forms, "{}"])]
+    got = {r.doc_id: r for r in pseudonymize(documents(spark, texts), KEY).collect()}
+    new = got[len(forms)].text
+    assert new != card and valid(new)
+    for i, form in enumerate(forms[:-1]):
+        assert got[i].text == form.format(new) and set(got[i].kinds) == {"card"}
+    assert got[6].text.startswith(new) and got[6].kinds == ["card", "date"] and "2001-02-28" not in got[6].text
+
+
 def test_permutation_has_no_collisions(spark):
     texts = [(i, f"192.0.{i // 256}.{i % 256}") for i in range(1500)] + [(5000 + i, f"+1 (212) 555-{i:04}") for i in range(1500)]
     assert len({r.text for r in pseudonymize(documents(spark, texts), KEY).collect()}) == len(texts)

@@ -162,16 +162,17 @@ def _predict(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBat
     for batch in tx.slices(batches, "text"):
         words, full, first = _texts(batch.column("text"))
         best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
-        share = np.zeros((batch.num_rows, len(names) - 1))
+        share, certainty = np.zeros((batch.num_rows, len(names) - 1)), np.zeros(batch.num_rows)
         if len(full) and len(names) > 1:
             chance, _ = marginals(_emissions(field, _features(words)), first, field.transitions)
             share[full] = np.add.reduceat(chance, first[:-1], axis=0) / np.diff(first)[:, None]
+            certainty[full] = np.add.reduceat(chance.max(axis=1), first[:-1]) / np.diff(first)
             best[full], score[full] = share[full].argmax(axis=1), share[full].max(axis=1)
         edge = np.arange(batch.num_rows + 1, dtype=np.int32) * share.shape[1]
         yield pa.record_batch([
             *(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(names[best], pa.string()),
-            pa.array(np.minimum(score, 1.0)), pa.ListArray.from_arrays(edge, share.ravel()),
-        ], [*(c for c in batch.schema.names if c != "text"), "lang_pred", "score", "shares"])
+            pa.array(np.minimum(score, 1.0)), pa.ListArray.from_arrays(edge, share.ravel()), pa.array(np.minimum(certainty, 1.0)),
+        ], [*(c for c in batch.schema.names if c != "text"), "lang_pred", "score", "shares", "certainty"])
 
 
 def train(documents: DataFrame, rows: int = 150, most_bytes: int = 16_384) -> Field:
@@ -188,9 +189,10 @@ def train(documents: DataFrame, rows: int = 150, most_bytes: int = 16_384) -> Fi
 
 
 def predict(documents: DataFrame, field: Field, key: Column | str = "doc_id") -> DataFrame:
-    """``key``, ``lang_pred``, ``score`` and ``shares`` (of the field's languages, in order) for each row.
+    """``key``, ``lang_pred``, ``score``, ``shares`` (of the field's languages, in order) and ``certainty`` for each row.
 
-    ``score`` is the mean probability of the predicted language over all words.
+    ``score`` is the mean probability of the predicted language over all words,
+    ``certainty`` that of each word's own likeliest language.
     Texts without a letter (or null) are ``und`` with score 0, and so is every
     text if the field has learned no language.  Only ``text`` is looked at.
     """
@@ -198,7 +200,7 @@ def predict(documents: DataFrame, field: Field, key: Column | str = "doc_id") ->
     shared = documents.sparkSession.sparkContext.broadcast(field)
     keyed = documents.select(key, F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
     found = T.StructType([keyed.schema[0]]).add("lang_pred", "string").add("score", "double")
-    return keyed.mapInArrow(lambda batches: _predict(batches, shared), found.add("shares", T.ArrayType(T.DoubleType())))
+    return keyed.mapInArrow(lambda batches: _predict(batches, shared), found.add("shares", T.ArrayType(T.DoubleType())).add("certainty", "double"))
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:

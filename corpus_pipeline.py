@@ -20,7 +20,7 @@ from chairside.llm.ring_shards import shard_rows
 from chairside.llm.source_mixing import mix_sources
 from chairside.session import checkpoint_dir
 
-LEAST_SCORE = 0.5
+LEAST_CERTAINTY = 0.5
 BUDGET = 0.9
 
 
@@ -31,10 +31,16 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those of which no language covers half."""
+    """Drop texts without letters, and those whose words fit no language well; a text may mix languages.
+
+    If no document names its language, all texts with letters stay.
+    """
+    field = train(docs)
+    if not field.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = predict(rows, train(docs), "row")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    found = predict(rows, field, "row")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY)).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import os
 import random
 
-from corpus_pipeline import STAGES, one_of_each, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, known_languages, one_of_each, run
 from tests.llm.rows import documents, syllables
 
 
@@ -20,3 +22,13 @@ def test_repeated_rows_keep_one(spark):
     rows = [(1, text), (1, text), (2, text), (3, "other"), (None, "lone"), (None, "lone"), (4, None)]
     kept = one_of_each(spark, documents(spark, rows), "").collect()
     assert sorted(str(r.doc_id) for r in kept) == ["1", "3", "4", "None"]
+
+
+def test_mixed_and_unnamed_languages_stay(spark):
+    rng = random.Random(2)
+    words = {"a": ["bada", "gaba", "daga"], "e": ["leme", "nele", "mene"], "o": ["toso", "poto", "sopo"]}
+    rows = [(i, " ".join(rng.choices(words["aeo"[i % 3]], k=30)), "aeo"[i % 3]) for i in range(90)]
+    rows += [(100, " ".join(w for k in "aeo" for w in rng.choices(words[k], k=30)), None), (101, "12 34", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for docs in (table, table.withColumn("lang", F.lit(None).cast("string"))):
+        assert sorted(r.doc_id for r in known_languages(spark, docs, "").collect()) == [*range(90), 100]

@@ -91,6 +91,20 @@ def _measure(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterat
         yield pa.record_batch({"vec_id": batch.column("vec_id"), "cluster": cluster, "distance": distance})
 
 
+def _placed(vectors: DataFrame) -> DataFrame:
+    """The vectors in a checkpoint that is partitioned and sorted for joins on ``vec_id``.
+
+    Spark remembers how a checkpoint is partitioned only if its plan was not adaptive.
+    """
+    conf, adaptive = vectors.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(adaptive)
+    conf.set(adaptive, "false")
+    try:
+        return vectors.repartition(int(conf.get("spark.sql.shuffle.partitions")), "vec_id").sortWithinPartitions("vec_id").checkpoint()
+    finally:
+        conf.set(adaptive, before)
+
+
 def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, seed: int = 3) -> tuple[DataFrame, list[list[int]]]:
     """``vec_id``, ``cluster`` and ``distance`` (squared) of each vector, and the centroids.
 
@@ -101,9 +115,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, see
     empty table makes none.  Squared distances must fit a long.
     """
     spark = vectors.sparkSession
-    # Placed by a fixed number of partitions, the vectors need no further shuffle to be joined.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = vectors.select("vec_id", "vector").repartition(parts, "vec_id").sortWithinPartitions("vec_id").checkpoint()
+    placed = _placed(vectors.select("vec_id", "vector"))
     name = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")).cast("binary"), 256)
     first = [row.vector for row in placed.orderBy(name).limit(clusters).collect()]
     if not first:

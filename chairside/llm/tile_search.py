@@ -164,5 +164,5 @@ def nearest_cosines(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
 
 def nearest_by_cosine(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding among all others."""
-    vectors = usable_vectors(spark.read.parquet(f"{source}/embeddings.parquet"))
+    vectors = usable_vectors(spark.read.parquet(f"{source}/embeddings.parquet")).checkpoint()
     return nearest_cosines(vectors, vectors.where("vec_id % 50 = 0"))

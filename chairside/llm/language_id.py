@@ -121,7 +121,11 @@ def _texts(texts: pa.Array) -> tuple[tx.Words, np.ndarray, np.ndarray]:
 
 
 def fit(texts: list[str], labels: list[str], epochs: int = 4, batch: int = 40, rate: float = 0.3) -> Field:
-    """Maximise the likelihood of texts whose words all carry the text's label, by AdaGrad."""
+    """Maximise the likelihood of texts whose words all carry the text's label, by AdaGrad.
+
+    Two texts in a row, often of different languages, form one sequence, so that the
+    transitions learn of switches too.
+    """
     languages = sorted(set(labels))
     k = len(languages)
     field = Field(languages, np.zeros((k, PAIRS + TRIPLES + LEXICON), np.float32), np.zeros((k, k)))
@@ -133,7 +137,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 4, batch: int = 40, r
         words, full, first = _texts(pa.array([texts[i] for i in part]))
         if len(full):
             truth = np.repeat([languages.index(labels[i]) for i in part[full]], np.diff(first))
-            batches.append((_features(words), first, truth))
+            batches.append((_features(words), np.append(first[:-1:2], first[-1]), truth))
     for _ in range(epochs):
         for features, first, truth in batches:
             chance, expected = marginals(_emissions(field, features), first, field.transitions)
@@ -175,16 +179,24 @@ def _predict(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBat
         ], [*(c for c in batch.schema.names if c != "text"), "lang_pred", "score", "shares", "certainty"])
 
 
-def train(documents: DataFrame, rows: int = 150, most_bytes: int = 16_384) -> Field:
-    """Fit a field on ``rows`` texts of up to ``most_bytes`` for each value of ``lang``, picked by a hash of the id."""
-    labelled = documents.where("lang is not null and doc_id is not null").where(F.octet_length("text").between(1, most_bytes))
+def train(documents: DataFrame, rows: int = 150, most_letters: int = 16_384) -> Field:
+    """Fit a field on ``rows`` texts for each value of ``lang``, picked by a hash of the id.
+
+    Of a text longer than ``most_letters`` a piece of that length is used, from a place
+    that its id decides.  Rows that repeat an id count once for each language.
+    """
+    labelled = documents.where("lang is not null and doc_id is not null and length(text) > 0")
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (
-        labelled.select("lang", "doc_id").withColumn("pick", F.row_number().over(pick)).where(F.col("pick") <= rows)
-        .select("doc_id").distinct()
+        labelled.select("lang", "doc_id").distinct().withColumn("pick", F.row_number().over(pick)).where(F.col("pick") <= rows)
+        .select("lang", "doc_id")
     )
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - most_letters, F.lit(0)) + 1).cast("int") + 1
     # At most ``rows`` ids for each language.
-    sample = labelled.join(F.broadcast(picked), "doc_id").select("text", "lang").collect()
+    pieces = labelled.join(F.broadcast(picked), ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(
+        F.min(F.substring("text", start, F.lit(most_letters))).alias("text"),
+    )
+    sample = pieces.orderBy("doc_id", "lang").collect()
     return fit([r.text for r in sample], [r.lang for r in sample])
 
 

@@ -1,9 +1,9 @@
 """Mixing sources by temperature within a token budget.
 
-A source's share of all tokens is raised to an exponent between 0 (equal
-weights) and 1 (natural weights) and normalised.  The exponent is bisected to
-the flattest mixture that keeps a limit on how often any source repeats and, if
-wanted, does not exceed a target entropy.
+A source's share of all tokens is raised to an exponent and normalised: 0 gives equal
+weights, 1 natural ones, and more than 1 favours large sources.  The exponent is
+bisected to meet a target entropy or, without one, to give the flattest mixture that
+keeps a limit on how often any source repeats.
 
 The weights are realised as permutations.  Hashes place the documents of a
 source in a fixed number of blocks; a source that is due 2.3 times is drawn twice
@@ -25,47 +25,58 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 12
 STEPS = 15
 ROUNDS = 7
+MOST_EXPONENT = 1e5
 BROADCAST_SOURCES = 10_000
 
 
-def _exponent(shares: DataFrame, budget: float, most_repeats: float, entropy: float | None) -> tuple[float, float]:
-    """The smallest exponent that keeps the limits, and the sum that normalises its weights.
+def _measures(shares: DataFrame, exponents: list[float]) -> list[tuple[float, float, float]]:
+    """For each exponent the entropy, the sum that normalises its weights, and the most that a source repeats at budget 1."""
+    powers = lambda a: F.pow("relative", F.lit(a))
+    row = shares.agg(*(f for a in exponents for f in (
+        F.sum(powers(a)), F.sum(powers(a) * F.log("relative")), F.max(powers(a) / F.col("share")),
+    ))).first()
+    triples = zip(exponents, row[::3], row[1::3], row[2::3])
+    return [(log(total) - a * logs / total, total, most / total) for a, total, logs, most in triples]
+
+
+def _exponent(shares: DataFrame, budget: float, most_repeats: float | None, entropy: float | None) -> tuple[float, float]:
+    """The exponent that meets the target, and the sum that normalises its weights.
 
     Each round tests fifteen exponents in one aggregate, which is four halvings.
     """
+    sources, least = shares.agg(F.count("*"), F.min("relative")).first()
+    if not sources:
+        return 1.0, 1.0
+    within = lambda m: most_repeats is None or budget * m[2] <= most_repeats * (1 + 1e-9)
+    # No exponent changes the weights of equal sources.
+    meets = within if entropy is None or least == 1 else lambda m: m[0] <= entropy * log(sources) + 1e-9
     low, high = 0.0, 1.0
+    while not meets(_measures(shares, [high])[0]):
+        if high > MOST_EXPONENT:
+            raise ValueError(f"no exponent gives these sources {entropy} of the entropy of equal weights")
+        low, high = high, high * 4
     for _ in range(ROUNDS):
         tested = [low + (high - low) * k / (STEPS + 1) for k in range(STEPS + 1)]
-        power = lambda a: F.pow("share", F.lit(a))
-        row = shares.agg(
-            F.count("*"), *(f for a in tested for f in (
-                F.sum(power(a)), F.sum(power(a) * F.log("share")), F.max(F.pow("share", F.lit(a - 1))),
-            ))
-        ).first()
-        if not row[0]:
-            return 1.0, 1.0
-        for k, a in enumerate(tested):
-            total, logs, steepest = row[1 + 3 * k : 4 + 3 * k]
-            spread = log(total) - a * logs / total
-            repeats = budget * steepest / total
-            if repeats <= most_repeats and (entropy is None or spread <= entropy * log(row[0]) + 1e-12):
-                high = a
-                break
-            low = a
+        met = next((k for k, m in enumerate(_measures(shares, tested)) if meets(m)), STEPS + 1)
+        low, high = tested[max(met - 1, 0)], [*tested, high][met]
         if high == low:
             break
-    return high, shares.agg(F.sum(F.pow("share", F.lit(high)))).first()[0]
+    found = _measures(shares, [high])[0]
+    if not within(found):
+        raise ValueError(f"this target repeats a source {budget * found[2]:.1f} times, more than {most_repeats}")
+    return high, found[1]
 
 
 def mix_sources(
-    documents: DataFrame, budget: float = 1.0, most_repeats: float = 4.0, entropy: float | None = None, seed: int = 0,
+    documents: DataFrame, budget: float = 1.0, most_repeats: float | None = 4.0, entropy: float | None = None, seed: int = 0,
     on_average: bool = False, keep_sources: bool = False,
 ) -> DataFrame:
     """One row for each time a document is drawn: its columns, ``epoch`` (from 0) and ``turn``.
 
     ``budget`` is the number of tokens to draw as a multiple of all tokens and
-    must not exceed ``most_repeats``; ``entropy`` is a share of the entropy of
-    equal weights.  The budget is not exceeded, for which each source gives up part of
+    must not exceed ``most_repeats``, which may be None for no limit; ``entropy`` is the
+    target as a share of the entropy of equal weights.  A target that no exponent meets, or only one that
+    repeats a source too often, is an error; equal sources keep equal weights.  The budget is not exceeded, for which each source gives up part of
     a document; with ``on_average`` that is rounded up or down by chance, so no source
     loses weight on average.  With ``keep_sources`` each source is drawn from at least once, however
     little of it is due.  Tokens are words between white space.  ``turn``, from 0 to 1,
@@ -75,7 +86,7 @@ def mix_sources(
     alone is drawn once.  Rows that repeat id and text are drawn one by one.
     Columns already named ``epoch`` or ``turn`` are replaced.
     """
-    if budget > most_repeats:
+    if most_repeats is not None and budget > most_repeats:
         raise ValueError("a budget beyond most_repeats times all tokens cannot be drawn")
     columns = [c for c in documents.columns if c not in ("epoch", "turn")]
     placed = documents.select(
@@ -87,13 +98,16 @@ def mix_sources(
     blocks = placed.groupBy("from", "block").agg(F.sum("tokens").alias("tokens")).checkpoint()
     totals = blocks.groupBy("from").agg(F.sum("tokens").alias("total"))
     everything = totals.agg(F.sum("total")).first()[0] or 0
-    shares = totals.where("total > 0").withColumn("share", F.col("total") / F.lit(float(everything or 1)))
+    largest = totals.agg(F.max("total")).first()[0] or 1
+    shares = totals.where("total > 0").select(
+        (F.col("total") / F.lit(float(everything or 1))).alias("share"), (F.col("total") / F.lit(float(largest))).alias("relative"),
+    )
     exponent, norm = _exponent(shares, budget, most_repeats, entropy)
 
-    due = F.when(
-        F.col("total") > 0,
-        F.least(budget * F.pow(F.col("total") / F.lit(float(everything or 1)), F.lit(exponent - 1)) / norm, F.lit(float(most_repeats))),
-    ).otherwise(1.0)
+    due = budget * F.pow(F.col("total") / F.lit(float(largest)), F.lit(exponent)) / norm / (F.col("total") / F.lit(float(everything or 1)))
+    if most_repeats is not None:
+        due = F.least(due, F.lit(float(most_repeats)))
+    due = F.when(F.col("total") > 0, due).otherwise(1.0)
     # Rounding may leave a source a hair below a whole number of draws.
     due = F.when(F.abs(due - F.round(due)) < 1e-6, F.round(due)).otherwise(due)
     goals = totals.withColumn("repeats", due).withColumn("whole", F.floor("repeats").cast("int")).withColumn(
@@ -132,6 +146,6 @@ def mix_sources(
 
 
 def mixed_sources(spark: SparkSession, source: str) -> DataFrame:
-    """The draws of a training run as long as the corpus, no source more than four times."""
+    """The draws of a training run as long as the corpus, its sources mixed to 0.95 of the largest entropy."""
     listed = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(listed, budget=1.0, most_repeats=4.0, entropy=0.95, on_average=True).select("doc_id", "source", "epoch", "turn")
+    return mix_sources(listed, most_repeats=None, entropy=0.95, on_average=True).select("doc_id", "source", "epoch", "turn")

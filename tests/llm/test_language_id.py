@@ -55,3 +55,15 @@ def test_switched_and_odd_texts(spark):
         assert 0 <= got[10 + i].score <= 1
     nothing = train(documents(spark, []))
     assert [r.lang_pred for r in predict(documents(spark, [(1, "word")]), nothing).collect()] == ["und"]
+
+
+def test_long_and_repeated_texts_are_learned(spark):
+    rng = random.Random(3)
+    words = {"a": ["kalo", "mika", "tolaka", "lomi"], "b": ["shrend", "wurst", "grindt", "schlund"]}
+    line = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    rows = [(i, line("a", 40), "a") for i in range(30)] + [(30 + i, line("b", 9000), "b") for i in range(10)]
+    rows += [(7, line("a", 40), "a") for _ in range(500)]
+    field = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20)
+    assert field.languages == ["a", "b"]
+    tried = documents(spark, [(1, line("a", 9)), (2, line("b", 9)), (3, line("b", 5000))])
+    assert sorted((r.doc_id, r.lang_pred) for r in predict(tried, field).collect()) == [(1, "a"), (2, "b"), (3, "b")]

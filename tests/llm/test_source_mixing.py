@@ -1,6 +1,7 @@
 """Mixtures: limits, budgets and exact repeats."""
 
 from collections import Counter
+from math import log
 
 import pytest
 
@@ -61,9 +62,42 @@ def test_small_sources_keep_their_weight(spark):
     rows = [(i, "word " * 10, "big") for i in range(3000)] + [(5000 + i, "word " * 10, f"small {i // 2}") for i in range(2000)]
     rows += [(9000 + i, "word " * 10, f"lone {i}") for i in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    options = {"budget": 0.9, "most_repeats": 1.0, "entropy": 0.0, "on_average": True}
+    options = {"budget": 0.9, "most_repeats": 0.9, "on_average": True}
     tokens = drawn(table, **options)
     for kind, whole in (("small", 20_000), ("lone", 10_000)):
         assert 0.86 * whole < sum(n for s, n in tokens.items() if s.startswith(kind)) < 0.94 * whole
     kept = drawn(table, **options, keep_sources=True)
     assert len(kept) == 2001 and set(tokens) < set(kept)
+
+
+def plain_weights(sizes, entropy):
+    """The tempered weights with this share of the largest entropy, by plain halving."""
+    low, high = 0.0, 64.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        powers = [size**middle for size in sizes]
+        weights = [p / sum(powers) for p in powers]
+        spread = -sum(w * log(w) for w in weights)
+        low, high = (middle, high) if spread > entropy * log(len(sizes)) else (low, middle)
+    return weights
+
+
+@pytest.mark.parametrize("entropy", [0.8, 0.95, 0.999])
+def test_weights_meet_the_target_entropy(spark, entropy):
+    sizes = [1000, 900, 800, 600, 500]
+    rows = [(1000 * s + i, "word " * 10, str(s)) for s, n in enumerate(sizes) for i in range(n)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    tokens = drawn(table, most_repeats=None, entropy=entropy, on_average=True)
+    for s, weight in enumerate(plain_weights(sizes, entropy)):
+        assert abs(tokens[str(s)] / (10 * sum(sizes)) - weight) < 0.002
+
+
+def test_targets_out_of_reach(spark):
+    rows = [(i, "word " * 10, "ab"[i % 2] if i < 100 else "c") for i in range(110)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    with pytest.raises(ValueError):
+        mix_sources(table, most_repeats=None, entropy=0.5)
+    with pytest.raises(ValueError):
+        mix_sources(table, most_repeats=1.5, entropy=0.99)
+    equal = drawn(table.where("doc_id < 100"), most_repeats=None, entropy=0.5)
+    assert equal["a"] == equal["b"] == 500

@@ -1,9 +1,9 @@
 """Format-preserving pseudonyms for personal numbers, dates and addresses.
 
-Payment card numbers (with a valid check digit), telephone numbers, IPv4
-addresses and ISO dates are permuted within their format by a keyed Feistel
-network: a card number stays a valid card number of the same length and grouping,
-a date a date.  The permutation depends on the key and the format alone, so equal
+Payment card numbers (with an issuer's prefix and a valid check digit), telephone
+numbers, IPv4 addresses and numeric dates are permuted within their format by a keyed
+Feistel network: a card number stays a valid card number of the same length and
+grouping, a date a date.  The permutation depends on the key and the format alone, so equal
 values get equal pseudonyms in all documents, however they are punctuated, and no
 two values share one.  E-mail addresses have no fixed number of values; their name
 is replaced by a keyed digest.
@@ -18,17 +18,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_SETTING = "spark.chairside.pseudonyms.key"
 ROUNDS = 8
 #: Days of the 400-year calendar cycle from 1800-01-01, as a product of the two halves.
 DATE_HALVES = (189, 773)
 EMAIL = r"[A-Za-z0-9._%+\p{L}-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?<![0-9])\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+#: International numbers, those with an area code in brackets or before a dash, and those with a leading zero.
+PHONE = (
+    r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+    r"|(?<![0-9+])\+[1-9](?:[ ./-]?\(?[0-9]\)?){7,14}+(?![0-9])"
+    r"|(?<![0-9])(?<![0-9][ ./-])(?:\([0-9]{3,5}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![ ./-]?[0-9])"
+    r"|(?<![0-9])(?<![0-9][ ./-])0[1-9][0-9]{0,3}[ /-][0-9]{3,8}+(?:[ -][0-9]{2,4}+){0,2}+(?![ ./-]?[0-9])"
+)
+#: The country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-#: All neighbouring groups of digits, up to other personal data; the check digit tells which of them are a card.
-CARD = rf"(?<![0-9])[0-9](?:(?![ -](?:{EMAIL}|{ADDRESS}|{DATE}))[ -]?[0-9]){{12,}}+(?![0-9])"
-PERSONAL = f"{EMAIL}|{PHONE}|{ADDRESS}|{DATE}|{CARD}"
+DATE = (
+    r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9/])[0-9]{4}/[0-9]{2}/[0-9]{2}(?![0-9/])"
+    r"|(?<![0-9])(?<![0-9][./-])[0-9]{1,2}(?:/[0-9]{1,2}/|\.[0-9]{1,2}\.|-[0-9]{1,2}-)[0-9]{4}(?![0-9]|[./-][0-9])"
+)
+#: Unbroken numbers, groups of 4, 6 and 5 digits, and whole rows of groups of 4, up to other personal data.
+CARD = (
+    r"(?<![0-9])[2-6][0-9]{12,18}+(?![0-9])|(?<![0-9])3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5}(?![0-9])"
+    rf"|(?<![0-9])[0-9]{{4}}(?:[ -](?!{EMAIL}|{ADDRESS}|{DATE})[0-9]{{4}}(?![0-9])){{3,}}+"
+)
+#: Issuer prefixes with the lengths that they use.
+ISSUER = (
+    r"^(?:4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[1-5]|2[2-7])[0-9]{14}|3[47][0-9]{13}"
+    r"|3(?:0[0-5]|[689][0-9])[0-9]{11}|35[0-9]{14}|6[0-9]{15,18})$"
+)
+PERSONAL = f"{EMAIL}|{DATE}|{PHONE}|{ADDRESS}|{CARD}"
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -88,37 +106,76 @@ def _named(text: Column, kind: str) -> Column:
 
 
 def _cards(key: str, found: Column) -> Column:
-    """Replace the valid card numbers among groups of digits, longest first."""
-    signs, size = F.split(found, ""), F.length(found)
+    """Replace the valid card numbers in a find.
+
+    Five groups of four digits may hold a card with another number before or after it.
+    A longer row is a list of cards if all of it is, else a list of other numbers.
+    """
     digits = lambda c: F.regexp_replace(c, "[^0-9]", "")
     payload = lambda c: F.substring(digits(c), F.lit(1), F.length(digits(c)) - 1)
-    apart = lambda at: (at < 1) | (at > size) | F.get(signs, at - 1).isin(" ", "-")
-    starts = F.filter(F.sequence(F.lit(1), size), lambda at: apart(at - 1) & ~apart(at))
-    runs = F.flatten(F.transform(starts, lambda at: F.transform(
-        F.filter(F.sequence(F.lit(13), F.lit(37)), lambda n: (at + n - 1 <= size) & apart(at + n) & ~apart(at + n - 1)),
-        lambda n: F.struct((-F.length(digits(F.substring(found, at, n)))).alias("order"), at.alias("at"), F.substring(found, at, n).alias("text")),
-    )))
-    valid = F.filter(runs, lambda c: c["order"].between(-19, -13) & (_check_digit(payload(c["text"])) == F.right(c["text"], F.lit(1))))
-
-    def put(done: Column, c: Column) -> Column:
-        card = F.transform(F.array(_permute_digits(key, "card", payload(c["text"]))), lambda d: F.concat(d, _check_digit(d)))[0]
-        # Letters stand for the new digits until the end, so no digit is replaced twice.
-        new = F.translate(_fill(c["text"], card), "0123456789", "abcdefghij")
-        return F.when(F.substring(done["text"], c["at"], F.length(c["text"])) == c["text"], F.struct(
-            F.overlay(done["text"], new, c["at"]).alias("text"), F.concat(done["kind"], F.array(F.lit("card"))).alias("kind"),
-        )).otherwise(done)
-
-    start = F.struct(found.alias("text"), F.array().cast("array<string>").alias("kind"))
-    return F.aggregate(F.array_sort(valid), start, put, lambda done: F.struct(
-        F.translate(done["text"], "abcdefghij", "0123456789").alias("text"), done["kind"].alias("kind"),
-    ))
+    valid = lambda c: digits(c).rlike(ISSUER) & (_check_digit(payload(c)) == F.right(digits(c), F.lit(1)))
+    cut = lambda n: F.array(F.substring(found, 1, n), F.substring(found, n + 1, 24))
+    row = F.regexp_extract_all(found, F.lit("(?:[0-9]{4}[ -]?){1,4}"), F.lit(0))
+    pieces = (
+        F.when(F.length(found) <= 19, F.array(found))
+        .when(F.length(found) == 24, F.when(valid(F.substring(found, 1, 19)), cut(19)).otherwise(cut(5)))
+        .when(F.forall(row, valid), row).otherwise(F.array(found))
+    )
+
+    def replace(c: Column) -> Column:
+        # The first three digits name the issuer and stay.
+        known = F.substring(payload(c), 1, 3)
+        card = F.transform(
+            F.array(F.concat(known, _permute_digits(key, "card", F.substring(payload(c), F.lit(4), F.length(digits(c)))))),
+            lambda d: F.concat(d, _check_digit(d)),
+        )[0]
+        return F.when(valid(c), F.struct(_fill(c, card).alias("text"), F.lit("card").alias("kind"))).otherwise(
+            F.struct(c.alias("text"), F.lit(None).cast("string").alias("kind")),
+        )
+
+    return F.transform(F.array(F.transform(pieces, replace)), lambda done: F.struct(
+        F.array_join(done["text"], "").alias("text"), F.array_compact(done["kind"]).alias("kind"),
+    ))[0]
+
+
+def _phone(key: str, found: Column) -> Column:
+    """Another number with the same country code or leading zero; both forms of one number stay linked."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    start = F.when(found.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).when(digits.startswith("0"), "0").otherwise("")
+    rest = F.substring(digits, F.length(start) + 1, F.length(digits))
+    new = F.concat(start, _permute_digits(key, "phone", rest))
+    return F.when(F.length(digits).between(8, 15) & (found.startswith("+") | (F.length(digits) >= 10)), _named(_fill(found, new), "phone"))
+
+
+def _date(key: str, found: Column) -> Column:
+    """Another day between 1800 and 2199 in the same notation.
+
+    Where a date starts with two numbers, the first is the day, but between slashes the
+    month if it can be.
+    """
+    parts, sign = F.split(found, "[./-]"), F.regexp_extract(found, "[./-]", 0)
+    year_first = F.length(parts[0]) == 4
+    month_first = (sign == "/") & (parts[0].cast("int") <= 12)
+    order = F.when(year_first, F.array(*map(F.lit, (0, 1, 2)))).when(month_first, F.array(*map(F.lit, (2, 0, 1)))).otherwise(F.array(*map(F.lit, (2, 1, 0))))
+    written = F.array_join(F.transform(order, lambda k: F.lpad(parts[k], F.greatest(F.length(parts[k]), F.lit(2)), "0")), "-")
+    first, (lefts, rights) = F.lit("1800-01-01").cast("date"), DATE_HALVES
+    day = F.datediff(written.try_cast("date"), first).cast("long")
+    new = F.transform(
+        F.array(_permute(key, F.lit("date"), F.floor(day / rights), day % rights, F.lit(lefts), F.lit(rights))),
+        lambda p: F.date_add(first, (p["left"] * rights + p["right"]).cast("int")),
+    )
+    two = F.length(found) == 10
+    short = lambda n: F.when(two, F.lpad(n.cast("string"), 2, "0")).otherwise(n.cast("string"))
+    join = lambda a, b, c: F.concat(a, sign, b, sign, c)
+    year = lambda d: F.year(d).cast("string")
+    text = F.transform(new, lambda d: F.when(year_first, join(year(d), short(F.month(d)), short(F.day(d))))
+        .when(month_first, join(short(F.month(d)), short(F.day(d)), year(d)))
+        .otherwise(join(short(F.day(d)), short(F.month(d)), year(d))))[0]
+    return F.when(day.between(0, lefts * rights - 1), _named(text, "date"))
 
 
 def _pseudonym(key: str, found: Column) -> Column:
     """The pseudonym of a find and its kind; what is no valid value stays, without a kind."""
-    digits = F.regexp_replace(found, "[^0-9]", "")
-    national = F.right(digits, F.lit(10))
-    phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), _permute_digits(key, "phone", national))
     octets = F.transform(F.split(found, r"\."), lambda x: x.try_cast("long"))
     address = F.transform(
         F.array(_permute(key, F.lit("ip"), octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], F.lit(65536), F.lit(65536))),
@@ -126,20 +183,13 @@ def _pseudonym(key: str, found: Column) -> Column:
             F.shiftright(p["left"], 8), p["left"] % 256, F.shiftright(p["right"], 8), p["right"] % 256,
         ))),
     )[0]
-    first = F.lit("1800-01-01").cast("date")
-    day = F.datediff(found.try_cast("date"), first).cast("long")
-    lefts, rights = DATE_HALVES
-    date = F.transform(
-        F.array(_permute(key, F.lit("date"), F.floor(day / rights), day % rights, F.lit(lefts), F.lit(rights))),
-        lambda p: F.date_add(first, (p["left"] * rights + p["right"]).cast("int")).cast("string"),
-    )[0]
     email = F.concat(F.translate(F.substring(F.sha2(F.concat(F.lit(f"{key}/email/"), F.lower(found)).cast("binary"), 256), 1, 16),
                                  "0123456789", "ghijklmnop"), F.lit("@mail.invalid"))
     return (
         F.when(found.contains("@"), _named(email, "email"))
         .when(found.rlike(f"^(?:{ADDRESS})$"), F.when(F.forall(octets, lambda x: x < 256), _named(address, "address")))
-        .when(found.rlike(f"^(?:{DATE})$"), F.when(day.between(0, lefts * rights - 1), _named(date, "date")))
-        .when(found.startswith("+"), _named(_fill(found, phone), "phone"))
+        .when(found.rlike(f"^(?:{DATE})$"), _date(key, found))
+        .when(found.rlike(f"^(?:{PHONE})$"), _phone(key, found))
         .otherwise(_cards(key, found))
     )
 
@@ -162,7 +212,6 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def private_data(spark: SparkSession, source: str) -> DataFrame:
-    """Every document with pseudonyms for the personal data in it; the session may name the key."""
-    documents = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
-    return pseudonymize(documents, spark.conf.get(KEY_SETTING, "no secret"))
+def private_data(spark: SparkSession, source: str, key: str) -> DataFrame:
+    """Every document with pseudonyms for the personal data in it."""
+    return pseudonymize(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text"), key)

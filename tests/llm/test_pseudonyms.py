@@ -1,6 +1,8 @@
 """Pseudonyms: valid, linked, distinct, and nothing else touched.  All personal data here is made up."""
 
+import random
 import re
+import time
 from datetime import date
 
 from chairside.llm.pseudonyms import pseudonymize
@@ -60,3 +62,38 @@ def test_other_texts_stay(spark):
     assert sorted((r.doc_id, r.text) for r in result.collect()) == texts
     assert result.columns == [*table.columns, "kinds"]
     assert pseudonymize(documents(spark, []), KEY).count() == 0
+
+
+def test_usual_telephone_and_date_forms(spark):
+    forms = ["(017) 555-7713", "017-555-7713", "(212) 555-0123", "+49 30 1234567", "+44 20 7946 0958", "+33 1 23 45 67 89",
+             "+62 812-3456-7890", "0812-3456-7890", "030 12345678"]
+    dates = ["12/03/1985", "25/12/1985", "12.03.1985", "1985/03/12", "3/12/1985", "12-03-1985"]
+    texts = [(i, f"on {t}, yes") for i, t in enumerate([*forms, *dates])]
+    got = {r.doc_id: r for r in pseudonymize(documents(spark, texts), KEY).collect()}
+    for i, form in enumerate([*forms, *dates]):
+        new = got[i].text[3:-5]
+        assert new != form and got[i].text == f"on {new}, yes" and got[i].kinds == ["phone" if i < len(forms) else "date"]
+        if i < len(forms):
+            assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", form)
+    assert got[3].text[3:6] == "+49" and got[0].text[4] == "0"
+
+
+def test_one_telephone_number_in_two_forms(spark):
+    texts = [(1, "+1 212 555 0123"), (2, "(212) 555-0123"), (3, "+49 30 12345678"), (4, "030 12345678")]
+    got = {r.doc_id: re.sub(r"\D", "", r.text) for r in pseudonymize(documents(spark, texts), KEY).collect()}
+    assert got[1][1:] == got[2] and got[3][2:] == got[4][1:]
+
+
+def test_lists_of_numbers_stay(spark):
+    rng = random.Random(1)
+    lists = [" ".join(str(rng.randrange(10**n)).zfill(n) for _ in range(100_000)) for n in (1, 2, 3, 4, 5, 7)]
+    lists += [sign.join(str(k) for k in range(100_000)) for sign in (" ", "-", ", ", ".")]
+    start = time.time()
+    assert sorted((r.doc_id, r.text) for r in pseudonymize(documents(spark, list(enumerate(lists))), KEY).collect()) == list(enumerate(lists))
+    assert time.time() - start < 60
+
+
+def test_long_lists_of_cards(spark):
+    cards = " ".join(["4111 1111 1111 1111"] * 5000)
+    new = pseudonymize(documents(spark, [(1, cards)]), KEY).first()
+    assert len(new.kinds) == 5000 and len(set(re.findall("(?:[0-9]{4} ?){4}", new.text + " "))) == 1

@@ -237,3 +237,12 @@ def catalog_purge_into(spark: SparkSession, source, dest: str | None = None) ->
     marked = catalog_purge(tables(spark, source))
     return publish(spark, _dest(spark, dest, "catalog-purge"), {
         name: rows.filter(~F.col("gone")).drop("gone") for name, rows in marked.items()})
+
+
+def assignments_into(spark: SparkSession, source, dest: str | None = None) -> str:
+    """Write bookings with the stylists that open ones were given."""
+    from chairside.plans.assignment import assign_stylists
+    t = tables(spark, source)
+    given = assign_stylists(spark, t).select(F.col("booking_id").alias("id"), F.col("stylist_id").alias("_given"))
+    b = t.bookings.join(given, "id", "left").withColumn("stylist_id", F.coalesce("stylist_id", "_given"))
+    return publish(spark, _dest(spark, dest, "assignments"), {"bookings": _shape(b, "bookings")})

@@ -9,8 +9,6 @@ from chairside.functions.columns import truthy, zero_if_null
 from chairside.operators.paging import positions_within
 from chairside.sources.tables import tables
 
-SALES_COLUMNS = ("id", "product_id", "transaction_id", "quantity", "price", "total", "sold_at")
-
 
 def stock_deltas(sales: DataFrame, adjustments: DataFrame | None = None) -> DataFrame:
     """Signed stock changes: each sale subtracts its quantity; an adjustment adds
@@ -18,7 +16,7 @@ def stock_deltas(sales: DataFrame, adjustments: DataFrame | None = None) -> Data
     out = sales.select("product_id", (-F.col("quantity").cast("bigint")).alias("delta"))
     if adjustments is not None:
         out = out.unionByName(adjustments.select(
-            F.col("id").alias("product_id"),
+            "product_id",
             F.when(F.col("operation") == "add", F.col("amount")).otherwise(-F.col("amount"))
             .cast("bigint").alias("delta")))
     return out
@@ -30,15 +28,18 @@ def with_low_flag(df: DataFrame) -> DataFrame:
                                                  F.lit(False)))
 
 
-def stock_levels(spark: SparkSession, source, sales: DataFrame,
+def stock_levels(spark: SparkSession, source, sales: DataFrame | None = None,
                  adjustments: DataFrame | None = None) -> DataFrame:
     """Stock per product: opening stock minus new sales plus signed adjustments,
     allowed to go negative, with the low-stock flag.
 
     Deltas are summed per product (partial aggregation before the shuffle)
-    and joined to the fixed product catalog.
+    and joined to the fixed product catalog.  Without given sales, the stored
+    sales and adjustments count.
     """
     t = tables(spark, source)
+    if sales is None:
+        sales, adjustments = t.clean("product_sales"), t.clean("stock_adjustments")
     moved = stock_deltas(sales, adjustments).groupBy("product_id").agg(F.sum("delta").alias("moved"))
     p = t.catalog("products").select(F.col("id").alias("product_id"), "name", "is_active", "min_stock",
                                      F.col("stock").alias("opening"))
@@ -49,11 +50,12 @@ def stock_levels(spark: SparkSession, source, sales: DataFrame,
                                      "min_stock", "is_active", "low_stock")
 
 
-def product_sales_history(spark: SparkSession, source, sales: DataFrame) -> DataFrame:
+def product_sales_history(spark: SparkSession, source, sales: DataFrame | None = None) -> DataFrame:
     """Each product's sales, newest first, with the payment code and paid time when
     the sale belongs to a payment.  Positions are numbered per product with a
     skew-safe ranking, since one product can hold a large share of sales."""
     t = tables(spark, source)
+    sales = t.clean("product_sales") if sales is None else sales
     pays = t.payments.select(F.col("id").alias("transaction_id"), "transaction_code", "paid_at")
     s = sales.join(pays, "transaction_id", "left")
     numbered = positions_within(s, ["product_id"], [F.col("sold_at").desc(), F.col("id").desc()])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.sources.tables import tables
+
 MAX_BYTES = 5 * 1024 * 1024
 # Accepted image types, matched anywhere in the extension and in the MIME type.
 IMAGE_TYPES = r"jpeg|jpg|png|gif|webp"
@@ -20,8 +22,6 @@ FOLDER_RULES = (
 )
 DEFAULT_FOLDER = "uploads"
 
-UPLOAD_COLUMNS = ("path", "field_name", "request_path", "original_name", "mime_type", "size")
-
 
 def extension(name) -> Column:
     """The file extension with its dot, as path.extname gives it ('' when none)."""
@@ -41,7 +41,7 @@ def clean_name(name) -> Column:
     return F.regexp_replace(name, r"[^a-zA-Z0-9.-]", "_")
 
 
-def media_manifest(uploads: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+def media_manifest(uploads: DataFrame, max_bytes: int = MAX_BYTES, keep: tuple[Column, ...] = ()) -> DataFrame:
     """One row per upload: verdict (accepted, wrong_type, too_large), target folder
     and cleaned file name.  Pure column expressions, evaluated in the scan."""
     ext = F.lower(extension(F.col("original_name")))
@@ -51,11 +51,17 @@ def media_manifest(uploads: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     folder = target_folder(F.col("field_name"), F.coalesce(F.col("request_path"), F.lit("")))
     name = clean_name(F.col("original_name"))
     return uploads.select(
-        "path", "field_name", "original_name", "mime_type", F.col("size").cast("bigint").alias("size"),
+        *keep, "path", "field_name", "original_name", "mime_type", F.col("size").cast("bigint").alias("size"),
         verdict.alias("verdict"), folder.alias("folder"), name.alias("clean_name"),
         F.when(verdict == "accepted", F.concat_ws("/", folder, name)).alias("target_path"))
 
 
+def ingest_media(spark: SparkSession, source) -> DataFrame:
+    """The manifest of all stored uploads, with ``upload_id`` and ``uploaded_at``."""
+    uploads = tables(spark, source).clean("uploads")
+    return media_manifest(uploads, keep=(F.col("id").alias("upload_id"), F.col("uploaded_at")))
+
+
 def scan_uploads(spark: SparkSession, folder: str, field_name: str | None = None,
                  request_path: str | None = None) -> DataFrame:
     """Upload metadata of the files under a folder, without reading their content.

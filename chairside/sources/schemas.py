@@ -99,6 +99,12 @@ SHOP_SCHEMAS: dict[str, StructType] = {
     "product_sales": _struct(
         ("id", LongType()), ("product_id", LongType()), ("transaction_id", LongType()),
         ("quantity", IntegerType()), ("price", MONEY), ("total", MONEY), ("sold_at", TimestampType())),
+    "stock_adjustments": _struct(
+        ("id", LongType()), ("product_id", LongType()), ("amount", LongType()), ("operation", StringType()),
+        ("created_at", TimestampType())),
+    "uploads": _struct(
+        ("id", LongType()), ("path", StringType()), ("field_name", StringType()), ("request_path", StringType()),
+        ("original_name", StringType()), ("mime_type", StringType()), ("size", LongType()), ("uploaded_at", TimestampType())),
 }
 
 # Columns a row may never leave empty, per table.
@@ -128,6 +134,8 @@ COPY_KEYS: dict[str, tuple[str, ...]] = {
     "payments": ("id", "updated_at"),
     "api_requests": ("request_id",),
     "product_sales": ("id",),
+    "stock_adjustments": ("id",),
+    "uploads": ("id",),
 }
 
 # Allowed values of the enumerated columns, as the data definition declares them.

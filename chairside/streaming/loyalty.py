@@ -16,30 +16,23 @@ def stream_loyalty_awards(spark: SparkSession, source, folder: str | None = None
                           files_per_trigger: int | None = None) -> DataFrame:
     """Emit loyalty awards while payment versions arrive, each award exactly once.
 
-    Each micro-batch lands the new distinct versions (id, updated_at), then
+    Each micro-batch lands its versions, then
     recomputes the awards of every payment id it touched from all landed
     versions of those ids, so a late version is placed by updated_at and
-    the awards it makes or unmakes are settled.  The award table is
-    rewritten per batch id: the awards of untouched ids carry over, those of
-    touched ids are replaced.  Bookings are a static table.
+    the awards it makes or unmakes are settled.  Only the awards of touched ids
+    are written.  Bookings are a static table.
     """
     t = tables(spark, source)
     root = work_folder(spark, "loyalty-awards", folder)
     landing = Landing(spark, f"{root}/landed", ["id", "updated_at"])
-    table = Versioned(spark, f"{root}/awards")
+    table = Versioned(spark, f"{root}/awards", ["transaction_id"])
     owners = t.raw("bookings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cols = ["id", "booking_id", "payment_status", "final_amount", "updated_at"]
-        new = landing.land(batch.select(*cols), batch_id)
-        touched = new.select("id").distinct()
-        history = landing.landed(batch_id + 1).select(*cols).join(touched, "id", "left_semi")
-        fresh = earn_entries(history, owners)
-        prev = table.before(batch_id)
-        kept = None if prev is None else prev.join(
-            touched.withColumnRenamed("id", "transaction_id"), "transaction_id", "left_anti")
-        out = fresh if kept is None else kept.unionByName(fresh)
-        table.write(out, batch_id)
+        touched = landing.append(batch.select(*cols), batch_id).select("id").distinct()
+        history = landing.landed(batch_id + 1, touched, "id")
+        table.write(earn_entries(history, owners), batch_id, touched.withColumnRenamed("id", "transaction_id"))
 
     stream = read_stream(spark, t, "payments", stream_folder, files_per_trigger)
     run_until_caught_up(stream, handle, f"{root}/checkpoint")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chairside.operators.rate_windows import FIRST_HIT_SCHEMA, first_hit_windows
 from chairside.sources.tables import tables
 from chairside.streaming.common import (
-    Landing, Versioned, read_stream, run_until_caught_up, run_update_mode, upsert_version, work_folder,
+    Landing, Versioned, read_stream, run_until_caught_up, run_update_mode, work_folder,
 )
 
 WINDOW_SECONDS = 15 * 60
@@ -25,12 +25,11 @@ def request_rate_audit_epoch(spark: SparkSession, source, folder: str | None = N
 
     A streaming ``dropDuplicates`` on the request id feeds a count per
     (client, window) in update mode, with no watermark, so late rows count
-    in the window of their ts; each micro-batch replaces the changed windows
-    in the next version of the window table.
+    in the window of their ts; each micro-batch writes the changed windows.
     """
     t = tables(spark, source)
     root = work_folder(spark, "rate-audit-epoch", folder)
-    table = Versioned(spark, f"{root}/windows")
+    table = Versioned(spark, f"{root}/windows", ["client", "window_start"])
     stream = read_stream(spark, t, "api_requests", stream_folder, files_per_trigger)
     start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / window_seconds) * window_seconds)
     running = (stream.dropDuplicates(["request_id"])
@@ -39,7 +38,7 @@ def request_rate_audit_epoch(spark: SparkSession, source, folder: str | None = N
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         out = changed.withColumn("excess", F.greatest(F.col("hits") - limit, F.lit(0)).cast("bigint"))
-        upsert_version(table, out, ["client", "window_start"], batch_id)
+        table.write(out, batch_id)
 
     run_update_mode(running, handle, f"{root}/checkpoint")
     return table.latest(EPOCH_SCHEMA)
@@ -55,14 +54,14 @@ def request_rate_audit(spark: SparkSession, source, folder: str | None = None,
     appends its new requests to a landed log, then re-chains each touched
     client from its last window that starts a full window before the
     batch's earliest hit (earlier windows cannot change), and replaces that
-    client's later windows in the next version of the window table.  The result is
+    client's later windows.  The result is
     placed by ts, so it depends neither on arrival order nor on the split
     into micro-batches.
     """
     t = tables(spark, source)
     root = work_folder(spark, "rate-audit", folder)
     landing = Landing(spark, f"{root}/landed", ["request_id"])
-    table = Versioned(spark, f"{root}/windows")
+    table = Versioned(spark, f"{root}/windows", ["client", "window_start"])
 
     span = F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
 
@@ -79,20 +78,14 @@ def request_rate_audit(spark: SparkSession, source, folder: str | None = None,
             starts = prev.join(lows, "client").filter(F.col("window_start") <= F.col("_min_new") - span)
             restart = lows.join(starts.groupBy("client").agg(F.max("window_start").alias("_from")),
                                 "client", "left")
-        history = (landing.landed(batch_id + 1).select("request_id", "client", "ts")
+        history = (landing.landed(batch_id + 1, restart, "client")
                    .join(restart.select("client", "_from"), "client")
                    .filter(F.col("_from").isNull() | (F.col("ts") >= F.col("_from")))
                    .drop("_from"))
         fresh = first_hit_windows(history, window_seconds, limit)
-        if prev is None:
-            out = fresh
-        else:
-            kept = (prev.join(restart.select("client", "_from", F.lit(True).alias("_touched")), "client", "left")
-                    .filter(F.col("_touched").isNull()
-                            | (F.col("_from").isNotNull() & (F.col("window_start") < F.col("_from"))))
-                    .drop("_from", "_touched"))
-            out = kept.unionByName(fresh)
-        table.write(out, batch_id)
+        replaced = None if prev is None else prev.join(restart, "client").filter(
+            F.col("_from").isNull() | (F.col("window_start") >= F.col("_from")))
+        table.write(fresh, batch_id, replaced)
 
     # Repeated request ids are dropped by the stream's own de-duplication
     # state, so each batch only appends its new rows to the landed log.

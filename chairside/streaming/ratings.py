@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions.columns import exact_mean, truthy
-from chairside.streaming.common import Versioned, read_stream, run_update_mode, upsert_version, work_folder
+from chairside.streaming.common import Versioned, read_stream, run_update_mode, work_folder
 
 RATINGS_SCHEMA = "stylist_id bigint, rating_sum bigint, review_count bigint"
 
@@ -25,11 +25,10 @@ def stream_stylist_ratings(spark: SparkSession, source, folder: str | None = Non
     however often it arrives) feeds a streaming aggregate per stylist in
     update mode; the state store holds one running sum and count per
     stylist.  No watermark is used, so late reviews still count.  Each
-    micro-batch replaces the changed stylists in the next version of the
-    rating table.  Returns the final rating table.
+    micro-batch writes the changed stylists only.  Returns the final rating table.
     """
     root = work_folder(spark, "stylist-ratings", folder)
-    table = Versioned(spark, f"{root}/ratings")
+    table = Versioned(spark, f"{root}/ratings", ["stylist_id"])
     stream = read_stream(spark, source, "reviews", stream_folder, files_per_trigger)
     running = (stream.dropDuplicates(["id"])
                .filter(truthy("is_approved") & F.col("stylist_id").isNotNull())
@@ -38,7 +37,7 @@ def stream_stylist_ratings(spark: SparkSession, source, folder: str | None = Non
                     F.count(F.lit(1)).alias("review_count")))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert_version(table, _with_rating(changed), ["stylist_id"], batch_id)
+        table.write(_with_rating(changed), batch_id)
 
     run_update_mode(running, handle, f"{root}/checkpoint")
     return _with_rating(table.latest(RATINGS_SCHEMA).select("stylist_id", "rating_sum", "review_count"))

@@ -5,43 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.plans.inventory import with_low_flag
+from chairside.plans.inventory import stock_levels
 from chairside.sources.tables import tables
-from chairside.streaming.common import Versioned, run_update_mode, upsert_version, work_folder
+from chairside.streaming.common import Versioned, read_stream, run_update_mode, work_folder
 
-SALES_SCHEMA = ("id bigint, product_id bigint, transaction_id bigint, quantity int, "
-                "price decimal(10,2), total decimal(10,2), sold_at timestamp")
+SOLD_SCHEMA = "product_id bigint, sold bigint"
 
 
-def stream_stock_levels(spark: SparkSession, source, sales_folder: str, folder: str | None = None,
+def stream_stock_levels(spark: SparkSession, source, folder: str | None = None, stream_folder: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Running stock per product while sales arrive, with the low-stock flag.
 
     A streaming ``dropDuplicates`` on the sale id (a sale counts once) feeds
-    a running sum of sold quantities per product in update mode; the state
-    store holds one row per product and no watermark is used, so late
-    sales count.  Each micro-batch replaces the changed products in the
-    next version of the sold-quantity table.  The result
+    a running sum of sold quantities per product in update mode; no
+    watermark is used, so late sales count.  Each micro-batch writes the
+    changed products only.  Stock adjustments are a static table.  The result
     converges to the batch stock levels over the same sales.
     """
     t = tables(spark, source)
     root = work_folder(spark, "stock-levels", folder)
-    table = Versioned(spark, f"{root}/sold")
-    reader = spark.readStream.schema(SALES_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    running = (reader.parquet(sales_folder).dropDuplicates(["id"])
+    table = Versioned(spark, f"{root}/sold", ["product_id"])
+    running = (read_stream(spark, t, "product_sales", stream_folder, files_per_trigger).dropDuplicates(["id"])
                .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold")))
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert_version(table, changed, ["product_id"], batch_id)
-
-    run_update_mode(running, handle, f"{root}/checkpoint")
-    sold = table.latest("product_id bigint, sold bigint")
-    p = t.catalog("products").select(F.col("id").alias("product_id"), "name", "is_active", "min_stock",
-                                     F.col("stock").alias("opening"))
-    out = p.join(sold, "product_id", "left").withColumn(
-        "stock", (F.coalesce("opening", F.lit(0)) - F.coalesce("sold", F.lit(0))).cast("bigint"))
-    return with_low_flag(out).select("product_id", "name", "opening",
-                                     (-F.coalesce("sold", F.lit(0))).cast("bigint").alias("moved"),
-                                     "stock", "min_stock", "is_active", "low_stock")
+    run_update_mode(running, table.write, f"{root}/checkpoint")
+    sold = table.latest(SOLD_SCHEMA).select("product_id", F.col("sold").alias("quantity"))
+    return stock_levels(spark, t, sold, t.clean("stock_adjustments"))

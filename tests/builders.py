@@ -6,21 +6,20 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from chairside.sources.schemas import SCHEMAS
-from chairside.sources.tables import Tables
+from chairside.sources.tables import DECLARED, Tables
 
 T0 = dt.datetime(2025, 1, 1, 8, 0, 0)
 
 
 def rows_of(spark, name, rows):
-    schema = SCHEMAS[name]
+    schema = DECLARED[name]
     full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(full, schema)
 
 
 def make_tables(spark, **tables):
     """Tables from lists of dicts; every declared table not given is empty."""
-    frames = {name: rows_of(spark, name, tables.get(name, [])) for name in SCHEMAS}
+    frames = {name: rows_of(spark, name, tables.get(name, [])) for name in DECLARED}
     return Tables(spark, frames=frames)
 
 

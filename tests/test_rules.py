@@ -218,7 +218,7 @@ def test_shifts_stock_and_media(spark):
                                    (2, 2, 5, 3, Decimal("10.00"), Decimal("30.00"), T0)],
                                   "id bigint, product_id bigint, transaction_id bigint, quantity int, "
                                   "price decimal(10,2), total decimal(10,2), sold_at timestamp")
-    adj = spark.createDataFrame([(3, 1, "add"), (1, 1, "remove")], "id bigint, amount bigint, operation string")
+    adj = spark.createDataFrame([(3, 1, "add"), (1, 1, "remove")], "product_id bigint, amount bigint, operation string")
     got = {r.product_id: (r.stock, r.low_stock) for r in inventory.stock_levels(spark, t, sales, adj).collect()}
     assert got == {1: (2, True), 2: (-2, False), 3: (5, False)}
     # Upload names below are made up for the test.

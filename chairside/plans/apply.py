@@ -197,22 +197,23 @@ def outbox_into(spark: SparkSession, source, dest: str | None = None, as_of=None
     return publish(spark, _dest(spark, dest, "outbox"), {"outbox": msgs})
 
 
-def refunds_into(spark: SparkSession, source, dest: str | None = None) -> str:
-    """Write the loyalty ledger with one negative 'adjustment' for each refunded
-    payment, and customers with the balance that it leaves them.
+def loyalty_into(spark: SparkSession, source, manual: DataFrame | None = None, dest: str | None = None) -> str:
+    """Append all new entries to the loyalty ledger, and write customers with the points that they leave.
 
-    Both are derived from the payment feed, so a rerun takes nothing back twice."""
+    Run on what it has written, it finds no new entry and changes no balance."""
     from chairside.plans import loyalty
     t = tables(spark, source)
-    earned = loyalty.payment_loyalty_ledger(spark, t).select("transaction_id", "customer_id", "points", "type")
-    back = loyalty.refunded_entries(t).select(
-        "transaction_id", "customer_id", (-F.col("points")).alias("points"), F.lit("adjustment").alias("type"))
-    lost = loyalty.take_back_refunded_points(spark, t).select("customer_id", F.col("balance").alias("_left"))
-    left = loyalty.loyalty_balances(spark, t).join(lost, "customer_id", "left").select(
-        F.col("customer_id").alias("id"), F.coalesce("_left", "balance").alias("_points"))
+    entries = loyalty.new_entries(t, manual).checkpoint()
+    left = loyalty.balances_after(t, entries).select(F.col("customer_id").alias("id"), F.col("balance").alias("_points"))
     c = t.clean("customers").join(left, "id").withColumn("loyalty_points", F.col("_points"))
-    return publish(spark, _dest(spark, dest, "refunds"), {
-        "loyalty_ledger": earned.union(back), "customers": _shape(c, "customers")})
+    ledger = t.clean("loyalty_ledger").union(entries) if t.holds("loyalty_ledger") else entries
+    return publish(spark, _dest(spark, dest, "loyalty"), {"loyalty_ledger": ledger, "customers": _shape(c, "customers")})
+
+
+def refunds_into(spark: SparkSession, source, dest: str | None = None) -> str:
+    """Write the loyalty ledger with a negative 'adjustment' for each refunded payment,
+    and customers with the balance that it leaves them."""
+    return loyalty_into(spark, source, dest=dest)
 
 
 def merged_profiles_into(spark: SparkSession, source, dest: str | None = None) -> str:

@@ -138,3 +138,57 @@ SELECT e.customer_id, count(DISTINCT e.transaction_id) AS payments, sum(e.points
   (any_value(held.balance) - sum(e.points))::BIGINT AS balance
 FROM e JOIN r ON r.id = e.transaction_id JOIN held ON held.customer_id = e.customer_id GROUP BY 1
 """
+
+
+def new_entries(t, manual: DataFrame | None = None) -> DataFrame:
+    """All points that are due but not in the stored ledger yet, in the ledger's form.
+
+    Each entry has an id that says what it is for, and counts once, however often the
+    job runs: an award for a payment or a completed booking, a negative adjustment for a
+    refunded payment, or a row of ``manual`` (``id``, ``customer_id`` and signed ``points``).
+    A payment that is refunded again gives back what it has earned since.  Entries of
+    unknown customers are left out.
+    """
+    from chairside.plans.requests import status_change_verdicts
+    ledger = t.clean("loyalty_ledger") if t.holds("loyalty_ledger") else None
+    named = lambda kind, *parts: F.concat_ws("/", F.lit(kind), *parts).alias("entry_id")
+    awards = payment_loyalty_ledger(t.spark, t).withColumn("at", F.unix_micros("updated_at"))
+    none = F.lit(None).cast("bigint").alias("transaction_id")
+    earned = awards.select(named("earn", "transaction_id", "at"), "customer_id", "points", F.lit("earn").alias("type"), "transaction_id")
+
+    owners = t.bookings.select(F.col("id").alias("booking_id"), "customer_id")
+    completed = status_change_verdicts(t).filter(F.col("points") != 0).join(owners, "booking_id").select(
+        named("completion", "request_id"), "customer_id", F.col("points").cast("bigint"), F.lit("completion"), none)
+
+    refunded = t.payments.filter(F.col("payment_status") == "refunded").select(F.col("id").alias("transaction_id"))
+    back = awards.join(refunded, "transaction_id", "left_semi").groupBy("transaction_id", "customer_id").agg(
+        F.max("at").alias("at"), F.sum("points").alias("points"))
+    if ledger is not None:
+        taken = ledger.filter("type = 'adjustment'").groupBy("transaction_id").agg(F.sum("points").alias("taken"))
+        back = back.join(taken, "transaction_id", "left").withColumn("points", F.col("points") + zero_if_null("taken"))
+    back = back.select(named("refund", "transaction_id", "at"), "customer_id", -F.col("points"), F.lit("adjustment"), "transaction_id")
+
+    entries = earned.union(completed).union(back)
+    if manual is not None:
+        entries = entries.union(manual.select(named("manual", "id"), "customer_id", F.col("points").cast("bigint"), F.lit("manual"), none))
+    entries = entries.join(t.clean("customers").select(F.col("id").alias("customer_id")), "customer_id", "left_semi").select(
+        "entry_id", "customer_id", "points", "type", "transaction_id")
+    return entries if ledger is None else entries.join(ledger.select("entry_id"), "entry_id", "left_anti")
+
+
+def balances_after(t, entries: DataFrame) -> DataFrame:
+    """What new ledger entries leave each customer: the sums by kind, and the balance, which may be negative."""
+    part = lambda *kinds: F.sum(F.when(F.col("type").isin(*kinds), F.col("points")).otherwise(0))
+    sums = entries.groupBy("customer_id").agg(
+        part("earn", "completion").alias("awarded"), (-part("adjustment")).alias("taken_back"), part("manual").alias("manual"))
+    held = t.clean("customers").select(F.col("id").alias("customer_id"), zero_if_null("loyalty_points").alias("held"))
+    out = held.join(sums, "customer_id", "left").select(
+        "customer_id", "held", *(zero_if_null(c).cast("bigint").alias(c) for c in ("awarded", "taken_back", "manual")))
+    return out.select("customer_id", "awarded", "taken_back", "manual",
+                      (F.col("held") + F.col("awarded") - F.col("taken_back") + F.col("manual")).cast("bigint").alias("balance"))
+
+
+def post_loyalty_entries(spark: SparkSession, source, manual: DataFrame | None = None) -> DataFrame:
+    """Each customer's balance once all new awards, refunds and manual entries are posted."""
+    t = tables(spark, source)
+    return balances_after(t, new_entries(t, manual))

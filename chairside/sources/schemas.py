@@ -102,6 +102,9 @@ SHOP_SCHEMAS: dict[str, StructType] = {
     "stock_adjustments": _struct(
         ("id", LongType()), ("product_id", LongType()), ("amount", LongType()), ("operation", StringType()),
         ("created_at", TimestampType())),
+    "loyalty_ledger": _struct(
+        ("entry_id", StringType()), ("customer_id", LongType()), ("points", LongType()), ("type", StringType()),
+        ("transaction_id", LongType())),
     "uploads": _struct(
         ("id", LongType()), ("path", StringType()), ("field_name", StringType()), ("request_path", StringType()),
         ("original_name", StringType()), ("mime_type", StringType()), ("size", LongType()), ("uploaded_at", TimestampType())),

@@ -70,6 +70,11 @@ class Tables:
             self._shaped[name] = df
         return self._shaped[name]
 
+    def holds(self, name: str) -> bool:
+        """Whether the table was given or is stored."""
+        from chairside.sources.store import path_exists
+        return name in self._frames or (self.root is not None and path_exists(self.spark, self.path(name)))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.clean(name)
 

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chairside.plans import apply, customers, requests, schedule
-from chairside.sources.tables import Tables
-from tests.builders import T0, booking, hm, make_tables, request
+from chairside.plans import apply, customers, loyalty, requests, schedule
+from chairside.sources.tables import Tables, tables
+from tests.builders import T0, booking, hm, make_tables, payment, request
 
 DAY = dt.date(2025, 3, 3)  # a Monday
 
@@ -90,3 +90,38 @@ def test_refunds_enter_the_ledger_once(spark, sf_dir, dest):
     back = spark.read.parquet(f"{folder}/loyalty_ledger").filter("type = 'adjustment'")
     assert back.count() == back.select("transaction_id").distinct().count() > 0
     assert back.filter("points > 0").count() == 0
+
+
+def test_loyalty_entries_count_once(spark, sf_dir, dest):
+    t = tables(spark, sf_dir)
+    ids = [r.id for r in t.clean("customers").limit(3).collect()]
+    manual = spark.createDataFrame([(1, ids[0], 500), (2, ids[0], -120), (3, ids[1], 7), (4, -1, 9), (5, None, 9)], "id long, customer_id long, points long")
+    rows = {r.customer_id: r for r in loyalty.post_loyalty_entries(spark, t, manual).collect()}
+    assert (rows[ids[0]].manual, rows[ids[1]].manual, rows[ids[2]].manual) == (380, 7, 0)
+    held = {r.customer_id: r for r in loyalty.loyalty_balances(spark, t).collect()}
+    back = {r.customer_id: r.points for r in loyalty.take_back_refunded_points(spark, t).collect()}
+    assert set(rows) == set(held)
+    for i, r in rows.items():
+        assert (r.awarded, r.taken_back) == (held[i].earned + held[i].completion, back.get(i, 0))
+        assert r.balance == held[i].balance - r.taken_back + r.manual
+
+    read = lambda folder, name: spark.read.parquet(f"{folder}/{name}")
+    folder = apply.loyalty_into(spark, t, manual, dest)
+    written = t.with_frames(customers=read(folder, "customers"), loyalty_ledger=read(folder, "loyalty_ledger"))
+    assert {(r.awarded, r.taken_back, r.manual) for r in loyalty.post_loyalty_entries(spark, written, manual).collect()} == {(0, 0, 0)}
+    again = apply.loyalty_into(spark, written, manual, dest)
+    points = lambda at: {r.id: r.loyalty_points for r in read(at, "customers").collect()}
+    assert points(again) == points(folder) == {i: r.balance for i, r in rows.items()}
+    assert read(again, "loyalty_ledger").count() == read(folder, "loyalty_ledger").count()
+
+
+def test_a_payment_refunded_twice(spark, dest):
+    # Made-up history: paid, refunded, paid and refunded again, posted after each refund.
+    steps = [payment(1, s, m, "50000.00") for m, s in enumerate(["pending", "paid", "refunded", "paid", "refunded"])]
+    people = dict(bookings=[booking(1, 0, 600)], customers=[dict(id=1, user_id=1, loyalty_points=3, created_at=T0, updated_at=T0)])
+    t = make_tables(spark, payments=steps[:3], **people)
+    for until in (3, 4, 5, 5):
+        t = t.with_frames(payments=make_tables(spark, payments=steps[:until]).raw("payments"))
+        folder = apply.loyalty_into(spark, t, dest=dest)
+        t = t.with_frames(customers=spark.read.parquet(f"{folder}/customers"), loyalty_ledger=spark.read.parquet(f"{folder}/loyalty_ledger"))
+        assert t.clean("customers").first().loyalty_points == (8 if until == 4 else 3)

@@ -182,13 +182,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20)
             lo = hi
 
 
-def anchors(code: np.ndarray, first: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(
+    code: np.ndarray, first: np.ndarray, size: int, gram: int, beside: bool = False,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each window of ``size`` codes inside a row: its start, and the position and hash of its smallest gram.
 
     Equal windows choose equal grams at equal places (leftmost where grams
     tie), so a window can only repeat where its anchor does; neighbouring
     windows mostly share their anchor, which makes anchors few.  The smallest hashes
     are mixed again, since they would crowd into the first slots of a bitmap.
+    With ``beside``, the hash also covers the gram next to the smallest one, on the
+    side where the window has more room, so fewer windows share it by chance.
     """
     grams = window_hashes(code, gram)
     start = np.flatnonzero(within_rows(first, size))
@@ -203,7 +207,11 @@ def anchors(code: np.ndarray, first: np.ndarray, size: int, gram: int) -> tuple[
     if rest := span - reach:
         least = np.minimum(least[:-rest], least[rest:])
     at = start + ((least[start] - start.astype(np.uint64)) & low).astype(np.int64)
-    return start, at, mix(grams[at])
+    if not beside:
+        return start, at, mix(grams[at])
+    step = min(gram, (size - gram) // 2)
+    right = at - start <= size - gram - step
+    return start, at, mix(mix(grams[at]) ^ grams[np.where(right, at + step, at - step)], 1) ^ right.astype(np.uint64)
 
 
 def bitmap_key(values, bits: int):

@@ -1,8 +1,12 @@
 """Suffix arrays against plain sorting, and removal against a count of all strings."""
 
 import random
+import time
 from collections import Counter
 
+import pytest
+
+from chairside.llm import repeated_strings as rs
 from chairside.llm.repeated_strings import remove_repeated_strings, suffix_array
 from tests.llm.rows import ODD_TEXTS, documents, syllables
 
@@ -30,7 +34,21 @@ def brute_force(texts, length):
     return sorted(out, key=repr)
 
 
-def test_matches_all_strings(spark):
+def test_suffix_array_takes_linear_time():
+    def seconds(text):
+        start = time.perf_counter()
+        suffix_array(text)
+        return time.perf_counter() - start
+
+    for unit in (b"a", b"ab", b"aab"):
+        least = lambda n: min(seconds(unit * n + b"b") for _ in range(3))
+        assert least(40_000) < 7 * least(10_000)
+
+
+@pytest.mark.parametrize(("gram", "crowd"), [(64, 10_000), (6, 10_000), (6, 3)])
+def test_matches_all_strings(spark, monkeypatch, gram, crowd):
+    monkeypatch.setattr(rs, "GRAM", gram)
+    monkeypatch.setattr(rs, "CROWD", crowd)
     rng = random.Random(9)
     passages = [" ".join(syllables(rng, rng.randrange(3, 25))) for _ in range(8)]
     texts = []

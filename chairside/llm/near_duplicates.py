@@ -18,6 +18,11 @@ members than that, those still outside the largest part then meet the members of
 all other parts, so no link that could join two groups is left out.  These are
 many pairs of similar texts, so they are compared in blocks, on 2048 hashes, which
 tell a similarity just below the threshold from one above it.
+
+Texts that share boilerplate fill buckets too, though few of them are near duplicates.
+Two sets that reach the threshold share one of their rarest shingles, in any order of
+shingles that serves for all sets, if each looks at as many as it could lack and one more.  So a bucket's
+members meet over such shingles instead, wherever that makes fewer pairs.
 """
 
 from __future__ import annotations
@@ -44,6 +49,8 @@ FINE_HASHES = 2048
 FINE_BATCH = 256
 FINE_ROWS = 1000
 BLOCK = 128
+#: A shingle in more texts than this comes after all rarer ones.
+COMMON = 8
 FILTER_BITS = 25
 
 _random = np.random.default_rng(20240229)
@@ -190,6 +197,50 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], least: tuple[int, ...]) -
             yield pa.record_batch({"a": np.minimum(doc[i], to[j]), "b": np.maximum(doc[i], to[j])})
 
 
+def _shingle_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in tx.slices(batches, "text"):
+        value, n = np.unique(shingles(batch.column("text"), width)[0], return_counts=True)
+        yield pa.record_batch({"shingle": value.view(np.int64), "n": n})
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text that it must share with any near duplicate, rare ones first."""
+    for batch in tx.slices(batches, "text"):
+        value, first = shingles(batch.column("text"), width)
+        size = np.diff(first)
+        row = np.repeat(np.arange(len(size)), size)
+        order = np.lexsort((value, tx.marked(common.value, value), row))
+        # A set may lack so many shingles of a near duplicate, and must share one of any more.
+        most = size - -(-size * percent // 100) + 1
+        kept = order[np.arange(len(row)) - np.repeat(first[:-1], size) < np.repeat(most, size)]
+        yield pa.record_batch({"doc": batch.column("doc").take(pa.array(row[kept])), "shingle": value[kept].view(np.int64)})
+
+
+def _rare_pairs(crowds: DataFrame, texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The crowds that their members' rarest shingles cut into fewer pairs, by ``main``, and these pairs."""
+    listed = tx.bitmap(crowds.select(F.xxhash64("doc").alias("id")), "id", FILTER_BITS)
+    inside = texts.select("doc", "text", F.xxhash64("doc").alias("id")).mapInArrow(
+        lambda batches: _listed(batches, listed), "doc long, text string",
+    )
+    counts = inside.mapInArrow(lambda batches: _shingle_counts(batches, width), "shingle long, n long")
+    common = tx.bitmap(counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > COMMON), "shingle", FILTER_BITS)
+    rare = inside.mapInArrow(lambda batches: _rarest(batches, width, percent, common), "doc long, shingle long")
+    keyed = crowds.join(rare, "doc").checkpoint()
+    work = lambda rows, *keys: rows.groupBy(*keys).agg(
+        (F.count("*") * F.count_if(F.col("part") != F.col("main"))).alias("pairs"), (F.min("part") != F.max("part")).alias("mixed"),
+    ).where("mixed")
+    over = work(keyed, "main", "shingle").checkpoint()
+    cheaper = (
+        work(crowds, "main").join(over.groupBy("main").agg(F.sum("pairs").alias("rare")), "main", "left")
+        .where(F.coalesce("rare", F.lit(0)) < F.col("pairs")).select("main").checkpoint()
+    )
+    met = keyed.join(over.select("main", "shingle").join(cheaper, "main"), ["main", "shingle"])
+    outside = met.where("part <> main").select("main", "shingle", "part", "doc")
+    others = met.select("main", "shingle", F.col("part").alias("other"), F.col("doc").alias("to"))
+    pairs = outside.join(others, ["main", "shingle"]).where("part <> other and (other = main or doc < to)")
+    return cheaper, pairs.select(F.least("doc", "to").alias("a"), F.greatest("doc", "to").alias("b")).distinct()
+
+
 def _outside_pairs(crowds: DataFrame, texts: DataFrame, width: int, threshold: float, miss: float) -> DataFrame:
     """Plausible pairs of each crowd (``main``, ``part``, ``doc``) between members outside its main part and other parts."""
     crowds = crowds.checkpoint()
@@ -297,7 +348,12 @@ def near_duplicate_groups(
         .where("parts > 1").select("band", "main")
     )
     crowds = grouped.join(largest, "band").select("main", "part", "doc").distinct()
-    outside = _outside_pairs(crowds, keyed, width, percent / 100, miss)
+    crowds = crowds.checkpoint()
+    cut, rare = _rare_pairs(crowds, keyed, width, percent)
+    sketches = classes.select(F.struct("doc", "size", "sketch").alias("x"))
+    rare = rare.join(sketches, F.col("a") == F.col("x.doc")).join(sketches.withColumnRenamed("x", "y"), F.col("b") == F.col("y.doc"))
+    outside = _outside_pairs(crowds.join(cut, "main", "left_anti"), keyed, width, percent / 100, miss)
+    outside = outside.union(rare.where(plausible).select("a", "b"))
     links = links.union(_confirm(outside.distinct(), keyed, width, percent))
 
     copies = described.where("size > 0").select("set_a", "set_b", "size", F.col("doc").alias("b"))

@@ -1,10 +1,10 @@
 """Removal of byte strings that occur more than once, by suffix arrays over shards.
 
-Every string of 200 bytes names an anchor, its smallest 64-byte hash with the one beside
-it; equal strings name equal anchors.  Neighbouring strings with one anchor form a
-segment.  Segments whose anchor occurs once hold nothing repeated.  The others are dealt
-by anchor, equal segments once.  What is left of them after a look at the strings'
-hashes goes into a suffix array, which brings equal strings next to each other.
+Every string of 200 bytes names an anchor, its smallest 64-byte hash; equal strings
+name equal anchors.  Neighbouring strings with one anchor form a segment.  Segments whose anchor occurs once hold nothing repeated.  The others are dealt
+by anchor, equal segments once.  What is left of many anchors' segments after a look at
+the strings' hashes goes into a suffix array, which brings equal strings next to each
+other.
 
 Where an anchor is very common, as in a passage that many documents share, the strings
 around it are counted by their hashes first.  Segments then end where the passage ends,
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,9 @@ from chairside.llm import text as tx
 
 LENGTH = 200
 GRAM = 64
-CROWD = 10_000
+#: So many segments of one anchor are compared in one task; they take some 15 MB.
+CROWD = 50_000
+CHUNK = 2 << 20
 FILTER_BITS = 27
 SLICE = 2 << 20
 SPANS = "array<struct<start: int, stop: int>>"
@@ -106,13 +107,13 @@ def suffix_array(text: bytes) -> list[int]:
 
 def _anchored(batch: pa.RecordBatch, length: int, gram: int) -> tuple:
     data, first = tx.utf8(batch.column("text"))
-    return data, first, *tx.anchors(_CODES[data], first, length, gram, beside=True)
+    return data, first, *tx.anchors(_CODES[data], first, length, gram)
 
 
-def _runs(start: np.ndarray, at: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+def _runs(start: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Where runs of neighbouring strings with one anchor begin."""
     new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 0) | (np.diff(start) != 1) | (anchor[1:] != anchor[:-1])
+    new[1:] = (np.diff(at) != 0) | (np.diff(start) != 1)
     return np.flatnonzero(new)
 
 
@@ -124,7 +125,7 @@ def _count(values: np.ndarray) -> pa.RecordBatch:
 def _count_anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
     for batch in tx.slices(batches, "text", SLICE):
         *_, start, at, anchor = _anchored(batch, length, gram)
-        yield _count(anchor[_runs(start, at, anchor)])
+        yield _count(anchor[_runs(start, at)])
 
 
 def _string_hashes(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
@@ -154,7 +155,7 @@ def _segments(
         start, at, anchor = start[may], at[may], anchor[may]
         if not len(start):
             continue
-        run = _runs(start, at, anchor)
+        run = _runs(start, at)
         lo, hi = start[run], start[np.append(run[1:], len(start)) - 1] + length
         row = np.searchsorted(first, lo, "right") - 1
         raw = data.tobytes()
@@ -233,16 +234,33 @@ def _repeated_starts(pieces: Counter[bytes], length: int) -> dict[bytes, list[in
     return found
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come sorted by anchor, in tables of about ``CHUNK`` bytes that hold all rows of their anchors."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in tx.slices(batches, "segment", CHUNK):
+        anchor = batch.column("anchor").to_numpy()
+        cut = int(np.searchsorted(anchor, anchor[-1]))
+        if waiting and (cut or waiting[-1].column("anchor")[-1].as_py() != anchor[0]):
+            head = int(np.searchsorted(anchor, waiting[-1].column("anchor")[-1].as_py(), "right"))
+            # The waiting anchor ends in this batch.
+            yield pa.Table.from_batches([*waiting, batch.slice(0, head)])
+            batch, waiting, cut = batch.slice(head), [], cut - head
+        if cut > 0:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+            batch = batch.slice(cut)
+        waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Compare the segments of each anchor; rows come sorted by anchor."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for anchor, group in groupby(rows, key=lambda row: row[0]):
-        _, names, segments, times = zip(*group)
-        kept = [(anchor, name, spans) for name, spans in zip(names, repeated_in(segments, times, length)) if spans]
-        if kept:
-            anchors, names, spans = zip(*kept)
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-            yield pa.record_batch([pa.array(anchors, pa.int64()), pa.array(names), pa.array(spans, kind)], ["anchor", "name", "spans"])
+    """Compare the segments of each anchor; equal strings have equal anchors, so many anchors can be taken at once."""
+    for table in _chunks(batches):
+        spans = repeated_in(table["segment"].to_pylist(), table["n"].to_pylist(), length)
+        kept = pa.array([k for k, found in enumerate(spans) if found], pa.int64())
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+        found = table.select(["anchor", "name"]).take(kept).append_column("spans", pa.array([s for s in spans if s], kind))
+        yield from found.to_batches()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+from chairside.llm import near_duplicates as nd
+from chairside.llm import text as tx
 from chairside.llm.graph import components
 from chairside.llm.near_duplicates import near_duplicate_groups
 from tests.llm.rows import ODD_TEXTS, documents, syllables
@@ -78,3 +80,16 @@ def test_components_of_a_long_path(spark):
     nodes = {n for a, b in links if a != b for n in (a, b)}
     assert {r.node: r.component for r in got} == joined(nodes, [x for x in links if x[0] != x[1]])
     assert len(got) == len(nodes)
+
+
+def test_boilerplate_makes_few_pairs(spark):
+    rng = random.Random(4)
+    notice = " ".join(f"notice{k}" for k in range(60))
+    rows = [(i, notice + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))) for i in range(1500)]
+    rows += [(5000 + i, rows[i][1][:-8]) for i in range(0, 1500, 50)]
+    texts = tx.keyed(documents(spark, rows))
+    crowds = texts.selectExpr("0L as main", "if(doc >= 5000, doc - 5000, doc) as part", "doc")
+    cut, pairs = nd._rare_pairs(crowds, texts, 5, 80)
+    assert cut.count() == 1 and pairs.count() < 1000
+    found = near_duplicate_groups(documents(spark, rows)).where("not kept").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(5000 + i, i) for i in range(0, 1500, 50)]

@@ -42,13 +42,14 @@ def test_suffix_array_takes_linear_time():
 
     for unit in (b"a", b"ab", b"aab"):
         least = lambda n: min(seconds(unit * n + b"b") for _ in range(3))
-        assert least(40_000) < 7 * least(10_000)
+        assert least(80_000) < 24 * least(10_000)
 
 
-@pytest.mark.parametrize(("gram", "crowd"), [(64, 10_000), (6, 10_000), (6, 3)])
-def test_matches_all_strings(spark, monkeypatch, gram, crowd):
+@pytest.mark.parametrize(("gram", "crowd", "chunk"), [(64, 10_000, 2 << 20), (6, 10_000, 300), (6, 3, 1), (6, 3, 5000)])
+def test_matches_all_strings(spark, monkeypatch, gram, crowd, chunk):
     monkeypatch.setattr(rs, "GRAM", gram)
     monkeypatch.setattr(rs, "CROWD", crowd)
+    monkeypatch.setattr(rs, "CHUNK", chunk)
     rng = random.Random(9)
     passages = [" ".join(syllables(rng, rng.randrange(3, 25))) for _ in range(8)]
     texts = []

@@ -37,7 +37,8 @@ GRAM = 64
 CROWD = 50_000
 CHUNK = 2 << 20
 FILTER_BITS = 27
-SLICE = 2 << 20
+#: The arrays over so many bytes stay in a core's cache.
+SLICE = 1 << 18
 SPANS = "array<struct<start: int, stop: int>>"
 _CODES = tx.mix(np.arange(256, dtype=np.uint64))
 

@@ -163,6 +163,10 @@ def within_rows(first: np.ndarray, size: int) -> np.ndarray:
     if n < size:
         return np.empty(0, bool)
     inside = np.ones(n + size, bool)
+    if len(first) < size:
+        for start, end in zip(first.tolist(), first[1:].tolist()):
+            inside[max(start, end - size + 1) : end] = False
+        return inside[: n - size + 1]
     for back in range(1, size):
         crossing = first[1:] - back
         inside[crossing[crossing >= 0]] = False

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, known_languages, one_of_each, run
+from corpus_pipeline import STAGES, known_languages, mixed, one_of_each, run, sharded, without_benchmarks
 from tests.llm.rows import documents, syllables
 
 
@@ -32,3 +32,31 @@ def test_mixed_and_unnamed_languages_stay(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     for docs in (table, table.withColumn("lang", F.lit(None).cast("string"))):
         assert sorted(r.doc_id for r in known_languages(spark, docs, "").collect()) == [*range(90), 100]
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, epoch string, turn string, shard string, slot string"
+
+
+def test_stages_take_odd_tables_and_keep_all_columns(spark, scratch):
+    rng = random.Random(3)
+    text = " ".join(syllables(rng, 30))
+    spark.createDataFrame([("q1", text), (None, None)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    own = ("mine",) * 4
+    rows = [(i, " ".join(syllables(rng, 30)), "xx", "web", i, *own) for i in range(30)]
+    rows += [(40, None, None, None, None, *own), (40, None, None, None, None, *own), (41, "", "", "", 0, None, None, None, None),
+             (None, "word " * 40, "xx", "web", 1, *own), (42, "before " + text, "xx", "web", 1, *own), rows[3], rows[3]]
+    table = spark.createDataFrame(rows, SCHEMA)
+    for _, stage in STAGES:
+        docs = stage(spark, table, scratch)
+        assert docs.columns[:9] == table.columns
+        assert {r.epoch for r in docs.where("doc_id < 40").collect()} == {r.slot for r in docs.where("doc_id < 40").collect()} == {"mine"}
+        assert stage(spark, table.limit(0), scratch).count() == 0
+    assert [r.doc_id for r in table.exceptAll(without_benchmarks(spark, table, scratch)).collect()] == [42]
+    assert mixed(spark, table, scratch).exceptAll(table).count() == 0
+    dealt = sharded(spark, table, scratch)
+    assert dealt.columns[9:] == ["shard_", "slot_"] and dealt.drop("shard_", "slot_").exceptAll(table).count() == 0
+    assert dealt.count() == table.count() == dealt.select("shard_", "slot_").distinct().count()
+    for name, docs in (("some", table), ("none", table.limit(0))):
+        docs.write.parquet(f"{scratch}/{name}/documents.parquet")
+        spark.read.parquet(f"{scratch}/benchmark.parquet").write.parquet(f"{scratch}/{name}/benchmark.parquet")
+        assert (run(spark, f"{scratch}/{name}").count() > 0) == (name == "some")

@@ -4,6 +4,9 @@ Five stages, each over all that the one before has kept: documents in no
 recognisable language go, one document of each group of near duplicates stays,
 documents that hold benchmark passages go, the sources are mixed, and the rest is
 dealt into shards.
+
+Every stage takes nulls in any column, repeated rows and an empty table, and hands on
+all columns of a document, whatever their names.
 """
 
 from __future__ import annotations
@@ -30,10 +33,16 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("listed")), "left_anti")
 
 
+def _whole(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator uses, and the whole document as ``row``, so that no column of it is lost."""
+    return docs.select(*used, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those whose words fit no language well; a text may mix languages.
 
-    If no document names its language, all texts with letters stay.
+    If no document names its language, all texts with letters stay.  Null texts go; repeated rows are
+    judged alike.
     """
     field = train(docs)
     if not field.languages:
@@ -44,7 +53,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    """Keep the first document of each group that shares four fifths of its five-word shingles.
+
+    Texts without words (or null) are no copies of each other.  Rows that repeat id and text leave one.
+    """
     groups = near_duplicate_groups(docs)
     kept = _without(docs, groups.where("not kept"))
     repeated = docs.groupBy("doc_id", F.xxhash64("text").alias("sum")).count().where("count > 1").select("doc_id").distinct()
@@ -53,19 +65,28 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which ten words in a row stem from a benchmark item."""
+    """Drop documents in which ten words in a row stem from a benchmark item; those without words stay."""
     hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return _without(docs, hits.where(F.size("spans") > 0))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the largest sources to nine tenths of all tokens; no document is drawn twice, and no source is lost."""
-    return mix_sources(docs, budget=BUDGET, most_repeats=1.0, on_average=True, keep_sources=True).select(*docs.columns)
+    """Thin out the largest sources to nine tenths of all tokens; no document is drawn twice, and no source is lost.
+
+    A null source is a source; repeated rows are drawn one by one.
+    """
+    rows = _whole(docs, "doc_id", "text", "source")
+    return mix_sources(rows, budget=BUDGET, most_repeats=1.0, on_average=True, keep_sources=True).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into forty shards of equal size."""
-    return shard_rows(docs)
+    """Deal the documents into forty shards of equal size, with ``shard`` and ``slot`` of each.
+
+    If documents have a column of that name, an underscore tells the new one apart.
+    """
+    free = lambda name: free(f"{name}_") if name in docs.columns else name
+    dealt = shard_rows(_whole(docs, "doc_id", "text"))
+    return dealt.select("row.*", F.col("shard").alias(free("shard")), F.col("slot").alias(free("slot")))
 
 
 STAGES = [

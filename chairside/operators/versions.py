@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 
 def latest_versions(feed: DataFrame, key: str, order: str,
-                    count_as: str | None = None) -> DataFrame:
+                    times_as: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
     Rows tied on (key, order) must be copies.  Planned as a hash aggregate of
     ``max_by(struct)``, so each task keeps only the newest row per key before
     the shuffle (map-side combine) and arrival order plays no part.
-    ``count_as`` adds the number of distinct versions of the key.
+    ``times_as`` adds the distinct ``order`` values of the key, one for each version.
     """
     cols = feed.columns
     aggs = [F.max_by(F.struct(*cols), F.col(order)).alias("_row")]
-    if count_as:
-        aggs.append(F.size(F.collect_set(order)).cast("bigint").alias(count_as))
-    out = feed.groupBy(key).agg(*aggs).select("_row.*", *([count_as] if count_as else []))
+    if times_as:
+        aggs.append(F.collect_set(order).alias(times_as))
+    out = feed.groupBy(key).agg(*aggs).select("_row.*", *([times_as] if times_as else []))
     return out
 
 

@@ -179,14 +179,16 @@ def payment_snapshot_into(spark: SparkSession, source, dest: str | None = None,
                           appended: DataFrame | None = None) -> str:
     """Merge the payment feed into a snapshot table, or apply appended feed rows
     to a stored snapshot as an upsert."""
-    from chairside.plans.revenue import apply_payment_feed, transaction_snapshot
+    from chairside.plans.revenue import apply_payment_feed, payment_snapshot
     dest = _dest(spark, dest, "payment-snapshot")
     if appended is None:
-        snap = transaction_snapshot(spark, source)
+        snap = payment_snapshot(tables(spark, source))
     else:
         from chairside.sources.store import latest_set
-        snap = apply_payment_feed(spark.read.parquet(f"{latest_set(spark, dest)}/payments"), appended)
-    return publish(spark, dest, {"payments": snap})
+        stored = latest_set(spark, dest)
+        times = spark.read.parquet(f"{stored}/payment_versions")
+        snap = apply_payment_feed(spark.read.parquet(f"{stored}/payments").join(times, "id"), appended)
+    return publish(spark, dest, {"payments": snap.drop("version_times"), "payment_versions": snap.select("id", "version_times")})
 
 
 def outbox_into(spark: SparkSession, source, dest: str | None = None, as_of=None) -> str:
@@ -247,3 +249,16 @@ def assignments_into(spark: SparkSession, source, dest: str | None = None) -> st
     given = assign_stylists(spark, t).select(F.col("booking_id").alias("id"), F.col("stylist_id").alias("_given"))
     b = t.bookings.join(given, "id", "left").withColumn("stylist_id", F.coalesce("stylist_id", "_given"))
     return publish(spark, _dest(spark, dest, "assignments"), {"bookings": _shape(b, "bookings")})
+
+
+def repairs_into(spark: SparkSession, source, removed: dict[str, DataFrame] | None = None, dest: str | None = None) -> str:
+    """Write all tables without broken references, and the deleted rows as ``<table>_quarantine``.
+
+    With ``removed`` (``id`` by table) these rows are deleted first, with all that depends on them."""
+    t = tables(spark, source)
+    found = quality.follow_references(t, removed)
+    frames = {name: rows.filter(~F.col("gone")).drop("gone", "nulled") for name, rows in found.items()}
+    frames |= {f"{name}_quarantine": rows.filter("gone").drop("gone", "nulled") for name, rows in found.items()}
+    for name in set(removed or ()) - set(found):
+        frames[name] = t.clean(name).join(removed[name].select("id").distinct(), "id", "left_anti")
+    return publish(spark, _dest(spark, dest, "repairs"), frames)

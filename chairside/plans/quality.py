@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.operators.paging import positions_within
 from chairside.operators.versions import latest_versions
-from chairside.sources.schemas import DOMAINS, FOREIGN_KEYS, NOT_NULL, TABLE_NAMES
+from chairside.sources.schemas import DOMAINS, FOREIGN_KEYS, NOT_NULL, SHOP_FOREIGN_KEYS, TABLE_NAMES
 from chairside.sources.tables import tables
 
 # Unique keys besides the primary keys, with the normalization they compare under.
@@ -265,3 +265,63 @@ def assign_document_codes(spark: SparkSession, source, kind: str = "booking") ->
     unique within each creation day."""
     t = tables(spark, source)
     return missing_codes(t.bookings if kind == "booking" else t.payments, kind)
+
+
+# ----------------------------------------------------------------- references
+#: Tables with references, each after all tables that it refers to.
+REFERRING = ("services", "customers", "stylists", "stylist_schedules", "bookings", "booking_services", "payments",
+             "reviews", "product_sales")
+
+
+def follow_references(t, removed: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The rows of every referring table with ``gone`` and ``nulled``, as broken references leave them.
+
+    A row is gone if a reference that it can't do without names no row that stays, and
+    other broken references become null.  ``removed`` names rows (``id``) to delete from
+    any table first, so that what depends on them goes too.  Parents come before their
+    children, so one pass finds all, and only the keys of rows that stay are passed on.
+    """
+    removed, staying, out = removed or {}, {}, {}
+
+    def keys(name: str) -> DataFrame:
+        if name not in staying:
+            rows = out[name].filter(~F.col("gone")) if name in out else t.clean(name)
+            if name in removed and name not in out:
+                rows = rows.join(removed[name].select("id").distinct(), "id", "left_anti")
+            staying[name] = rows.select(F.col("id").alias("_key")).distinct().withColumn("_found", F.lit(True)).checkpoint()
+        return staying[name]
+
+    for name in REFERRING:
+        rows, gone, nulled = t.clean(name), F.lit(False), F.lit(False)
+        columns = rows.columns
+        if name in removed:
+            rows = rows.join(removed[name].select("id").distinct().withColumn("_removed", F.lit(True)), "id", "left")
+            gone = F.col("_removed").isNotNull()
+        for child, column, parent, _, action in FOREIGN_KEYS + SHOP_FOREIGN_KEYS:
+            if child != name:
+                continue
+            key, found = f"_key_{column}", f"_found_{column}"
+            rows = rows.join(keys(parent).withColumnsRenamed({"_key": key, "_found": found}), F.col(column) == F.col(key), "left")
+            broken = F.col(column).isNotNull() & F.col(found).isNull()
+            if action == "cascade":
+                gone = gone | broken
+            else:
+                nulled = nulled | broken
+        rows = rows.withColumn("gone", gone).withColumn("nulled", nulled & ~F.col("gone"))
+        loose = {column for child, column, *_, action in FOREIGN_KEYS + SHOP_FOREIGN_KEYS if child == name and action == "set_null"}
+        mended = [F.when(F.col("gone") | F.col(f"_found_{c}").isNotNull(), F.col(c)).alias(c) if c in loose else F.col(c) for c in columns]
+        out[name] = rows.select(*mended, "gone", "nulled")
+    return out
+
+
+def repair_references(spark: SparkSession, source, removed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """How many rows of each table go, lose a reference, and stay, once no broken reference is left."""
+    counts = [
+        rows.agg(F.count_if("gone").alias("rows_deleted"), F.count_if("nulled").alias("rows_nulled"), F.count_if(~F.col("gone")).alias("rows_left"))
+        .select(F.lit(name).alias("table"), "rows_deleted", "rows_nulled", "rows_left")
+        for name, rows in follow_references(tables(spark, source), removed).items()
+    ]
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out

@@ -30,6 +30,12 @@ def _paid_in_range(t, start_date, end_date) -> DataFrame:
                              & (paid_day >= F.lit(start)) & (paid_day <= F.lit(end)))
 
 
+def payment_snapshot(t) -> DataFrame:
+    """The newest version of every payment, and when all its versions were made (``version_times``)."""
+    return latest_versions(t.raw("payments"), key="id", order="updated_at", times_as="version_times").withColumn(
+        "version_count", F.size("version_times").cast("bigint"))
+
+
 def transaction_snapshot(spark: SparkSession, source) -> DataFrame:
     """Current state of every payment, merged from the version feed.
 
@@ -37,9 +43,7 @@ def transaction_snapshot(spark: SparkSession, source) -> DataFrame:
     and the number of distinct versions seen.  Late rows are placed by
     ``updated_at``, not arrival.
     """
-    t = tables(spark, source)
-    return latest_versions(t.raw("payments"), key="id", order="updated_at",
-                           count_as="version_count")
+    return payment_snapshot(tables(spark, source)).drop("version_times")
 
 
 TRANSACTION_SNAPSHOT_SQL = """
@@ -51,24 +55,18 @@ SELECT * EXCLUDE (rn), (count(*) OVER (PARTITION BY id))::BIGINT AS version_coun
 
 
 def apply_payment_feed(snapshot: DataFrame, appended: DataFrame) -> DataFrame:
-    """Upsert appended feed rows into a snapshot made by ``transaction_snapshot``.
+    """Upsert appended feed rows into a snapshot made by ``payment_snapshot``.
 
     A payment changes only when an appended row is newer than its stored
-    version; ids without newer versions keep their row.  ``version_count``
-    grows by the appended versions that differ from the stored one.
+    version.  ``version_count`` grows by the versions not seen before, however
+    often the feed delivers one.
     """
-    cols = [c for c in snapshot.columns if c != "version_count"]
-    new = (appended.select(cols).dropDuplicates(["id", "updated_at"])
-           .join(snapshot.select("id", F.col("updated_at").alias("_stored")), "id", "left")
-           .filter(F.col("_stored").isNull() | (F.col("updated_at") != F.col("_stored")))
-           .drop("_stored"))
-    added = new.groupBy("id").agg(F.count(F.lit(1)).alias("_added"))
-    merged = latest_versions(snapshot.select(cols).unionByName(new), key="id", order="updated_at")
-    return (merged.join(snapshot.select("id", "version_count"), "id", "left")
-            .join(added, "id", "left")
-            .withColumn("version_count", (F.coalesce("version_count", F.lit(0))
-                                          + F.coalesce("_added", F.lit(0))).cast("bigint"))
-            .drop("_added"))
+    cols = [c for c in snapshot.columns if c not in ("version_count", "version_times")]
+    new = latest_versions(appended.select(cols), key="id", order="updated_at", times_as="version_times")
+    both = snapshot.select(*cols, "version_times").unionByName(new)
+    times = F.array_distinct(F.flatten(F.collect_list("version_times")))
+    return both.groupBy("id").agg(F.max_by(F.struct(*cols), "updated_at").alias("_row"), times.alias("version_times")).select(
+        "_row.*", "version_times", F.size("version_times").cast("bigint").alias("version_count"))
 
 
 def revenue_summary(spark: SparkSession, source, start_date=RANGE_START,

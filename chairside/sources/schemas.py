@@ -171,6 +171,12 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str, str], ...] = (
     ("api_requests", "user_id", "users", "id", "none"),
 )
 
+SHOP_FOREIGN_KEYS: tuple[tuple[str, str, str, str, str], ...] = (
+    ("stylist_schedules", "stylist_id", "stylists", "id", "cascade"),
+    ("product_sales", "product_id", "products", "id", "cascade"),
+    ("product_sales", "transaction_id", "payments", "id", "set_null"),
+)
+
 # Tables partitioned by month when written: table -> timestamp column.
 MONTH_PARTITIONED: dict[str, str] = {
     "bookings": "created_at",

@@ -184,20 +184,27 @@ def load_tables(spark: SparkSession, source, dest: str | None = None) -> DataFra
 def bootstrap_tables(spark: SparkSession, source, dest: str | None = None) -> DataFrame:
     """Create and seed the destination tables, only when none of them exists yet.
 
-    Every table is first written under a staging folder next to the
-    destination and then moved into place, so a stop leaves no partial
-    table behind; with any table present, nothing is written.
+    Every table is first written under a staging folder, which is renamed once
+    it is complete; from there the tables move into place.  A run that finds
+    such a folder finishes what a stopped one has begun.  Otherwise, with any
+    table present, nothing is written.
     """
     t = tables(spark, source)
     dest = (dest or fresh_folder(spark, "bootstrap")).rstrip("/")
-    existing = [n for n in TABLE_NAMES if path_exists(spark, f"{dest}/{n}")]
-    if existing:
+    ready = f"{dest}/_ready"
+    stopped = path_exists(spark, ready)
+    if not stopped and any(path_exists(spark, f"{dest}/{n}") for n in TABLE_NAMES):
         rows = [(n, "skipped", 0) for n in TABLE_NAMES]
         return spark.createDataFrame(rows, "table string, action string, rows_written bigint")
-    stage = f"{dest}/_staging-{uuid.uuid4().hex[:12]}"
-    write_all([(lambda n=name: write_table(t.raw(n), n, stage, distinct=True)) for name in TABLE_NAMES])
+    if not stopped:
+        stage = f"{dest}/_staging-{uuid.uuid4().hex[:12]}"
+        write_all([(lambda n=name: write_table(t.raw(n), n, stage, distinct=True)) for name in TABLE_NAMES])
+        rename(spark, stage, ready)
     for name in TABLE_NAMES:
-        rename(spark, f"{stage}/{name}", f"{dest}/{name}")
+        if path_exists(spark, f"{ready}/{name}"):
+            rename(spark, f"{ready}/{name}", f"{dest}/{name}")
+    # The folder is empty now; under this name it says that nothing is under way.
+    rename(spark, ready, f"{dest}/_done-{uuid.uuid4().hex[:12]}")
     parts = [read_copy(spark, dest, n).agg(F.count(F.lit(1)).alias("rows_written")).select(
         F.lit(n).alias("table"), F.lit("created").alias("action"), "rows_written")
         for n in TABLE_NAMES]

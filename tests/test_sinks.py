@@ -173,3 +173,15 @@ def test_tables_read_other_formats(spark, tiny_dir):
         spark.read.parquet(os.path.join(tiny_dir, f"{name}.parquet")).write.orc(os.path.join(folder, f"{name}.orc"))
     orc = dashboard_kpis(spark, Tables(spark, root=folder, fmt="orc")).collect()
     assert orc == dashboard_kpis(spark, tiny_dir).collect()
+
+
+def test_a_stopped_bootstrap_finishes(spark, tiny_dir, scratch):
+    want = {r.table: r.rows_written for r in store.bootstrap_tables(spark, tiny_dir, scratch).collect()}
+    # As after a stop between two tables.
+    os.mkdir(f"{scratch}/_ready")
+    for name in ("payments", "users"):
+        os.rename(f"{scratch}/{name}", f"{scratch}/_ready/{name}")
+    for action in ("created", "skipped"):
+        rows = store.bootstrap_tables(spark, tiny_dir, scratch).collect()
+        assert {r.action for r in rows} == {action}
+        assert action == "skipped" or {r.table: r.rows_written for r in rows} == want

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.plans import apply, requests
 from chairside.sources.tables import Tables
+from tests.builders import make_tables, payment
 
 
 def _dest():
@@ -115,3 +116,13 @@ def test_snapshot_upsert_keeps_untouched_rows(spark, tiny_dir):
     same = after.filter(~F.col("id").isin(list(changed))).drop("version_count")
     assert same.exceptAll(transaction_snapshot(spark, tiny_dir).drop("version_count")
                           .filter(~F.col("id").isin(list(changed)))).count() == 0
+
+
+def test_an_old_version_delivered_again_counts_once(spark, scratch):
+    versions = make_tables(spark, payments=[payment(1, "pending", 0), payment(1, "paid", 5), payment(2, "pending", 1)]).raw("payments")
+    late = make_tables(spark, payments=[payment(1, "pending", 0), payment(1, "failed", 3), payment(3, "paid", 9)]).raw("payments")
+    folder = apply.payment_snapshot_into(spark, {"payments": versions}, scratch)
+    for _ in range(2):
+        folder = apply.payment_snapshot_into(spark, {"payments": versions}, scratch, appended=late)
+        rows = {r.id: (r.payment_status, r.version_count) for r in spark.read.parquet(f"{folder}/payments").collect()}
+        assert rows == {1: ("paid", 3), 2: ("pending", 1), 3: ("paid", 1)}

@@ -27,6 +27,8 @@ from chairside.llm import text as tx
 
 UNKNOWN = "und"
 PIECE = 64
+#: Bytes of text that a worker holds as arrays at a time.
+SLICE = 1 << 20
 PAIRS, TRIPLES, LEXICON = 1 << 16, 1 << 18, 1 << 17
 LETTERS = tx.ALPHANUMERIC & ~((np.arange(256) >= 48) & (np.arange(256) <= 57))
 
@@ -163,7 +165,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 4, batch: int = 40, r
 def _predict(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     field = shared.value
     names = np.array([*field.languages, UNKNOWN], object)
-    for batch in tx.slices(batches, "text"):
+    for batch in tx.slices(batches, "text", SLICE):
         words, full, first = _texts(batch.column("text"))
         best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
         share, certainty = np.zeros((batch.num_rows, len(names) - 1)), np.zeros(batch.num_rows)

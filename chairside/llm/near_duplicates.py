@@ -45,6 +45,8 @@ BAND_ROWS = 4
 SKETCH_BITS = 4
 MISS = 1e-5
 HUBS = 8
+#: Bytes of text that a worker holds as arrays at a time; these take up to a hundred times as much.
+SLICE = 1 << 20
 FINE_HASHES = 2048
 FINE_BATCH = 256
 FINE_ROWS = 1000
@@ -96,7 +98,7 @@ def _sketches(signature: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in tx.slices(batches, "text"):
+    for batch in tx.slices(batches, "text", SLICE):
         value, first = shingles(batch.column("text"), width)
         size = np.diff(first)
         full = np.flatnonzero(size)
@@ -162,7 +164,7 @@ def _listed(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Iterator[pa.
 
 def _fine(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """One byte of each of many minimum hashes, for texts with shingles."""
-    for batch in tx.slices(batches, "text", 1 << 20):
+    for batch in tx.slices(batches, "text", SLICE):
         value, first = shingles(batch.column("text"), width)
         full = np.flatnonzero(np.diff(first))
         starts = np.append(first[full], first[-1])
@@ -198,14 +200,14 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], least: tuple[int, ...]) -
 
 
 def _shingle_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in tx.slices(batches, "text"):
+    for batch in tx.slices(batches, "text", SLICE):
         value, n = np.unique(shingles(batch.column("text"), width)[0], return_counts=True)
         yield pa.record_batch({"shingle": value.view(np.int64), "n": n})
 
 
 def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
     """The shingles of each text that it must share with any near duplicate, rare ones first."""
-    for batch in tx.slices(batches, "text"):
+    for batch in tx.slices(batches, "text", SLICE):
         value, first = shingles(batch.column("text"), width)
         size = np.diff(first)
         row = np.repeat(np.arange(len(size)), size)
@@ -265,7 +267,7 @@ def _outside_pairs(crowds: DataFrame, texts: DataFrame, width: int, threshold: f
 
 def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose full shingle sets reach the threshold; a text in many pairs is cut into shingles once a batch."""
-    for batch in tx.slices(tx.slices(batches, "text_a"), "text_b"):
+    for batch in tx.slices(tx.slices(batches, "text_a", SLICE), "text_b", SLICE):
         texts = pa.concat_arrays([batch.column("text_a"), batch.column("text_b")]).dictionary_encode()
         value, first = shingles(texts.dictionary, width)
         left, right = texts.indices.to_numpy().reshape(2, -1)

@@ -221,12 +221,10 @@ def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, common:
 def _rare_pairs(crowds: DataFrame, texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The crowds that their members' rarest shingles cut into fewer pairs, by ``main``, and these pairs."""
     listed = tx.bitmap(crowds.select(F.xxhash64("doc").alias("id")), "id", FILTER_BITS)
-    inside = texts.select("doc", "text", F.xxhash64("doc").alias("id")).mapInArrow(
-        lambda batches: _listed(batches, listed), "doc long, text string",
-    )
-    counts = inside.mapInArrow(lambda batches: _shingle_counts(batches, width), "shingle long, n long")
+    inside = texts.select("doc", "text", F.xxhash64("doc").alias("id"))
+    counts = inside.mapInArrow(lambda batches: _shingle_counts(_listed(batches, listed), width), "shingle long, n long")
     common = tx.bitmap(counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > COMMON), "shingle", FILTER_BITS)
-    rare = inside.mapInArrow(lambda batches: _rarest(batches, width, percent, common), "doc long, shingle long")
+    rare = inside.mapInArrow(lambda batches: _rarest(_listed(batches, listed), width, percent, common), "doc long, shingle long")
     keyed = crowds.join(rare, "doc").checkpoint()
     work = lambda rows, *keys: rows.groupBy(*keys).agg(
         (F.count("*") * F.count_if(F.col("part") != F.col("main"))).alias("pairs"), (F.min("part") != F.max("part")).alias("mixed"),

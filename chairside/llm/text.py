@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 NO_ID = -(2**63)
 
 _BYTES = np.arange(256, dtype=np.uint8)

@@ -181,9 +181,21 @@ def _predict(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBat
         ], [*(c for c in batch.schema.names if c != "text"), "lang_pred", "score", "shares", "certainty"])
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The field fitted on all texts of a partition, a row for each language."""
+    sample = [pair for batch in batches for pair in zip(*(batch.column(c).to_pylist() for c in ("text", "lang")))]
+    field = fit([text for text, _ in sample], [lang for _, lang in sample])
+    packed = lambda table: pa.array([row.tobytes() for row in table], pa.binary())
+    yield pa.record_batch({
+        "language": pa.array(field.languages, pa.string()), "weights": packed(field.weights), "transitions": packed(field.transitions),
+    })
+
+
 def train(documents: DataFrame, rows: int = 150, most_letters: int = 16_384) -> Field:
     """Fit a field on ``rows`` texts for each value of ``lang``, picked by a hash of the id.
 
+    One task fits it, so the driver sees no texts, only the weights.
+
     Of a text longer than ``most_letters`` a piece of that length is used, from a place
     that its id decides.  Rows that repeat an id count once for each language.
     """
@@ -198,8 +210,15 @@ def train(documents: DataFrame, rows: int = 150, most_letters: int = 16_384) ->
     pieces = labelled.join(F.broadcast(picked), ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(
         F.min(F.substring("text", start, F.lit(most_letters))).alias("text"),
     )
-    sample = pieces.orderBy("doc_id", "lang").collect()
-    return fit([r.text for r in sample], [r.lang for r in sample])
+    fitted = (
+        pieces.repartition(1).sortWithinPartitions("doc_id", "lang").select("text", "lang")
+        .mapInArrow(_fit_sample, "language string, weights binary, transitions binary").collect()
+    )
+    table = lambda column, kind, width: np.frombuffer(b"".join(r[column] for r in fitted), kind).reshape(len(fitted), width)
+    return Field(
+        [r.language for r in fitted], table("weights", np.float32, PAIRS + TRIPLES + LEXICON),
+        table("transitions", np.float64, len(fitted)),
+    )
 
 
 def predict(documents: DataFrame, field: Field, key: Column | str = "doc_id") -> DataFrame:

@@ -31,12 +31,13 @@ BROADCAST_SOURCES = 10_000
 
 def _measures(shares: DataFrame, exponents: list[float]) -> list[tuple[float, float, float]]:
     """For each exponent the entropy, the sum that normalises its weights, and the most that a source repeats at budget 1."""
-    powers = lambda a: F.pow("relative", F.lit(a))
-    row = shares.agg(*(f for a in exponents for f in (
-        F.sum(powers(a)), F.sum(powers(a) * F.log("relative")), F.max(powers(a) / F.col("share")),
-    ))).first()
-    triples = zip(exponents, row[::3], row[1::3], row[2::3])
-    return [(log(total) - a * logs / total, total, most / total) for a, total, logs, most in triples]
+    power = F.pow("relative", "exponent")
+    # The exponents are data, not part of the expressions, so all rounds run the same compiled code.
+    tested = shares.withColumn("exponent", F.explode(F.lit(exponents))).groupBy("exponent").agg(
+        F.sum(power).alias("total"), F.sum(power * F.log("relative")).alias("logs"), F.max(power / F.col("share")).alias("most"),
+    )
+    found = {r.exponent: (log(r.total) - r.exponent * r.logs / r.total, r.total, r.most / r.total) for r in tested.collect()}
+    return [found[a] for a in exponents]
 
 
 def _exponent(shares: DataFrame, budget: float, most_repeats: float | None, entropy: float | None) -> tuple[float, float]:

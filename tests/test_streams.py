@@ -96,26 +96,27 @@ def test_epoch_rate_audit_equals_batch(spark, sf_dir):
     assert got == {k: (n, max(0, n - 100)) for k, n in want.items()}
 
 
-def test_burst_cut_across_many_slices(spark, sf_dir):
-    import datetime as dt
-    from collections import defaultdict
-    from chairside.operators.rate_windows import burst_starts
-    from chairside.sources.tables import Tables
-    t = Tables(spark, root=sf_dir)
-    w = 900 * 1_000_000
-    got = {r.request_id: r._burst for r in burst_starts(t.api_requests, w, partitions=97).collect()}
-    by_client = defaultdict(list)
-    for r in bf.distinct_by(bf.table(sf_dir, "api_requests"), lambda r: r["request_id"]):
-        us = int(r["ts"].astimezone(dt.timezone.utc).timestamp() * 1_000_000) if r["ts"].tzinfo else None
-        us = us if us is not None else int(r["ts"].replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-        by_client[r["client"]].append((us, r["request_id"]))
-    want = {}
-    for hits in by_client.values():
-        hits.sort()
-        start, last = None, None
-        for us, rid in hits:
-            if last is None or us - last >= w:
-                start = us
-            want[rid] = start
-            last = us
+def test_clients_without_a_pause(spark):
+    """Windows that depend on each other over many spans, whether their chains merge or not."""
+    import random
+    from chairside.operators.rate_windows import first_hit_windows
+    draw = random.Random(5)
+    # Made-up clients: evenly spaced hits (chains never merge), random ones, long gaps, and repeated times.
+    times = {
+        "even": range(3, 40_000, 7), "uneven": [draw.randrange(30_000) for _ in range(3000)],
+        "sparse": [draw.randrange(200_000) for _ in range(300)], "tied": [k // 9 * 25 for k in range(4000)],
+        "before 1970": range(-9000, 500, 11), "once": [959],
+    }
+    rows = [(client, at) for client, all_at in times.items() for at in all_at]
+    rows = [(client, i, at) for i, (client, at) in enumerate(rows)] + [(None, -1, 5), ("once", -2, None)]
+    table = spark.createDataFrame(rows, "client string, request_id long, at long").selectExpr(
+        "client", "request_id", "timestamp_seconds(at) AS ts")
+    got = {(r.client, r.start): (r.hits, r.excess, r.first_blocked_request) for r in first_hit_windows(table, 60, 4).selectExpr(
+        "client", "unix_seconds(window_start) AS start", "hits", "excess", "first_blocked_request").collect()}
+    want, start, last = {}, None, None
+    for client, at, i in sorted((c, at, i) for c, i, at in rows if c is not None and at is not None):
+        if client != last or at >= start + 60:
+            start, last = at, client
+        n, _, blocked = want.get((client, start), (0, 0, None))
+        want[client, start] = (n + 1, max(0, n - 3), i if n == 4 else blocked)
     assert got == want

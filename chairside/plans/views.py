@@ -48,7 +48,7 @@ def customer_360(spark: SparkSession, source, as_of=REPORT_DAY) -> DataFrame:
 def stylist_scorecard(spark: SparkSession, source) -> DataFrame:
     """One row per stylist: recomputed rating, completed work, paid revenue and
     double-booking clash pairs."""
-    from chairside.plans.bookings import booking_conflicts
+    from chairside.plans.bookings import clash_counts
     from chairside.plans.staff import recomputed_ratings, stylist_leaderboard
     t = tables(spark, source)
     ratings = recomputed_ratings(t).select("stylist_id", "rating", "total_reviews")
@@ -57,10 +57,8 @@ def stylist_scorecard(spark: SparkSession, source) -> DataFrame:
     done = (t.where("bookings", status_filter("completed") & F.col("stylist_id").isNotNull())
             .groupBy("stylist_id").agg(F.count(F.lit(1)).alias("completed_bookings"),
                                        F.sum("total_price").alias("completed_revenue")))
-    clashes = booking_conflicts(spark, t).groupBy("stylist_id").agg(
-        F.count(F.lit(1)).alias("clash_pairs"))
     out = (board.join(ratings, "stylist_id", "left").join(done, "stylist_id", "left")
-           .join(clashes, "stylist_id", "left"))
+           .join(clash_counts(spark, t), "stylist_id", "left"))
     return out.select("stylist_id", "name", "rating", "total_reviews",
                       zero_if_null("completed_bookings").cast("bigint").alias("completed_bookings"),
                       F.coalesce("completed_revenue", F.lit(0)).cast(MONEY_SUM).alias("completed_revenue"),

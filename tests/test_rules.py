@@ -21,6 +21,18 @@ def test_clash_containment_adjacency_and_midnight(spark):
     assert got == {(1, 2): 1800, (5, 6): 600}
 
 
+def test_clash_counts_equal_listed_pairs(spark):
+    rows = [booking(i, hm(9 + i * 7 % 9, i * 13 % 60), hm(10 + i * 7 % 9, i * 29 % 60), stylist=i % 2,
+                    day=dt.date(2025, 3, 3 + i % 3)) for i in range(80)]
+    t = make_tables(spark, bookings=[
+        *rows, booking(6, hm(9), hm(23)), booking(12, hm(9), hm(22)),  # ids of other rows
+        booking(100, hm(9), hm(10), stylist=5), booking(101, hm(10), hm(11), stylist=5),  # no clash
+    ])
+    listed = {r.stylist_id: r["count"] for r in bookings.booking_conflicts(spark, t).groupBy("stylist_id").count().collect()}
+    counted = {r.stylist_id: r.clash_pairs for r in bookings.clash_counts(spark, t).collect()}
+    assert counted == {**listed, 5: 0} and len(listed) == 2
+
+
 def test_admission_is_order_dependent(spark):
     t = make_tables(
         spark,

@@ -309,6 +309,7 @@ def near_duplicate_groups(
     """
     spark = documents.sparkSession
     tx.bound_batches(spark)
+    tx.free_shuffles(spark)
     keyed = tx.keyed(documents)
     described = keyed.mapInArrow(
         lambda batches: _describe(batches, width),

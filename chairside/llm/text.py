@@ -43,6 +43,11 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Delete the shuffle files of each job when it ends, for operators of many steps that checkpoint what they reuse."""
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """``doc`` (nulls as the smallest id), ``text`` and ``sum``, a checksum that tells apart rows with one id."""
     return documents.select(

@@ -45,16 +45,30 @@ def admit_bookings_into(spark: SparkSession, source, dest: str | None = None, as
     """
     t = tables(spark, source)
     v = requests.admission_verdicts(t)
+    return publish(spark, _dest(spark, dest, "admitted"), _admitted(t, t.bookings, v, as_of) | {
+        "booking_quarantine": _quarantine(v, t.api_requests, "accepted")})
+
+
+def _admitted(t, bookings: DataFrame, verdicts: DataFrame, as_of) -> dict[str, DataFrame]:
+    """The tables with accepted bookings, their lines and missing profiles of those who asked for one."""
     users = t.clean("users").join(
         requests.booking_requests(t).select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
     profiles = as_customer_rows(new_profiles_for(users, t.clean("customers"), as_of))
-    customers = _shape(t.clean("customers"), "customers").unionByName(profiles)
-    new_b, new_l = requests.admitted_rows(t, v, profiles)
-    bookings = _shape(t.bookings, "bookings").unionByName(_shape(new_b, "bookings"))
-    lines = _shape(t.booking_services, "booking_services").unionByName(_shape(new_l, "booking_services"))
-    return publish(spark, _dest(spark, dest, "admitted"), {
-        "customers": customers, "bookings": bookings, "booking_services": lines,
-        "booking_quarantine": _quarantine(v, t.api_requests, "accepted")})
+    new_b, new_l = requests.admitted_rows(t, verdicts, profiles)
+    return {
+        "customers": _shape(t.clean("customers"), "customers").unionByName(profiles),
+        "bookings": _shape(bookings, "bookings").unionByName(_shape(new_b, "bookings")),
+        "booking_services": _shape(t.booking_services, "booking_services").unionByName(_shape(new_l, "booking_services"))}
+
+
+def booking_log_into(spark: SparkSession, source, dest: str | None = None, as_of=REPORT_TIME) -> str:
+    """Write all bookings as the whole log leaves them, new ones with their lines, and
+    quarantine the requests that changed nothing."""
+    from chairside.plans.replay import refused_requests, replayed
+    t = tables(spark, source)
+    stored, v, history = replayed(t)
+    return publish(spark, _dest(spark, dest, "booking-log"), _admitted(t, stored, v, as_of) | {
+        "booking_quarantine": _quarantine(refused_requests(t, v, history), t.api_requests, "")})
 
 
 def status_changes_into(spark: SparkSession, source, dest: str | None = None) -> str:

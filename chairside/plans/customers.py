@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -201,3 +201,33 @@ SELECT c.id AS customer_id, c.kept_id, (SELECT count(DISTINCT b.id) FROM booking
   (SELECT count(*) FROM reviews r WHERE r.customer_id = c.id) AS reviews_moved, c.points AS points_moved
 FROM c WHERE c.id <> c.kept_id
 """
+
+
+def customer_retention(spark: SparkSession, source) -> DataFrame:
+    """How many of the customers who first came in a given month came (again) in each later month.
+
+    A customer's visits shrink to the set of their months before any shuffle, and
+    copies of a booking vanish in it.
+    """
+    visits = tables(spark, source).raw("bookings").filter(status_filter("completed"))
+    month = F.trunc("booking_date", "month")
+    seen = visits.groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    since = seen.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+    counts = since.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.first("customers").over(Window.partitionBy("cohort").orderBy("months_since"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", exact_mean("customers", "cohort_size", 4, 5))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH v AS (
+  SELECT DISTINCT customer_id, date_trunc('month', booking_date)::DATE AS month FROM bookings WHERE status = 'completed'
+), c AS (
+  SELECT month, min(month) OVER (PARTITION BY customer_id) AS cohort FROM v
+), n AS (
+  SELECT cohort, datediff('month', cohort, month)::INT AS months_since, count(*) AS customers FROM c GROUP BY ALL
+)
+SELECT *, max(customers) OVER (PARTITION BY cohort) AS cohort_size,
+  CAST((customers * 20000 + cohort_size) // (2 * cohort_size) AS DECIMAL(9,0)) / 10000 AS retention
+FROM n
+"""

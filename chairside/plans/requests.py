@@ -251,7 +251,7 @@ def _bookable_stylists(t) -> DataFrame:
             .select(F.col("id").alias("sid"), F.lit(True).alias("_bookable")))
 
 
-def admission_verdicts(t) -> DataFrame:
+def admission_verdicts(t, calendar: DataFrame | None = None) -> DataFrame:
     """Verdict of each new-booking request, with its interval and price.
 
     1. invalid / no_services / stylist_unavailable are per-request checks.
@@ -259,6 +259,10 @@ def admission_verdicts(t) -> DataFrame:
        bookings of that stylist and date with a binned interval join.
     3. The survivors of each (stylist, date) are folded in arrival order;
        a request is accepted unless it overlaps one accepted before it.
+
+    ``calendar`` takes the place of the stored bookings: times ``s`` to ``e`` that
+    a ``stylist_id`` is taken on a ``booking_date``, as requests from ``since`` up to
+    ``until`` find them (their time and id; null: no limit).
     """
     reqs = parsed_booking_requests(t).filter(F.col("user_id").isNotNull())
     base = reqs.select("request_id", "user_id", "ts", "booking_date", "start", "_has_stylist", "sid",
@@ -281,14 +285,11 @@ def admission_verdicts(t) -> DataFrame:
     # Stored clashes: candidates are requests still open and naming a stylist.
     cands = x.filter(F.col("_pre").isNull() & F.col("_has_stylist")).select(
         "request_id", "ts", F.col("sid").alias("stylist_id"), "booking_date", "start", "end")
-    stored = t.where("bookings", F.col("stylist_id").isNotNull() & F.col("end_time").isNotNull()
-                     & occupying_filter("status"))
-    stored = stored.join(cands.select("stylist_id", "booking_date").distinct(),
-                         ["stylist_id", "booking_date"], "left_semi").select(
-        "stylist_id", "booking_date", F.col("booking_time").alias("s"),
-        F.when(F.col("end_time") <= F.col("booking_time"), F.col("end_time") + SECONDS_PER_DAY)
-        .otherwise(F.col("end_time")).alias("e"))
-    clashing = _stored_clashes(cands, stored)
+    if calendar is None:
+        calendar = taken_times(t.where("bookings", takes_time()))
+    calendar = calendar.join(cands.select("stylist_id", "booking_date").distinct(),
+                             ["stylist_id", "booking_date"], "left_semi")
+    clashing = _stored_clashes(cands, calendar)
     open_ = cands.join(clashing, "request_id", "left_anti")
     accepted = _fold_accept(open_)
     verdict = (F.when(F.col("_pre").isNotNull(), F.col("_pre"))
@@ -306,12 +307,26 @@ def admission_verdicts(t) -> DataFrame:
         F.when(ok, F.col("total_price")).alias("total_price"))
 
 
+def takes_time() -> Column:
+    """Filter for bookings that take a stylist's time."""
+    return F.col("stylist_id").isNotNull() & F.col("end_time").isNotNull() & occupying_filter("status")
+
+
+def taken_times(bookings: DataFrame, *also: str) -> DataFrame:
+    """The interval ``s`` to ``e`` that each booking takes on its date; one that ends after midnight runs on."""
+    end = F.when(F.col("end_time") <= F.col("booking_time"), F.col("end_time") + SECONDS_PER_DAY).otherwise(F.col("end_time"))
+    return bookings.select("stylist_id", "booking_date", F.col("booking_time").alias("s"), end.alias("e"), *also)
+
+
 def _stored_clashes(cands: DataFrame, stored: DataFrame) -> DataFrame:
     """request_id of candidates overlapping a stored booking, by binned equi-join."""
     c = cands.withColumn("_bin", F.explode(interval_bins(F.col("start"), F.col("end"))))
     s = stored.withColumn("_bin", F.explode(interval_bins(F.col("s"), F.col("e"))))
     hit = c.join(s, ["stylist_id", "booking_date", "_bin"]).filter(
         (F.col("start") < F.col("e")) & (F.col("s") < F.col("end")))
+    if "since" in stored.columns:
+        hit = hit.filter((F.col("since").isNull() | (F.col("since") < _order_key()))
+                         & (F.col("until").isNull() | (_order_key() < F.col("until"))))
     return hit.select("request_id").distinct()
 
 

@@ -6,7 +6,7 @@ Every report reads the *current* payment: the version with the greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -224,3 +224,44 @@ SELECT coalesce(b.id, p.booking_id) AS booking_id, b.status, b.total_price, coal
   (coalesce(p.paid, 0) - coalesce(b.total_price, 0))::DECIMAL(20,2) AS difference
 FROM b FULL JOIN p ON p.booking_id = b.id LEFT JOIN l ON l.booking_id = coalesce(b.id, p.booking_id)
 """
+
+
+def payment_month_ends(spark: SparkSession, source) -> DataFrame:
+    """Number and amount of payments per status at the end of every month, as they stood then.
+
+    A payment enters its status in the month whose end first finds it there, and
+    leaves the one before.  These moves are summed per month and status and then
+    carried forward, so no payment is repeated for the months in which it rests.
+    """
+    t = tables(spark, source)
+    month = F.trunc(F.to_date("updated_at"), "month")
+    ends = t.raw("payments").groupBy("id", month.alias("month")).agg(
+        F.max_by(F.struct("payment_status", "final_amount"), "updated_at").alias("now"))
+    before = F.lag("now").over(Window.partitionBy("id").orderBy("month"))
+    move = lambda state, sign: F.struct(
+        state["payment_status"].alias("payment_status"), F.lit(sign).alias("payments"),
+        (state["final_amount"] * sign).cast(MONEY_SUM).alias("amount"))
+    moves = ends.withColumn("before", before).select("month", F.explode(F.array_compact(F.array(
+        move(F.col("now"), 1), F.when(F.col("before").isNotNull(), move(F.col("before"), -1))))).alias("move"))
+    # From here on there is one row per month and status.
+    moved = moves.groupBy("month", "move.payment_status").agg(
+        F.sum("move.payments").alias("payments"), F.sum("move.amount").alias("amount"))
+    one_status = Window.partitionBy("payment_status").orderBy("month")
+    last = F.max("month").over(Window.partitionBy(F.lit(0)))
+    stands = moved.select(
+        "month", "payment_status", F.sum("payments").over(one_status).alias("payments"),
+        F.sum("amount").over(one_status).cast(MONEY_SUM).alias("amount"),
+        F.coalesce(F.add_months(F.lead("month").over(one_status), -1), last).alias("until"))
+    return stands.filter("payments > 0").select(
+        F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"), "payment_status", "payments", "amount")
+
+
+PAYMENT_MONTH_ENDS_SQL = """
+WITH months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(updated_at)::TIMESTAMP), max(updated_at)::TIMESTAMP, INTERVAL 1 MONTH)) AS month FROM payments
+), stands AS (
+  SELECT month, payment_status, final_amount FROM months JOIN payments ON updated_at::TIMESTAMP < month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY month, id ORDER BY updated_at DESC) = 1
+)
+SELECT month::DATE AS month, payment_status, count(*) AS payments, sum(final_amount) AS amount FROM stands GROUP BY ALL
+"""

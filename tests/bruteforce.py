@@ -310,3 +310,59 @@ def first_hit_windows(sf_dir, window=900, limit=100):
                 blocked = rid
         out[(client, start)] = (n, max(0, n - limit), blocked)
     return out
+
+
+def replay(sf_dir):
+    """All bookings after the whole log, walked request by request."""
+    stored = {b["id"]: dict(b) for b in table(sf_dir, "bookings")}
+    services = {s["id"]: s for s in table(sf_dir, "services")}
+    users = {u["id"]: u for u in table(sf_dir, "users")}
+    bookable = {s["id"] for s in table(sf_dir, "stylists") if s["is_available"] and users.get(s["user_id"], {}).get("is_active")}
+    profile = {}
+    for c in table(sf_dir, "customers"):
+        profile[c["user_id"]] = min(profile.get(c["user_id"], c["id"]), c["id"])
+    by_date, new = defaultdict(list), {}
+    for b in stored.values():
+        by_date[b["booking_date"]].append(b)
+
+    def clashes(sid, date, start, end):
+        for b in by_date[date]:
+            if b["stylist_id"] != sid or b["end_time"] is None or b["status"] in ("cancelled", "no_show"):
+                continue
+            e = b["end_time"] + 86400 * (b["end_time"] <= b["booking_time"])
+            if b["booking_time"] < end and start < e:
+                return True
+        return False
+
+    log = requests(sf_dir, "POST", r"^/api/bookings\Z") + requests(sf_dir, "PUT", r"^/api/bookings/(admin/[^/]+/status|[^/]+/cancel)\Z")
+    for r in sorted(log, key=lambda r: (r["ts"], r["request_id"])):
+        b, parts = body(r), r["path"].split("/")
+        if r["method"] == "POST":
+            if r["user_id"] is None or booking_failures(b):
+                continue
+            matched = [services[i] for i in {as_id(x) for x in b["service_ids"]} - {None} if i in services and services[i]["is_active"]]
+            sid = as_id(b.get("stylist_id"))
+            has = b.get("stylist_id") is not None and sid != 0
+            if not matched or has and sid not in bookable:
+                continue
+            start, date = seconds(b["booking_time"]), real_date(b["booking_date"])
+            end = start + 60 * sum(s["duration"] for s in matched)
+            if has and clashes(sid, date, start, end):
+                continue
+            made = dict(customer_id=profile.get(r["user_id"]), stylist_id=sid if has else None, booking_date=date, booking_time=start,
+                        end_time=end % 86400, status="pending", total_price=sum(s["price"] for s in matched))
+            new[r["request_id"]] = made
+            by_date[date].append(made)
+        elif parts[-1] == "status":
+            found = stored.get(int(parts[4]) if DIGITS.match(parts[4]) else None)
+            if found and isinstance(b, dict) and b.get("status") in ("pending", "confirmed", "completed", "cancelled"):
+                found["status"] = b["status"]
+                if "stylist_id" in b:
+                    found["stylist_id"] = as_id(b["stylist_id"])
+        else:
+            found = stored.get(int(parts[3]) if DIGITS.match(parts[3]) else None)
+            cid = profile.get(r["user_id"]) if r["user_id"] is not None else None
+            if found and cid is not None and found["customer_id"] == cid and found["status"] in ("pending", "confirmed"):
+                found["status"] = "cancelled"
+    names = ("customer_id", "stylist_id", "booking_date", "booking_time", "end_time", "status", "total_price")
+    return {(source, i): tuple(b[n] for n in names) for source, rows in (("stored", stored), ("request", new)) for i, b in rows.items()}

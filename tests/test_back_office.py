@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chairside.plans import apply, customers, loyalty, requests, schedule
+from chairside.plans import apply, customers, loyalty, requests, revenue, schedule
 from chairside.sources.tables import Tables, tables
 from tests.builders import T0, booking, hm, make_tables, payment, request
 
@@ -125,3 +125,26 @@ def test_a_payment_refunded_twice(spark, dest):
         folder = apply.loyalty_into(spark, t, dest=dest)
         t = t.with_frames(customers=spark.read.parquet(f"{folder}/customers"), loyalty_ledger=spark.read.parquet(f"{folder}/loyalty_ledger"))
         assert t.clean("customers").first().loyalty_points == (8 if until == 4 else 3)
+
+
+def test_payments_at_month_ends(spark):
+    at = lambda month, day: dict(updated_at=dt.datetime(2025, month, day))
+    feed = [payment(1, "pending", 0) | at(1, 5), payment(1, "failed", 0) | at(1, 20), payment(1, "paid", 0, "30000.00") | at(3, 1),
+            payment(2, None, 0) | at(1, 31), payment(2, "paid", 0) | at(4, 30), payment(3, "paid", 0) | at(4, 1)]
+    t = make_tables(spark, payments=feed[::-1] + feed[:3])
+    rows = {(r.month.month, r.payment_status): (r.payments, int(r.amount)) for r in revenue.payment_month_ends(spark, t).collect()}
+    assert rows == {
+        (1, "failed"): (1, 25000), (1, None): (1, 25000), (2, "failed"): (1, 25000), (2, None): (1, 25000),
+        (3, "paid"): (1, 30000), (3, None): (1, 25000), (4, "paid"): (3, 80000)}
+    assert revenue.payment_month_ends(spark, make_tables(spark)).count() == 0
+
+
+def test_customers_who_return(spark):
+    visit = lambda i, customer, month, **extra: booking(
+        i, hm(9), hm(10), customer=customer, day=dt.date(2024 + (month - 1) // 12, (month - 1) % 12 + 1, 28)) | dict(status="completed") | extra
+    rows = [visit(1, 1, 12), visit(2, 1, 12), visit(3, 2, 12), visit(4, 3, 12), visit(5, 1, 13), visit(6, 3, 13), visit(7, 2, 26),
+            visit(8, 4, 13), visit(9, 4, 12, status="cancelled")]
+    found = customers.customer_retention(spark, make_tables(spark, bookings=rows + rows[:4])).collect()
+    assert {(r.cohort.isoformat(), r.months_since): (r.customers, r.cohort_size, str(r.retention)) for r in found} == {
+        ("2024-12-01", 0): (3, 3, "1.0000"), ("2024-12-01", 1): (2, 3, "0.6667"), ("2024-12-01", 14): (1, 3, "0.3333"),
+        ("2025-01-01", 0): (1, 1, "1.0000")}

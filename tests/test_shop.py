@@ -146,3 +146,19 @@ def test_batches_write_only_what_they_change(spark, scratch):
             table.write(frame(changed), batch, frame([(batch, 0), (batch + 40, 0)]))
     assert sorted(map(tuple, table.latest("k int, x int").collect())) == sorted((k, x) for k, xs in state.items() for x in xs)
     assert len(table._versions("whole")) == 1
+
+
+def test_times_without_stock(spark):
+    product = lambda i, stock: dict(id=i, name="Oil", stock=stock, created_at=T0, updated_at=T0)
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    sale = lambda i, hours, quantity, of=1: dict(id=i, product_id=of, quantity=quantity, price=Decimal("5.00"), total=Decimal("5.00"), sold_at=at(hours))
+    add = lambda i, hours, amount, of=1, operation="add": dict(id=i, product_id=of, amount=amount, operation=operation, created_at=at(hours))
+    t = make_tables(
+        spark, products=[product(1, 2), product(2, None), product(3, 5), product(4, 0), product(5, 1)],
+        product_sales=[sale(1, 1, 2), sale(1, 1, 2), sale(2, 30, 3), sale(3, 100, 1), sale(4, 200, 1), sale(5, 5, 1, of=9), sale(6, 9, 1, of=5)],
+        stock_adjustments=[add(1, 50, 4), add(2, 100, 1), add(3, 200, 1, operation=None), add(4, 3, 1, of=4), add(5, 9, 1, of=5)])
+    rows = {(r.product_id, r.since): (r.until, r.lowest_stock) for r in inventory.stock_outs(spark, t).collect()}
+    # Product 1 holds 2, 0, -3, 1, 1 and -1; product 5 is sold and refilled in the same instant.
+    assert rows == {(1, at(1)): (at(50), -3), (1, at(200)): (None, -1), (2, None): (None, 0), (4, None): (at(3), 0)}
+    out = {r.product_id for r in inventory.stock_levels(spark, t).collect() if r.stock <= 0}
+    assert out == {p for (p, _), (until, _) in rows.items() if until is None}

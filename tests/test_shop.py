@@ -5,6 +5,8 @@ import os
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from chairside.plans import assignment, inventory, schedule
 from chairside.plans.apply import assignments_into
 from chairside.sources.media import ingest_media
@@ -96,6 +98,11 @@ def test_shifts_cover_requests(spark, sf_dir):
     assert want and len(got) == len(want) and set(got) == want
 
 
+def test_shifts_are_matched_in_many_tasks(spark, sf_dir):
+    tasks = schedule.stylists_on_shift(spark, sf_dir).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 20 and max(t["count"] for t in tasks) < sum(t["count"] for t in tasks) / 4
+
+
 def test_shifts_on_dates(spark):
     t = make_tables(spark, stylist_schedules=[shift(1, 1, hm(9), hm(17), " Monday"), shift(2, 1, hm(9), hm(12), "tuesday", None)])
     laid = schedule.stylist_schedule(spark, t, start_date=MONDAY, end_date=MONDAY + dt.timedelta(days=7)).collect()

@@ -192,7 +192,11 @@ def validated_requests_into(spark: SparkSession, source, kind: str, dest: str |
 def payment_snapshot_into(spark: SparkSession, source, dest: str | None = None,
                           appended: DataFrame | None = None) -> str:
     """Merge the payment feed into a snapshot table, or apply appended feed rows
-    to a stored snapshot as an upsert."""
+    to a stored snapshot as an upsert.
+
+    When each version was made is published first, under ``versions``.  After a
+    stop between the two, the same rows applied again give the same snapshot.
+    """
     from chairside.plans.revenue import apply_payment_feed, payment_snapshot
     dest = _dest(spark, dest, "payment-snapshot")
     if appended is None:
@@ -200,9 +204,10 @@ def payment_snapshot_into(spark: SparkSession, source, dest: str | None = None,
     else:
         from chairside.sources.store import latest_set
         stored = latest_set(spark, dest)
-        times = spark.read.parquet(f"{stored}/payment_versions")
+        times = spark.read.parquet(f"{latest_set(spark, f'{dest}/versions')}/payment_versions")
         snap = apply_payment_feed(spark.read.parquet(f"{stored}/payments").join(times, "id"), appended)
-    return publish(spark, dest, {"payments": snap.drop("version_times"), "payment_versions": snap.select("id", "version_times")})
+    publish(spark, f"{dest}/versions", {"payment_versions": snap.select("id", "version_times")})
+    return publish(spark, dest, {"payments": snap.drop("version_times")})
 
 
 def outbox_into(spark: SparkSession, source, dest: str | None = None, as_of=None) -> str:

@@ -46,7 +46,7 @@ SKETCH_BITS = 4
 MISS = 1e-5
 HUBS = 8
 #: Bytes of text that a worker holds as arrays at a time; these take up to a hundred times as much.
-SLICE = 1 << 20
+SLICE = 1 << 18
 FINE_HASHES = 2048
 FINE_BATCH = 256
 FINE_ROWS = 1000

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 BATCH_BYTES = 4 << 20
 NO_ID = -(2**63)
 
@@ -178,7 +178,7 @@ def within_rows(first: np.ndarray, size: int) -> np.ndarray:
     return inside[: n - size + 1]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``most`` bytes; a longer text stands alone."""
     for batch in batches:
         if not batch.num_rows:

@@ -1,8 +1,12 @@
 """Near-duplicate groups against all pairs of full shingle sets."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from chairside.llm import near_duplicates as nd
 from chairside.llm import text as tx
 from chairside.llm.graph import components
@@ -93,3 +97,18 @@ def test_boilerplate_makes_few_pairs(spark):
     assert cut.count() == 1 and pairs.count() < 1000
     found = near_duplicate_groups(documents(spark, rows)).where("not kept").collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(5000 + i, i) for i in range(0, 1500, 50)]
+
+
+def test_steps_on_texts_hold_little_of_a_batch_in_arrays():
+    words = np.random.default_rng(3).integers(0, 10**7, 500_000).astype(str)
+    texts = pa.array([" ".join(words[i : i + 250]) for i in range(0, len(words), 250)])
+    ids = pa.array(range(len(texts)))
+    single = pa.record_batch({"doc": ids, "text": texts})
+    pairs = pa.record_batch({"a": ids, "b": ids, "text_a": texts, "text_b": texts})
+    for step in (lambda: nd._describe(iter([single]), 5), lambda: nd._shingle_counts(iter([single]), 5), lambda: nd._verify(iter([pairs]), 5, 80)):
+        tracemalloc.start()
+        for _ in step():
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 20 << 20
